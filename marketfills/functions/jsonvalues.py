@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Text that counts as true for a flag, after trimming and lower-casing.
 TRUE_WORDS = ("true", "1", "yes")
 
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def trim_ws(col: Column) -> Column:
@@ -23,10 +23,10 @@ def trim_ws(col: Column) -> Column:
     return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
 
 
-def json_kind(variant: str, field: str) -> Column:
-    """JSON type of ``field`` in the parsed object held by column ``variant``:
-    'missing', 'null', 'string', 'boolean', 'number', 'array' or 'object'."""
-    t = F.expr(f"schema_of_variant(variant_get(`{variant}`, '$.{field}'))")
+def variant_kind(v: Column) -> Column:
+    """JSON type of a variant value: 'missing' (SQL NULL), 'null', 'string',
+    'boolean', 'number', 'array' or 'object'."""
+    t = F.schema_of_variant(v)
     return (
         F.when(t.isNull(), F.lit("missing"))
         .when(t == "VOID", F.lit("null"))
@@ -38,6 +38,11 @@ def json_kind(variant: str, field: str) -> Column:
     )
 
 
+def field_kind(v: Column, field: str) -> Column:
+    """JSON type of ``field`` of the object held in variant ``v``."""
+    return variant_kind(F.try_variant_get(v, f"$.{field}", "variant"))
+
+
 def flag_value(kind: Column, text: Column) -> Column:
     """Lenient boolean: JSON null or '' give NULL, booleans stay, numbers are
     true unless zero, other text is true only for 'true', '1' or 'yes'."""
@@ -54,7 +59,7 @@ def number_ok(kind: Column, text: Column) -> Column:
     """True when a numeric field is NULL, '', a JSON number or decimal text."""
     return (
         kind.isin("missing", "null", "number")
-        | ((kind == "string") & ((text == "") | trim_ws(text).rlike(_DECIMAL_TEXT)))
+        | ((kind == "string") & ((text == "") | trim_ws(text).rlike(DECIMAL_TEXT)))
     )
 
 
@@ -62,7 +67,7 @@ def number_value(kind: Column, text: Column) -> Column:
     """Value of a numeric field as DOUBLE; NULL for NULL, '' or invalid text."""
     return (
         F.when(kind == "number", text.try_cast("double"))
-        .when((kind == "string") & trim_ws(text).rlike(_DECIMAL_TEXT), trim_ws(text).try_cast("double"))
+        .when((kind == "string") & trim_ws(text).rlike(DECIMAL_TEXT), trim_ws(text).try_cast("double"))
     )
 
 

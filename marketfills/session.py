@@ -20,9 +20,13 @@ SESSION_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "marketfills", **extra: str) -> SparkSession:
-    """A session with ``SESSION_CONF`` applied; the web UI stays off."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "marketfills", driver_memory: str = "12g", **extra: str
+) -> SparkSession:
+    """A local or client-mode session with ``SESSION_CONF`` applied; the web
+    UI stays off. ``driver_memory`` only applies when this call starts the JVM."""
     builder = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+    builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in {**SESSION_CONF, **extra}.items():
         builder = builder.config(k, v)

@@ -123,11 +123,15 @@ def listing_envelopes(pages: DataFrame) -> DataFrame:
 
 def scan_listing_pages(pages: DataFrame) -> DataFrame:
     """One row per market payload of every good listing page: page_id, its
-    position in ``data`` (from 0) and the payload as JSON text."""
+    position in ``data`` (from 0) and the payload as JSON text.
+
+    Pages are coarse (dozens of markets each), so payloads are spread by key
+    before the per-payload typing work.
+    """
     env = listing_envelopes(pages).where("ok")
     return env.select("page_id", "fetched_at", F.posexplode("data").alias("position", "payload")).select(
         "page_id", F.col("position").cast("int").alias("position"), "payload", "fetched_at"
-    )
+    ).repartition("page_id", "position")
 
 
 def scan_lookup_responses(responses: DataFrame) -> DataFrame:
