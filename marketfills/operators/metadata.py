@@ -12,7 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.jsonvalues import DECIMAL_TEXT, field_kind, flag_value, is_text_kind, number_ok, number_value, trim_ws, variant_kind
+from ..functions.jsonvalues import (
+    DECIMAL_TEXT,
+    field_kind,
+    flag_value,
+    is_text_kind,
+    number_ok,
+    number_value,
+    trim_ws,
+    variant_kind,
+)
 
 MARKET_TEXT = ("question_id", "question", "description", "market_slug", "end_date_iso", "game_start_time", "icon")
 MARKET_FLAGS = ("active", "closed", "archived", "accepting_orders", "neg_risk", "enable_order_book")
@@ -43,6 +52,7 @@ GAMMA_FIELDS = (
 )
 _GAMMA_SCHEMA = "struct<" + ",".join(f"`{c}`:string" for c in GAMMA_FIELDS) + ">"
 
+
 def _tokens_parsed(tokens: Column) -> Column:
     """Each token JSON text as a struct of text values and JSON kinds, with
     ``kept`` (not a placeholder) and ``price_ok`` (NULL, a number or decimal
@@ -93,6 +103,7 @@ def parse_listing_payloads(payloads: DataFrame) -> DataFrame:
         *[kinds[c].alias(f"__k_{c}") for c in kinds],
         _tokens_parsed(F.col("__j.tokens")).alias("__tokens"),
     )
+
     def k(c: str) -> Column:
         return F.col(f"__k_{c}")
 
@@ -115,8 +126,9 @@ def parse_listing_payloads(payloads: DataFrame) -> DataFrame:
         F.when(k("tags") == "array", F.from_json(txt("tags"), "array<string>"))
         .when((k("tags") == "string") & (txt("tags") != ""), F.array(txt("tags")))
     )
+    keep = [c for c in payloads.columns if c != "payload"]
     return df.select(
-        *payloads.columns,
+        *keep,
         reason.alias("reason"),
         F.when(k("condition_id") == "string", txt("condition_id")).alias("condition_id"),
         *[F.when(k(c) == "string", txt(c)).alias(c) for c in MARKET_TEXT],
@@ -208,6 +220,7 @@ def parse_lookup_payloads(payloads: DataFrame) -> DataFrame:
         *payloads.columns, "__j", "__v",
         *[field_kind(v, c).alias(f"__k_{c}") for c in GAMMA_FIELDS],
     )
+
     def k(c: str) -> Column:
         return F.col(f"__k_{c}")
 
@@ -263,8 +276,9 @@ def parse_lookup_payloads(payloads: DataFrame) -> DataFrame:
     cols["icon"] = text_of(k("icon"), t("icon"))
     cols["tags"] = F.array().cast("array<string>")
     cols["source"] = F.lit("gamma")
+    keep = [c for c in payloads.columns if c != "payload"]
     return df.select(
-        *payloads.columns,
+        *keep,
         F.coalesce(valid, F.lit(False)).alias("valid"),
         *[cols[c].alias(c) for c in MARKET_COLUMNS],
         F.coalesce(id_list, F.array().cast("array<string>")).alias("token_ids"),

@@ -99,12 +99,9 @@ def scan_block_times(headers: DataFrame) -> DataFrame:
     )
 
 
-_LISTING_ENVELOPE = "struct<next_cursor:string, data:array<string>>"
-_LOOKUP_OBJECT = "struct<markets:array<string>, data:array<string>>"
-
-
-def _is_json_object(body) -> F.Column:
-    return F.startswith(F.ltrim(body), F.lit("{")) & F.try_parse_json(body).isNotNull()
+# The corrupt-record field is set when a body is not a JSON object.
+_LISTING_ENVELOPE = "struct<next_cursor:string, data:array<string>, _corrupt_record:string>"
+_LOOKUP_OBJECT = "struct<markets:array<string>, data:array<string>, _corrupt_record:string>"
 
 
 def listing_envelopes(pages: DataFrame) -> DataFrame:
@@ -112,11 +109,10 @@ def listing_envelopes(pages: DataFrame) -> DataFrame:
     object body), ``next_cursor`` and the ``data`` array as JSON texts."""
     env = F.from_json("body", _LISTING_ENVELOPE)
     return pages.select(
-        "page_id", "run_started_at", "page_no", "fetched_at", "status",
-        ((F.col("status") == 200) & F.coalesce(_is_json_object(F.col("body")), F.lit(False))).alias("ok"),
-        env.alias("env"),
+        "page_id", "run_started_at", "page_no", "fetched_at", "status", "body", env.alias("env"),
     ).select(
-        "page_id", "run_started_at", "page_no", "fetched_at", "status", "ok",
+        "page_id", "run_started_at", "page_no", "fetched_at", "status",
+        ((F.col("status") == 200) & F.col("body").isNotNull() & F.col("env._corrupt_record").isNull()).alias("ok"),
         F.col("env.next_cursor").alias("next_cursor"), F.col("env.data").alias("data"),
     )
 
@@ -142,7 +138,7 @@ def scan_lookup_responses(responses: DataFrame) -> DataFrame:
     is_array = F.startswith(F.ltrim(body), F.lit("["))
     obj = F.from_json(body, _LOOKUP_OBJECT)
     items = F.when(is_array, F.from_json(body, "array<string>")).otherwise(
-        F.when(_is_json_object(body), F.coalesce(obj["markets"], obj["data"]))
+        F.when(obj["_corrupt_record"].isNull(), F.coalesce(obj["markets"], obj["data"]))
     )
     return (
         responses.where((F.col("status") == 200) & body.isNotNull())
