@@ -25,6 +25,7 @@ from .plans import health as H
 from .plans import recipes as R
 from .session import apply_conf, fresh_folder
 from .sources import landed
+from .streaming import pipelines as S
 
 
 _LEDGERS: dict[tuple, tuple[tuple, Ledger]] = {}
@@ -515,3 +516,44 @@ def incremental_sync(spark: SparkSession, data_dir: str, mode: str = "v2", from_
     view = build_trades(fills, catalog.tokens(), catalog.markets())
     TB.materialize_trades(view, f"{root}/trades")
     return R.ledger_stats(TB.read_materialized(spark, f"{root}/trades"), catalog.markets(), catalog.tokens())
+
+
+# -- streaming ---------------------------------------------------------------
+
+def _landed_path(data_dir: str, name: str) -> str:
+    """Stream source path of a landed table. A file source needs a folder or
+    a glob, so a single landed file is named by a glob matching only it."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def stream_fills(spark: SparkSession, data_dir: str, mode: str = "v2", buffer: int = 64) -> DataFrame:
+    """Stream the landed logs into a fresh fills table until all input is
+    processed; returns the fills table."""
+    lg = _ledger(spark, data_dir)
+    root = fresh_folder(spark, "stream_fills")
+    logs = S.file_stream(spark, _landed_path(data_dir, "chain_logs"), "chain_logs")
+    _, store = S.stream_fills(logs, lg.block_times, root, mode, buffer)
+    return store.fills()
+
+
+def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    lg = _ledger(spark, data_dir)
+    root = fresh_folder(spark, "stream_hourly_volume")
+    logs = S.file_stream(spark, _landed_path(data_dir, "chain_logs"), "chain_logs")
+    S.stream_fill_changes(logs, lg.block_times, root, "all")
+    return S.hourly_volume_view(spark, root)
+
+
+def stream_unmatched_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    lg = _ledger(spark, data_dir)
+    root = fresh_folder(spark, "stream_unmatched_tokens")
+    logs = S.file_stream(spark, _landed_path(data_dir, "chain_logs"), "chain_logs")
+    S.stream_fill_changes(logs, lg.block_times, root, "all")
+    return S.unmatched_tokens_view(spark, root, lg.listing_tokens)
+
+
+def stream_market_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_folder(spark, "stream_market_updates")
+    pages = S.file_stream(spark, _landed_path(data_dir, "clob_pages"), "clob_pages")
+    S.stream_market_updates(pages, root)
+    return S.streamed_markets(spark, root)
