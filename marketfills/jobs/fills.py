@@ -274,3 +274,29 @@ def ingest_report(logs: DataFrame, r: LoadRange, inserted: int, mode: str = "v2"
         F.lit(inserted).cast("long").alias("inserted"), "decoded", "skipped", F.lit(r.end_block).cast("long").alias("last_block")
     )
 
+
+# Reference SQL (DuckDB) for the cursors and the first fill block.
+INGEST_PROGRESS_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (stream, next_block, rows_inserted, committed_at) * FROM load_progress
+)
+SELECT stream,
+       first(next_block ORDER BY committed_at DESC, progress_id DESC) AS last_block,
+       CAST(sum(rows_inserted) AS BIGINT) AS rows_seen,
+       max(committed_at) AS updated_at
+FROM d GROUP BY stream
+"""
+
+
+def _first_fill_block_sql(mode: str) -> str:
+    from ..functions.constants import mode_addresses, mode_topics
+
+    addrs = ", ".join(f"'{a}'" for a in mode_addresses(mode))
+    tops = ", ".join(f"'{t}'" for t in mode_topics(mode))
+    return (
+        f"SELECT min(block_number) AS block_number FROM chain_logs "
+        f"WHERE lower(address) IN ({addrs}) AND lower(topics[1]) IN ({tops})"
+    )
+
+
+FIRST_FILL_BLOCK_SQL = _first_fill_block_sql("v2")

@@ -221,3 +221,32 @@ def decode_layout(logs: DataFrame, version: str) -> DataFrame:
     tp = F.filter(F.col("topics"), lambda t: t.isNotNull() & (t != ""))
     selected = latest.where(F.concat(F.lit("0x"), strip_hex(F.get(tp, 0))) == topic)
     return decoded_fills(classify_logs(selected))
+
+
+def _sql_list(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+# Reference SQL (DuckDB) for contract labels, selection and the latest landing.
+LABEL_EXCHANGE_SQL = (
+    "SELECT a AS address, CASE a "
+    + " ".join(f"WHEN '{addr}' THEN '{name}'" for addr, name, _ in EXCHANGES)
+    + " ELSE 'unknown' END AS exchange_name "
+    + "FROM (SELECT DISTINCT lower(coalesce(address, '')) AS a FROM chain_logs)"
+)
+
+SELECT_CONTRACTS_V2_SQL = (
+    "SELECT * FROM chain_logs WHERE lower(address) IN (" + _sql_list(mode_addresses("v2")) + ") "
+    "AND lower(topics[1]) IN (" + _sql_list(mode_topics("v2")) + ")"
+)
+
+DEDUPE_BY_KEY_SQL = """
+SELECT coalesce(transaction_hash, '0x') AS transaction_hash, log_index, block_number, address, topics, data,
+       removed, landed_at
+FROM chain_logs
+QUALIFY row_number() OVER (
+  PARTITION BY coalesce(transaction_hash, '0x'), log_index
+  ORDER BY landed_at DESC, coalesce(removed, false) DESC, block_number DESC, data DESC NULLS LAST,
+           address DESC NULLS LAST
+) = 1
+"""

@@ -146,3 +146,26 @@ def scan_lookup_responses(responses: DataFrame) -> DataFrame:
         .select("response_id", F.posexplode("items").alias("position", "payload"))
         .select("response_id", F.col("position").cast("int").alias("position"), "payload")
     )
+
+
+# Reference SQL (DuckDB) for the scans above, over views named after the tables.
+SCAN_LOGS_SQL = """
+SELECT transaction_hash, log_index, block_number, address, topics, data, removed, landed_at
+FROM chain_logs
+"""
+
+SCAN_BLOCK_TIMES_SQL = """
+WITH t AS (
+  SELECT number, regexp_replace(timestamp, '^\\s+|\\s+$', '', 'g') AS ts FROM block_headers
+)
+SELECT number AS block_number, max(v) AS block_timestamp
+FROM (
+  SELECT number,
+         CASE WHEN regexp_matches(ts, '^[0-9]+$') THEN TRY_CAST(ts AS BIGINT)
+              WHEN regexp_matches(ts, '^0x0*[0-9a-fA-F]{1,15}$') THEN TRY_CAST(ts AS BIGINT)
+         END AS v
+  FROM t
+)
+WHERE number IS NOT NULL AND v IS NOT NULL
+GROUP BY number
+"""
