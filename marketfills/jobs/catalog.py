@@ -38,6 +38,7 @@ class CatalogStore:
         """Append ``rows`` as a new load and return how many keys are new."""
         seq = time.time_ns()
         old = self.latest(name, key)
+        rows = rows.select(*[c for c in rows.columns if c != "load_seq"])
         obs = Observation(f"{name}_{seq}")
         tagged = rows.withColumn("load_seq", F.lit(seq).cast("long"))
         if old is not None:
@@ -56,11 +57,15 @@ class CatalogStore:
             return None
         return M.latest_by_key(versions, key, ["load_seq"]).drop("load_seq")
 
-    def markets(self) -> DataFrame | None:
-        return self.latest("markets", "condition_id")
+    def markets(self) -> DataFrame:
+        """The markets table; empty before the first load."""
+        got = self.latest("markets", "condition_id")
+        return got if got is not None else self.spark.createDataFrame([], M.MARKETS_DDL)
 
-    def tokens(self) -> DataFrame | None:
-        return self.latest("tokens", "token_id")
+    def tokens(self) -> DataFrame:
+        """The tokens table; empty before the first load."""
+        got = self.latest("tokens", "token_id")
+        return got if got is not None else self.spark.createDataFrame([], M.TOKENS_DDL)
 
     def quarantine(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self._path("market_quarantine"))

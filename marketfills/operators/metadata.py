@@ -35,6 +35,19 @@ MARKET_COLUMNS = (
 )
 TOKEN_COLUMNS = ("token_id", "condition_id", "outcome", "outcome_index", "price", "winner")
 
+# Table schemas of the markets and tokens tables, as Spark DDL.
+MARKETS_DDL = (
+    "condition_id string, question_id string, question string, description string, market_slug string, "
+    "end_date_iso string, game_start_time string, active boolean, closed boolean, archived boolean, "
+    "accepting_orders boolean, neg_risk boolean, enable_order_book boolean, minimum_tick_size double, "
+    "minimum_order_size double, maker_base_fee double, taker_base_fee double, icon string, "
+    "tags array<string>, source string, updated_at timestamp_ntz"
+)
+TOKENS_DDL = (
+    "token_id string, condition_id string, outcome string, outcome_index int, price double, "
+    "winner boolean, updated_at timestamp_ntz"
+)
+
 # Listing market fields read as text; tokens stay JSON texts.
 _CLOB_SCHEMA = (
     "struct<condition_id:string,"

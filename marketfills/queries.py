@@ -506,8 +506,7 @@ def incremental_sync(spark: SparkSession, data_dir: str, mode: str = "v2", from_
     store = FJ.FillStore(spark, f"{root}/fills", lg.table("load_progress"))
     FJ.chain_sync(store, lg.chain_logs, lg.block_times, mode, from_block, None, max_blocks)
     fills = store.fills()
-    listing_tokens = catalog.tokens() if catalog.tokens() is not None else spark.createDataFrame([], "token_id string")
-    unmatched = lg.unmatched_token_ids(fills, listing_tokens)
+    unmatched = lg.unmatched_token_ids(fills, catalog.tokens())
     found, found_tokens = M.backfill_markets(lg.gamma_markets, lg.gamma_tokens, unmatched)
     catalog.write_versions("markets", found, "condition_id")
     catalog.write_versions("tokens", found_tokens, "token_id")
