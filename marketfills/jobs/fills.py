@@ -251,7 +251,8 @@ def chain_sync(
     if r.empty:
         return out
     window = logs.where(F.col("block_number").between(r.start_block, r.end_block - 1))
-    classified = L.classify_logs(L.select_contracts(L.dedupe_by_key(window), mode))
+    # Decode once: the quarantine and the fills both read the checkpointed rows.
+    classified = L.classify_logs(L.select_contracts(L.dedupe_by_key(window), mode)).checkpoint(eager=True)
     store.quarantine_rows(L.rejected_logs(classified, strict=strict), load_id)
     fills = L.attach_block_time(L.decoded_fills(classified), block_times)
     out["inserted"] = store.append_new(fills, load_id, (r.start_block, r.end_block))

@@ -60,6 +60,22 @@ def _land_batch(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     return _read_or_empty(batch.sparkSession, f"{root}/raw", _raw_schema())
 
 
+def _versions_of(raw: DataFrame, touched: DataFrame, buffer: int) -> DataFrame:
+    """Every landed version of the touched keys.
+
+    A key's versions lie within ``buffer`` blocks of each other (a log is only
+    re-landed while its block is unconfirmed), so the raw table is first cut
+    to blocks from the least touched block minus ``buffer``; that literal
+    bound reaches the Parquet scan and skips row groups of older history.
+    """
+    low = touched.agg(F.min("block_number")).first()[0]
+    if low is None:
+        return raw.limit(0)
+    keys = touched.select("transaction_hash", "log_index").distinct()
+    recent = raw.where(F.col("block_number") >= F.lit(int(low) - buffer))
+    return recent.join(keys, ["transaction_hash", "log_index"], "left_semi")
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s: float | None = None):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -100,12 +116,13 @@ def stream_fills(
         fresh = keyed.where(F.col("batch") == batch_id)
         if prev is not None:
             passed = keyed.where(F.col("block_number").between(int(prev), end - 1))
-            touched = fresh.select("transaction_hash", "log_index").union(passed.select("transaction_hash", "log_index"))
+            cols = ["transaction_hash", "log_index", "block_number"]
+            touched = fresh.select(*cols).union(passed.select(*cols))
         else:
-            touched = keyed.where(F.col("block_number") < end).select("transaction_hash", "log_index")
-        versions = keyed.join(touched.distinct(), ["transaction_hash", "log_index"], "left_semi").drop("batch")
+            touched = keyed.where(F.col("block_number") < end).select("transaction_hash", "log_index", "block_number")
+        versions = _versions_of(keyed, touched, buffer).drop("batch")
         latest = L.dedupe_by_key(versions).where(F.col("block_number") < end)
-        classified = L.classify_logs(L.select_contracts(latest, mode))
+        classified = L.classify_logs(L.select_contracts(latest, mode)).checkpoint(eager=True)
         store.quarantine_rows(L.rejected_logs(classified), f"stream-{batch_id}")
         fills = L.attach_block_time(L.decoded_fills(classified), block_times)
         inserted = store.append_new(fills, f"stream-{batch_id}")
@@ -140,8 +157,8 @@ def stream_fill_changes(logs: DataFrame, block_times: DataFrame, root: str, mode
     def process(batch: DataFrame, batch_id: int) -> None:
         raw = _land_batch(batch, root, batch_id)
         keyed = raw.withColumn("transaction_hash", L.log_key_hash(F.col("transaction_hash")))
-        touched = keyed.where(F.col("batch") == batch_id).select("transaction_hash", "log_index").distinct()
-        versions = keyed.join(touched, ["transaction_hash", "log_index"], "left_semi")
+        touched = keyed.where(F.col("batch") == batch_id).select("transaction_hash", "log_index", "block_number")
+        versions = _versions_of(keyed, touched, REORG_BUFFER)
         before = decode(versions.where(F.col("batch") < batch_id).drop("batch"))
         after = decode(versions.where(F.col("batch") <= batch_id).drop("batch"))
         delta = (
