@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..operators import metadata as M
+from ..session import path_exists
 from ..sources import landed
 
 
@@ -27,12 +28,9 @@ class CatalogStore:
         return f"{self.root}/{name}"
 
     def _versions(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._path(name))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        if not path_exists(self.spark, self._path(name)):
             return None
+        return self.spark.read.parquet(self._path(name))
 
     def write_versions(self, name: str, rows: DataFrame, key: str) -> int:
         """Append ``rows`` as a new load and return how many keys are new."""

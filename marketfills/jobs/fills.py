@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from ..functions.constants import REORG_BUFFER, resolve_mode, stream_name
 from ..operators import logs as L
+from ..session import path_exists
 from ..sources.landed import LOAD_PROGRESS
 
 BUCKET_BLOCKS = 100_000
@@ -79,12 +80,9 @@ class FillStore:
         return f"{self.root}/load_progress"
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def stored_fills(self) -> DataFrame:
         """All stored fills with the bookkeeping columns."""

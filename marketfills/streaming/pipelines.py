@@ -28,6 +28,7 @@ from ..jobs.fills import FillStore
 from ..operators import logs as L
 from ..operators import metadata as M
 from ..plans.recipes import hour_of
+from ..session import path_exists
 from ..sources import landed
 
 
@@ -40,12 +41,9 @@ def file_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _raw_schema():
