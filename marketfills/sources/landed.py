@@ -112,7 +112,9 @@ def listing_envelopes(pages: DataFrame) -> DataFrame:
         "page_id", "run_started_at", "page_no", "fetched_at", "status", "body", env.alias("env"),
     ).select(
         "page_id", "run_started_at", "page_no", "fetched_at", "status",
-        ((F.col("status") == 200) & F.col("body").isNotNull() & F.col("env._corrupt_record").isNull()).alias("ok"),
+        (
+            (F.col("status") == 200) & F.col("env").isNotNull() & F.col("env._corrupt_record").isNull()
+        ).alias("ok"),
         F.col("env.next_cursor").alias("next_cursor"), F.col("env.data").alias("data"),
     )
 
@@ -138,7 +140,7 @@ def scan_lookup_responses(responses: DataFrame) -> DataFrame:
     is_array = F.startswith(F.ltrim(body), F.lit("["))
     obj = F.from_json(body, _LOOKUP_OBJECT)
     items = F.when(is_array, F.from_json(body, "array<string>")).otherwise(
-        F.when(obj["_corrupt_record"].isNull(), F.coalesce(obj["markets"], obj["data"]))
+        F.when(obj.isNotNull() & obj["_corrupt_record"].isNull(), F.coalesce(obj["markets"], obj["data"]))
     )
     return (
         responses.where((F.col("status") == 200) & body.isNotNull())

@@ -86,8 +86,11 @@ def test_token_ids_numbers_and_placeholders(spark):
 
 
 def test_empty_and_failed_pages_give_no_rows(spark):
-    df = pages(spark, '{"data": []}', '{"count": 0}', '{"data": null}', "not json", None, '[{"condition_id": "x"}]')
+    df = pages(spark, '{"data": []}', '{"count": 0}', '{"data": null}', "not json", None, "", '[{"condition_id": "x"}]')
     assert scan_listing_pages(df).count() == 0
+    from marketfills.sources.landed import listing_envelopes
+
+    assert [r["ok"] for r in listing_envelopes(df).orderBy("page_id").collect()] == [True, True, True, False, False, False, False]
     assert scan_listing_pages(listing(spark, seed(), status=429)).count() == 0
 
 
