@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .operators import logs as L
 from .operators import metadata as M
 from .operators import trades as T
-from .session import checkpoint_root
+from .session import fresh_folder
 from .sources import landed
 
 
@@ -23,10 +23,11 @@ class Ledger:
     """Derived tables of one landed data set.
 
     With ``materialize`` (the default) the decoded fills, the typed payloads
-    and the catalog are checkpointed into the shared ``spark.checkpoint.dir``
-    the first time they are used. Everything downstream then plans against a
-    short lineage, each is computed once per ledger, and a lost executor
-    recomputes from the checkpoint rather than from the landed JSON and logs.
+    and the catalog are written once as Parquet tables in a fresh folder of
+    the shared ``spark.checkpoint.dir`` the first time they are used.
+    Everything downstream then plans against a short lineage, reads only the
+    columns and row groups it needs, and a lost executor recomputes from
+    those tables rather than from the landed JSON and logs.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
@@ -34,12 +35,16 @@ class Ledger:
         self.data_dir = data_dir
         self.materialize = materialize
         self._fills: dict[str, DataFrame] = {}
+        self._root: str | None = None
 
-    def _cut(self, df: DataFrame) -> DataFrame:
+    def _cut(self, df: DataFrame, name: str) -> DataFrame:
         if not self.materialize:
             return df
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        if self._root is None:
+            self._root = fresh_folder(self.spark, "ledger")
+        path = f"{self._root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
         return landed.read_table(self.spark, self.data_dir, name)
@@ -66,7 +71,7 @@ class Ledger:
         """Decoded fills of ``mode`` with block times."""
         if mode not in self._fills:
             fills = L.attach_block_time(L.decoded_fills(self.classified(mode)), self.block_times)
-            self._fills[mode] = self._cut(fills)
+            self._fills[mode] = self._cut(fills, f"fills_{mode}")
         return self._fills[mode]
 
     def rejected(self, mode: str = "all") -> DataFrame:
@@ -80,7 +85,7 @@ class Ledger:
 
     @cached_property
     def listing_parsed(self) -> DataFrame:
-        return self._cut(M.parse_listing_payloads(self.listing_payloads))
+        return self._cut(M.parse_listing_payloads(self.listing_payloads), "listing_parsed")
 
     @cached_property
     def clob_markets(self) -> DataFrame:
@@ -104,7 +109,7 @@ class Ledger:
 
     @cached_property
     def lookup_parsed(self) -> DataFrame:
-        return self._cut(M.parse_lookup_payloads(landed.scan_lookup_responses(self.table("gamma_responses"))))
+        return self._cut(M.parse_lookup_payloads(landed.scan_lookup_responses(self.table("gamma_responses"))), "lookup_parsed")
 
     @cached_property
     def gamma_markets(self) -> DataFrame:
@@ -127,11 +132,11 @@ class Ledger:
 
     @cached_property
     def catalog_markets(self) -> DataFrame:
-        return self._cut(M.overlay(self.listing_markets, self.backfill[0], "condition_id"))
+        return self._cut(M.overlay(self.listing_markets, self.backfill[0], "condition_id"), "markets")
 
     @cached_property
     def catalog_tokens(self) -> DataFrame:
-        return self._cut(M.overlay(self.listing_tokens, self.backfill[1], "token_id"))
+        return self._cut(M.overlay(self.listing_tokens, self.backfill[1], "token_id"), "tokens")
 
     # -- trades -------------------------------------------------------------
 
