@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.constants import BASE_UNITS, REORG_BUFFER, resolve_mode, stream_name
 from ..jobs.catalog import CatalogStore
-from ..jobs.fills import FillStore
+from ..jobs.fills import BUCKET_BLOCKS, FillStore
 from ..operators import logs as L
 from ..operators import metadata as M
 from ..plans.recipes import hour_of
@@ -49,12 +49,21 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 def _raw_schema():
     from pyspark.sql import types as T
 
-    return T.StructType(landed.CHAIN_LOGS.fields + [T.StructField("batch", T.LongType())])
+    return T.StructType(
+        landed.CHAIN_LOGS.fields + [T.StructField("batch", T.LongType()), T.StructField("block_bucket", T.LongType())]
+    )
 
 
 def _land_batch(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Write a micro-batch to its own raw partition; return all raw rows."""
-    batch.select(*landed.CHAIN_LOGS.fieldNames()).write.mode("overwrite").parquet(f"{root}/raw/batch={batch_id}")
+    """Write a micro-batch to its own raw partition, split by block bucket;
+    return all raw rows."""
+    (
+        batch.select(*landed.CHAIN_LOGS.fieldNames())
+        .withColumn("block_bucket", F.floor(F.col("block_number") / BUCKET_BLOCKS).cast("long"))
+        .write.mode("overwrite")
+        .partitionBy("block_bucket")
+        .parquet(f"{root}/raw/batch={batch_id}")
+    )
     return _read_or_empty(batch.sparkSession, f"{root}/raw", _raw_schema())
 
 
@@ -64,14 +73,15 @@ def _versions_of(raw: DataFrame, touched: DataFrame, buffer: int) -> DataFrame:
     A key's versions lie within ``buffer`` blocks of each other (a log is only
     re-landed while its block is unconfirmed), so the raw table is first cut
     to blocks from the least touched block minus ``buffer``; that literal
-    bound reaches the Parquet scan and skips row groups of older history.
+    bound prunes the raw table's block-bucket directories and row groups.
     """
     low = touched.agg(F.min("block_number")).first()[0]
     if low is None:
         return raw.limit(0)
     keys = touched.select("transaction_hash", "log_index").distinct()
-    recent = raw.where(F.col("block_number") >= F.lit(int(low) - buffer))
-    return recent.join(keys, ["transaction_hash", "log_index"], "left_semi")
+    start = int(low) - buffer
+    recent = raw.where((F.col("block_bucket") >= F.lit(start // BUCKET_BLOCKS)) & (F.col("block_number") >= F.lit(start)))
+    return recent.join(keys, ["transaction_hash", "log_index"], "left_semi").drop("block_bucket")
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s: float | None = None):
@@ -111,7 +121,7 @@ def stream_fills(
         end = int(head) - buffer
         prev = store.progress().where(F.col("stream") == stream).agg(F.max("next_block")).first()[0]
         keyed = raw.withColumn("transaction_hash", L.log_key_hash(F.col("transaction_hash")))
-        fresh = keyed.where(F.col("batch") == batch_id)
+        fresh = keyed.where(F.col("batch") == batch_id).drop("block_bucket")
         if prev is not None:
             passed = keyed.where(F.col("block_number").between(int(prev), end - 1))
             cols = ["transaction_hash", "log_index", "block_number"]

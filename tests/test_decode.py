@@ -14,7 +14,7 @@ from marketfills.operators import logs as L
 from marketfills.sources.landed import read_table, scan_block_times
 
 from . import brute
-from .logbuilder import CTF_V2, MAKER, TAKER, V1, frame, headers, log, v1, v2
+from .logbuilder import CTF_V2, MAKER, TAKER, frame, headers, log, v1, v2
 
 M = 1_000_000
 
