@@ -164,3 +164,32 @@ def test_landed_listing_matches_row_normaliser(spark, data_root, which):
     for k, e in exp_t.items():
         for c, v in e.items():
             assert got_t[k][c] == v, (k, c)
+
+
+def test_market_sync_last_valid_payload_wins(spark, sf01):
+    rows = duckdb.connect().execute(f"select page_id, status, body from '{sf01}/clob_pages.parquet' order by page_id").fetchall()
+    exp, exp_tokens = {}, {}
+    for pid, st, body in rows:
+        if st != 200 or body is None:
+            continue
+        try:
+            b = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(b, dict):
+            continue
+        for payload in b.get("data") or []:
+            m, toks, why = brute.clob_market(payload)
+            if why is None:
+                exp[m["condition_id"]] = m
+                for t in toks:
+                    exp_tokens[t["token_id"]] = t
+    p = M.parse_listing_payloads(scan_listing_pages(read_table(spark, sf01, "clob_pages")))
+    got = {r["condition_id"]: r.asDict() for r in M.market_sync_markets(M.normalize_clob_markets(p)).collect()}
+    assert got.keys() == exp.keys()
+    for k, e in exp.items():
+        assert {c: got[k][c] for c in e} == e
+    got_t = {r["token_id"]: r.asDict() for r in M.upsert_tokens(M.explode_clob_tokens(p)).collect()}
+    assert got_t.keys() == exp_tokens.keys()
+    for k, e in exp_tokens.items():
+        assert {c: got_t[k][c] for c in e} == e
