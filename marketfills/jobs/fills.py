@@ -274,7 +274,7 @@ def ingest_report(logs: DataFrame, r: LoadRange, inserted: int, mode: str = "v2"
     )
 
 
-# Reference SQL (DuckDB) for the cursors and the first fill block.
+# Expected-result SQL (DuckDB) for the cursors and the first fill block.
 INGEST_PROGRESS_SQL = """
 WITH d AS (
   SELECT DISTINCT ON (stream, next_block, rows_inserted, committed_at) * FROM load_progress

@@ -227,7 +227,7 @@ def _sql_list(values) -> str:
     return ", ".join(f"'{v}'" for v in values)
 
 
-# Reference SQL (DuckDB) for contract labels, selection and the latest landing.
+# Expected-result SQL (DuckDB) for contract labels, selection and the latest landing.
 LABEL_EXCHANGE_SQL = (
     "SELECT a AS address, CASE a "
     + " ".join(f"WHEN '{addr}' THEN '{name}'" for addr, name, _ in EXCHANGES)

@@ -150,7 +150,7 @@ def scan_lookup_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the scans above, over views named after the tables.
+# Expected-result SQL (DuckDB) for the scans above, over views named after the tables.
 SCAN_LOGS_SQL = """
 SELECT transaction_hash, log_index, block_number, address, topics, data, removed, landed_at
 FROM chain_logs
