@@ -12,13 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .byte_bpe import decode_ids, encode_texts
+from .cover_tree import cosine_links
+from .graph_search import nearest_neighbours
 from .hilbert_shards import hilbert_shards
 from .language_model import backoff_scores
-from .line_quality import LineModel, score_quality, train_quality
+from .line_quality import LineModel, good_probability, train_quality
 from .mixing import mix_to_weights
 from .near_duplicates import near_duplicate_classes
 from .token_files import read_token_files, wordwise_encoder, write_token_files
-from .toxicity import Lexicon, score_toxicity, train_toxicity
+from .toxicity import Lexicon, toxic_probability, train_toxicity
+
+#: From this probability on, a document counts as toxic, or as good.
+THRESHOLD = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,26 +58,30 @@ def _fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> Lexicon:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Learned from the labels outside the held-out quarter."""
-    return train_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), lambda i: _fold(i, 4) != 2)
+    return train_toxicity(docs, labels, lambda doc_id: _fold(doc_id, 4) != 2)
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> LineModel:
+def quality_model(docs: DataFrame, labels: DataFrame) -> LineModel:
     """Learned from the labels outside the held-out fifth."""
-    return train_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), lambda i: _fold(i, 5) != 0)
+    return train_quality(docs, labels, lambda doc_id: _fold(doc_id, 5) != 0)
 
 
 def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability of being toxic, and the decision at 0.3."""
-    scores = score_toxicity(_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
-    return scores.select("doc_id", (_fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    """Every document's probability of being toxic, and the decision."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity_model(docs, _table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", (_fold(F.col("doc_id"), 4) == 2).alias("held_out"), toxic_probability(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability of being good, and the decision at 0.3."""
-    scores = score_quality(_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
-    return scores.select("doc_id", (_fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    """Every document's probability of being good, and the decision."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality_model(docs, _table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", (_fold(F.col("doc_id"), 5) == 0).alias("held_out"), good_probability(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +102,13 @@ def write_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place and checksum, read back from the token files written for all."""
     files = write_token_files(_table(spark, data_dir, "documents"), wordwise_encoder(tokenizer_file("byte_bpe_50k.json")), end_id=2)
     return read_token_files(files)
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, and its class."""
+    return cosine_links(_table(spark, data_dir, "embeddings"))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors found for every fiftieth one."""
+    return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)

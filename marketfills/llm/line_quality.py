@@ -10,12 +10,11 @@ a probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .textgrams import hash_spans, raw_bytes, word_spans
@@ -183,18 +182,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, keep, id_col: str = "doc_i
     return train([r.text for r in rows], np.array([r.y for r in rows], float))
 
 
-def score_quality(docs: DataFrame, model: LineModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``score``: the probability, 0 to 1, that the whole text is good.
+def good_probability(text: Column, model: LineModel) -> Column:
+    """The probability, 0 to 1, that a whole text is good.
 
     Null, empty and blank texts have no lines and get the score of an even share.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a in range(0, len(batch), 200):
-                part = batch.slice(a, 200)
-                yield pa.record_batch([part.column("id"), pa.array(shared.value.score(part.column("text")))], names=["id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [model.score(texts.slice(a, 200)) for a in range(0, len(texts), 200)]
+        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    return score(text)

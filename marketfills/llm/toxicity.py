@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .line_quality import fit_curve, labelled_sample
@@ -147,17 +147,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, keep, id_col: str = "doc_
     return lexicon
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``score``: the probability, 0 to 1, that the whole text is toxic.
+def toxic_probability(text: Column, lexicon: Lexicon) -> Column:
+    """The probability, 0 to 1, that a whole text is toxic.
 
     Null and empty texts match nothing and get the lowest score.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = shared.value.score
-        for batch in batches:
-            yield pa.record_batch([batch.column("id"), pa.array([score(t) for t in batch.column("text").to_pylist()], pa.float64())], names=["id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([lexicon.score(text.as_py()) for text in texts], pa.float64())
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    return score(text)
