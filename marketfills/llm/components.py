@@ -17,7 +17,7 @@ def smallest_reachable(links: DataFrame, a: str, b: str) -> DataFrame:
     written tables. Repeated links, both directions and self-links are welcome;
     an empty table gives an empty result.
     """
-    edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct()
+    edges = written(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct(), "links")
     seen = None
     while True:
         both = edges.union(edges.select("v", "u"))

@@ -92,7 +92,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     groups = units.groupBy("n", "group_key").agg(F.min("id").alias("group"))
     members = units.select("id", "n", "group_key").join(groups, ["n", "group_key"]).select("id", "group")
     heads = units.join(groups.select(F.col("group").alias("id")), "id", "left_semi")
-    postings = heads.select(F.col("id").alias("group"), "n", F.explode(F.arrays_zip("prefix", "places")).alias("p")).select("group", "n", F.col("p.prefix").alias("gram"), F.col("p.places").alias("place"))
+    postings = written(heads.select(F.col("id").alias("group"), "n", F.explode(F.arrays_zip("prefix", "places")).alias("p")).select("group", "n", F.col("p.prefix").alias("gram"), F.col("p.places").alias("place")), "postings")
     first = postings.groupBy("gram").agg(F.min(F.struct("group", "n")).alias("head"), F.count("*").alias("held")).where("held > 1")
     similar = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
     pairs = postings.join(first, "gram").where((F.col("group") > F.col("head.group")) & similar(F.col("n"), F.col("head.n")))
@@ -103,7 +103,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     placed = members.join(classes, "id", "left").select("id", "group", F.coalesce("component_id", "id").alias("class"))
     spread = postings.join(first.select("gram"), "gram").join(placed, "group").select("gram", "n", "place", "id", "class")
     mixed = spread.groupBy("gram").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("gram")
-    open_ = spread.join(mixed, "gram")
+    open_ = written(spread.join(mixed, "gram"), "open-postings")
     x, y = open_.alias("x"), open_.alias("y")
     room = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
     rest = x.join(y, F.col("x.gram") == F.col("y.gram")).where(
