@@ -8,9 +8,10 @@ The store is append-only Parquet under one root folder:
 * ``load_progress`` -- one commit row per load (stream, next block, rows).
 
 Parquet has no transactions, so a load appends fills first and its progress
-row second. A load that stops in between is simply run again: the anti join
-against stored keys (pruned to the load's block buckets) makes the replay
-insert nothing twice, and the cursor only moves once the fills are down.
+row second. A load that stops in between is simply run again: it starts at the
+same block and so carries the same load id, the anti join against all stored keys
+makes it insert nothing twice, its quarantine replaces the earlier one, and its
+row count is what the table holds under its id.
 """
 
 from __future__ import annotations
@@ -100,23 +101,16 @@ class FillStore:
         own = self._read(self.progress_path, LOAD_PROGRESS)
         return own if self.seed_progress is None else self.seed_progress.select(*LOAD_PROGRESS.fieldNames()).unionByName(own)
 
-    def append_new(self, batch: DataFrame, load_id: str, block_range: tuple[int, int] | None = None) -> int:
+    def append_new(self, batch: DataFrame, load_id: str) -> int:
         """Append fills whose key is not stored yet and return how many.
 
-        A key repeated in the batch is inserted once (first by arrival, then
-        by the batch's own order). The stored side of the anti join is pruned
-        to the buckets of ``block_range`` when given, which holds because a
-        confirmed log's key belongs to one block.
+        A key repeated in the batch is inserted once. Stored keys count wherever
+        their block lies, since a reorganised log can land again in another one;
+        only the two key columns of the stored fills are read.
         """
         keyed = batch.select(*FILL_SCHEMA.fieldNames())
         one_per_key = keyed.dropDuplicates(["transaction_hash", "log_index"])
         stored = self.stored_fills()
-        if block_range is not None:
-            lo, hi = block_range
-            stored = stored.where(
-                F.col("block_bucket").between(lo // BUCKET_BLOCKS, max(hi - 1, lo) // BUCKET_BLOCKS)
-                & F.col("block_number").between(lo, max(hi - 1, lo))
-            )
         new = one_per_key.join(stored.select("transaction_hash", "log_index"), ["transaction_hash", "log_index"], "left_anti")
         obs = Observation(f"append_{load_id}")
         rows = new.select(
@@ -132,9 +126,9 @@ class FillStore:
         return self.stored_fills().where(F.col("load_id") == load_id).select(*FILL_SCHEMA.fieldNames())
 
     def quarantine_rows(self, rejected: DataFrame, load_id: str) -> None:
-        rejected.select(*[c for c in QUARANTINE_SCHEMA.fieldNames() if c != "load_id"], F.lit(load_id).alias("load_id")).write.mode(
-            "append"
-        ).parquet(self.quarantine_path)
+        """Write a load's rejected logs, replacing those of an earlier attempt."""
+        rows = rejected.select(*[c for c in QUARANTINE_SCHEMA.fieldNames() if c != "load_id"])
+        rows.write.mode("overwrite").parquet(f"{self.quarantine_path}/load_id={load_id}")
 
     def record_progress(self, stream: str, next_block: int, rows: int) -> None:
         """Append one commit row for ``stream``."""
@@ -236,24 +230,27 @@ def chain_sync(
 ) -> dict:
     """Load the fills of ``[cursor, end)`` and advance the stream's cursor.
 
-    Steps: resolve the range; keep the latest landing per key of the range's
-    logs; select the mode's contracts; quarantine rejects (failing first in
-    strict mode); append unseen keys; record the next block and rows.
-    Returns the range, counts and the load id.
+    Steps: resolve the range; take the latest landing, whatever its block, of
+    every key seen in the range; keep those whose latest block lies in it; select
+    the mode's contracts; quarantine rejects (failing first in strict mode); append
+    unseen keys; record the next block and rows. Returns the range, counts and the
+    load id, which a load that runs again after a stop shares with the first try.
     """
     mode = resolve_mode(mode)
     r = confirmed_range(logs, store.progress(), mode, from_block, to_block, max_blocks, buffer)
-    load_id = uuid.uuid4().hex
+    load_id = f"{r.stream.replace(':', '-')}-{r.start_block}"
     out = {"stream": r.stream, "start_block": r.start_block, "end_block": r.end_block, "load_id": load_id,
            "inserted": 0, "last_block": r.start_block if r.empty else r.end_block}
     if r.empty:
         return out
-    window = logs.where(F.col("block_number").between(r.start_block, r.end_block - 1))
+    in_range = F.col("block_number").between(r.start_block, r.end_block - 1)
     # Decode once: the quarantine and the fills both read the checkpointed rows.
-    classified = L.classify_logs(L.select_contracts(L.dedupe_by_key(window), mode)).checkpoint(eager=True)
+    latest = L.dedupe_by_key(L.versions_of(logs, logs.where(in_range))).where(in_range)
+    classified = L.classify_logs(L.select_contracts(latest, mode)).checkpoint(eager=True)
     store.quarantine_rows(L.rejected_logs(classified, strict=strict), load_id)
     fills = L.attach_block_time(L.decoded_fills(classified), block_times)
-    out["inserted"] = store.append_new(fills, load_id, (r.start_block, r.end_block))
+    store.append_new(fills, load_id)
+    out["inserted"] = store.loaded(load_id).count()
     store.record_progress(r.stream, r.end_block, out["inserted"])
     return out
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.trades import TRADE_COLUMNS, matched_trades
 
-DEFAULT_SQL_LIMIT = 50
+DEFAULT_SQL_LIMIT = None
 
 
 def materialize_trades(trades: DataFrame, path: str, drop_unmatched: bool = False) -> dict:
@@ -26,15 +26,15 @@ def materialize_trades(trades: DataFrame, path: str, drop_unmatched: bool = Fals
         .sortWithinPartitions("day", "token_id", "block_number", "log_index")
     )
     out.write.mode("overwrite").partitionBy("day").parquet(path)
-    got = trades.sparkSession.read.parquet(path).agg(
+    got = trades.sparkSession.read.schema(out.schema).parquet(path).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("unmatched_market")).alias("unmatched")
     ).first()
     return {"rows": int(got["rows"]), "unmatched": int(got["unmatched"])}
 
 
-def read_materialized(spark, path: str) -> DataFrame:
-    """The stored trades table in the view's columns."""
-    return spark.read.parquet(path).select(*TRADE_COLUMNS)
+def read_materialized(spark, path: str, schema) -> DataFrame:
+    """The stored trades table in the view's columns; ``schema`` lets it be empty."""
+    return spark.read.schema(schema).parquet(path).select(*TRADE_COLUMNS)
 
 
 def export_parquet(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -50,6 +50,6 @@ def export_parquet(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
 
 
 def sql_over_views(spark, query: str, limit: int | None = DEFAULT_SQL_LIMIT) -> DataFrame:
-    """Run caller SQL against the registered views and keep the first rows."""
+    """Run caller SQL against the registered views; ``limit`` keeps the first rows only."""
     df = spark.sql(query)
     return df.limit(limit) if limit else df

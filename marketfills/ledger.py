@@ -144,6 +144,17 @@ class Ledger:
     def trades(self) -> DataFrame:
         return T.trades(self.fills("all"), self.catalog_tokens, self.catalog_markets)
 
+    @cached_property
+    def priced_fills(self) -> DataFrame:
+        """Trades without their token and market: for reports that need neither,
+        which then read no listing or lookup and join nothing."""
+        empty = F.lit(None).cast("string")
+        return T.trade_economics(self.fills("all")).withColumns({"question": empty, "outcome": empty})
+
+    def priced_legs(self, *extra: str) -> DataFrame:
+        """Legs of ``priced_fills``."""
+        return T.participant_legs(self.priced_fills, tuple(extra))
+
     @cached_property
     def legs(self) -> DataFrame:
         return T.participant_legs(self.trades)

@@ -97,6 +97,13 @@ def dedupe_by_key(logs: DataFrame) -> DataFrame:
     return keyed.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
+def versions_of(logs: DataFrame, seen: DataFrame) -> DataFrame:
+    """Every landing in ``logs`` of the keys that occur in ``seen``, whatever its block."""
+    key = (log_key_hash(F.col("transaction_hash")).alias("transaction_hash"), "log_index")
+    keyed = logs.withColumn("transaction_hash", log_key_hash(F.col("transaction_hash")))
+    return keyed.join(seen.select(*key).distinct(), ["transaction_hash", "log_index"], "left_semi").select(logs.columns)
+
+
 def classify_logs(logs: DataFrame) -> DataFrame:
     """Decode every log and give each a ``reject_reason`` (NULL when it yields
     a fill). Checks run in ``REJECT_REASONS`` order; the first failing one wins.

@@ -391,19 +391,21 @@ def approx_top_traders(legs: DataFrame, support: float = 0.01, counters: int = 4
 
 
 def sample_trades_per_market(trades: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Reproducible stratified Bernoulli sample by condition_id.
+    """Reproducible stratified sample: the ``max(1, round(n * fraction))`` lowest
+    draws of every market's ``n`` trades, where a draw is a seeded hash of the key.
 
-    Each row draws a uniform value from a seeded hash of its key; rows below
-    ``fraction`` are kept, and so is the lowest draw of every stratum, so no
-    non-empty market is left out.
+    Only draws near a market's share are ranked: beyond a bound that holds more
+    rows than wanted with near certainty, so a large market's window stays small.
     """
     modulus = 2**31 - 1
     u = F.pmod(F.xxhash64(F.lit(seed), "transaction_hash", "log_index"), F.lit(modulus)) / F.lit(float(modulus))
     drawn = trades.withColumn("__u", u)
-    lowest = drawn.groupBy(F.col("condition_id").alias("__stratum")).agg(F.min("__u").alias("__min"))
-    joined = drawn.join(lowest, drawn["condition_id"].eqNullSafe(lowest["__stratum"]), "left")
-    keep = (F.col("__u") < fraction) | (F.col("__u") == F.col("__min"))
-    return joined.where(keep).drop("__u", "__min", "__stratum")
+    sizes = trades.groupBy(F.col("condition_id").alias("__stratum")).agg(F.count(F.lit(1)).alias("__n"))
+    joined = drawn.join(sizes, F.col("condition_id").eqNullSafe(F.col("__stratum")))
+    bound = fraction + 8 * F.sqrt(F.lit(fraction) / F.col("__n")) + 60 / F.col("__n")
+    order = Window.partitionBy("condition_id").orderBy("__u", "transaction_hash", "log_index")
+    ranked = joined.where(F.col("__u") <= bound).withColumn("__rank", F.row_number().over(order))
+    return ranked.where(F.col("__rank") <= F.greatest(F.lit(1), F.round(F.col("__n") * fraction))).select(trades.columns)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from .operators import metadata as M
 from .plans import analytics as A
 from .plans import health as H
 from .plans import recipes as R
-from .session import apply_conf, fresh_folder
+from .session import apply_conf, file_listing, fresh_folder
 from .sources import landed
 from .streaming import pipelines as S
 
@@ -31,21 +31,9 @@ from .streaming import pipelines as S
 _LEDGERS: dict[tuple, tuple[tuple, Ledger]] = {}
 
 
-def _signature(data_dir: str) -> tuple:
-    """Sizes and modification times of the landed tables (local folders);
-    remote folders are taken as immutable."""
-    if "://" in data_dir and not data_dir.startswith("file:"):
-        return (data_dir,)
-    root = data_dir.removeprefix("file:")
-    sig = []
-    for name in landed.SCHEMAS:
-        path = os.path.join(root, f"{name}.parquet")
-        try:
-            st = os.stat(path)
-            sig.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            sig.append((name, None, None))
-    return tuple(sig)
+def _signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Files of the landed tables with their sizes and times, on any file system."""
+    return tuple(file_listing(spark, f"{data_dir}/{name}.parquet") for name in landed.SCHEMAS)
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> Ledger:
@@ -53,7 +41,7 @@ def _ledger(spark: SparkSession, data_dir: str) -> Ledger:
     the session so the decoded fills and the catalog are checkpointed once."""
     apply_conf(spark)
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
-    sig = _signature(data_dir)
+    sig = _signature(spark, data_dir)
     hit = _LEDGERS.get(key)
     if hit is None or hit[0] != sig:
         _LEDGERS[key] = (sig, Ledger(spark, data_dir))
@@ -283,7 +271,7 @@ def ledger_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.daily_volume(_ledger(spark, data_dir).trades)
+    return R.daily_volume(_ledger(spark, data_dir).priced_fills)
 
 
 def top_markets(spark: SparkSession, data_dir: str, limit: int = 25) -> DataFrame:
@@ -291,7 +279,7 @@ def top_markets(spark: SparkSession, data_dir: str, limit: int = 25) -> DataFram
 
 
 def ohlc_hourly(spark: SparkSession, data_dir: str, token_id: str | None = None) -> DataFrame:
-    return R.ohlc_hourly(_ledger(spark, data_dir).trades, token_id)
+    return R.ohlc_hourly(_ledger(spark, data_dir).priced_fills, token_id)
 
 
 def outcome_vwap(spark: SparkSession, data_dir: str, limit: int = 25) -> DataFrame:
@@ -303,7 +291,7 @@ def address_positions(spark: SparkSession, data_dir: str, address: str | None =
 
 
 def top_traders(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
-    return R.top_traders(_ledger(spark, data_dir).legs, limit)
+    return R.top_traders(_ledger(spark, data_dir).priced_legs(), limit)
 
 
 def unmatched_volume(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
@@ -311,31 +299,31 @@ def unmatched_volume(spark: SparkSession, data_dir: str, limit: int = 20) -> Dat
 
 
 def contract_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.contract_split(_ledger(spark, data_dir).trades)
+    return R.contract_split(_ledger(spark, data_dir).priced_fills)
 
 
 def ohlc_all_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.ohlc_all_tokens(_ledger(spark, data_dir).trades)
+    return R.ohlc_all_tokens(_ledger(spark, data_dir).priced_fills)
 
 
 # -- extended analytics ---------------------------------------------------
 
 def realized_pnl_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = _ledger(spark, data_dir)
-    return A.realized_pnl_resolved(lg.legs, lg.catalog_tokens)
+    return A.realized_pnl_resolved(lg.priced_legs(), lg.catalog_tokens)
 
 
 def resolution_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = _ledger(spark, data_dir)
-    return A.resolution_calibration(lg.trades, lg.catalog_tokens)
+    return A.resolution_calibration(lg.priced_fills, lg.catalog_tokens)
 
 
 def self_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.self_trades(_ledger(spark, data_dir).trades)
+    return A.self_trades(_ledger(spark, data_dir).priced_fills)
 
 
 def order_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.order_fill_summary(_ledger(spark, data_dir).trades)
+    return A.order_fill_summary(_ledger(spark, data_dir).priced_fills)
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,11 +336,11 @@ def top_markets_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_price_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = _ledger(spark, data_dir)
-    return A.outcome_price_sum(lg.trades, lg.catalog_tokens)
+    return A.outcome_price_sum(lg.priced_fills, lg.catalog_tokens)
 
 
 def price_volatility_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.price_volatility_daily(_ledger(spark, data_dir).trades)
+    return A.price_volatility_daily(_ledger(spark, data_dir).priced_fills)
 
 
 def whale_fills(spark: SparkSession, data_dir: str, threshold: float = 10_000.0) -> DataFrame:
@@ -360,11 +348,11 @@ def whale_fills(spark: SparkSession, data_dir: str, threshold: float = 10_000.0)
 
 
 def rolling_24h_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.rolling_24h_volume(_ledger(spark, data_dir).trades)
+    return A.rolling_24h_volume(_ledger(spark, data_dir).priced_fills)
 
 
 def positions_all_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.positions_all_addresses(_ledger(spark, data_dir).legs)
+    return A.positions_all_addresses(_ledger(spark, data_dir).priced_legs())
 
 
 def market_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,35 +360,35 @@ def market_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.token_daily_summary(_ledger(spark, data_dir).trades)
+    return A.token_daily_summary(_ledger(spark, data_dir).priced_fills)
 
 
 def daily_active_traders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.daily_active_traders(_ledger(spark, data_dir).legs_with("block_time"))
+    return A.daily_active_traders(_ledger(spark, data_dir).priced_legs("block_time"))
 
 
 def approx_daily_traders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_daily_traders(_ledger(spark, data_dir).legs_with("block_time"))
+    return A.approx_daily_traders(_ledger(spark, data_dir).priced_legs("block_time"))
 
 
 def new_traders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.new_traders_daily(_ledger(spark, data_dir).legs_with("block_time"))
+    return A.new_traders_daily(_ledger(spark, data_dir).priced_legs("block_time"))
 
 
 def fee_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.fee_revenue_daily(_ledger(spark, data_dir).trades)
+    return A.fee_revenue_daily(_ledger(spark, data_dir).priced_fills)
 
 
 def trader_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.trader_sessions(_ledger(spark, data_dir).legs_with("block_time"))
+    return A.trader_sessions(_ledger(spark, data_dir).priced_legs("block_time"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_price_quantiles(_ledger(spark, data_dir).trades)
+    return A.approx_price_quantiles(_ledger(spark, data_dir).priced_fills)
 
 
 def approx_top_traders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_top_traders(_ledger(spark, data_dir).legs)
+    return A.approx_top_traders(_ledger(spark, data_dir).priced_legs())
 
 
 def sample_trades_per_market(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -408,11 +396,11 @@ def sample_trades_per_market(spark: SparkSession, data_dir: str, fraction: float
 
 
 def trader_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.trader_components(_ledger(spark, data_dir).trades)
+    return A.trader_components(_ledger(spark, data_dir).priced_fills)
 
 
 def wash_trade_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.wash_trade_rings(_ledger(spark, data_dir).trades)
+    return A.wash_trade_rings(_ledger(spark, data_dir).priced_fills)
 
 
 # -- data health -------------------------------------------------------------
@@ -514,7 +502,7 @@ def incremental_sync(spark: SparkSession, data_dir: str, mode: str = "v2", from_
 
     view = build_trades(fills, catalog.tokens(), catalog.markets())
     TB.materialize_trades(view, f"{root}/trades")
-    return R.ledger_stats(TB.read_materialized(spark, f"{root}/trades"), catalog.markets(), catalog.tokens())
+    return R.ledger_stats(TB.read_materialized(spark, f"{root}/trades", view.schema), catalog.markets(), catalog.tokens())
 
 
 # -- streaming ---------------------------------------------------------------
@@ -531,8 +519,8 @@ def stream_fills(spark: SparkSession, data_dir: str, mode: str = "v2", buffer: i
     lg = _ledger(spark, data_dir)
     root = fresh_folder(spark, "stream_fills")
     logs = S.file_stream(spark, _landed_path(data_dir, "chain_logs"), "chain_logs")
-    _, store = S.stream_fills(logs, lg.block_times, root, mode, buffer)
-    return store.fills()
+    S.stream_fills(logs, lg.block_times, root, mode, buffer)
+    return S.streamed_fills(spark, root)
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,20 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def file_listing(spark: SparkSession, path: str) -> tuple:
+    """(name, size, time) of the file, or of every file of the folder, at ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    store = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(hpath):
+        return ()
+    files, found = store.listFiles(hpath, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -137,7 +137,7 @@ def scan_lookup_responses(responses: DataFrame) -> DataFrame:
     the body if it is a JSON array, else its ``markets`` array, else its
     ``data`` array, else nothing."""
     body = F.col("body")
-    is_array = F.startswith(F.ltrim(body), F.lit("["))
+    is_array = body.rlike(r"^\s*\[")
     obj = F.from_json(body, _LOOKUP_OBJECT)
     items = F.when(is_array, F.from_json(body, "array<string>")).otherwise(
         F.when(obj.isNotNull() & obj["_corrupt_record"].isNull(), F.coalesce(obj["markets"], obj["data"]))

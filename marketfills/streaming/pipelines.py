@@ -7,8 +7,8 @@ adding a copy. Spark's checkpoint tracks which files were read; the tables
 below track what was derived from them.
 
 * ``stream_fills`` promotes confirmed blocks (below the highest landed block
-  minus a buffer) into the fills table, picking up held-back and late logs in
-  later triggers, without duplicates.
+  minus a buffer) into the fills table, picking up held-back, late, corrected and
+  removed logs in later triggers, without duplicates.
 * ``stream_fill_changes`` keeps a signed change log of decoded fills: when a
   key lands again its previous version is retracted and the new one added.
   Live aggregates (hourly volume, unmatched tokens) are sums over that log,
@@ -19,12 +19,13 @@ below track what was derived from them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.constants import BASE_UNITS, REORG_BUFFER, resolve_mode, stream_name
+from ..functions.hexmath import strip_hex
 from ..jobs.catalog import CatalogStore
-from ..jobs.fills import BUCKET_BLOCKS, FillStore
+from ..jobs.fills import BUCKET_BLOCKS, FILL_SCHEMA, FillStore
 from ..operators import logs as L
 from ..operators import metadata as M
 from ..plans.recipes import hour_of
@@ -67,21 +68,17 @@ def _land_batch(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     return _read_or_empty(batch.sparkSession, f"{root}/raw", _raw_schema())
 
 
-def _versions_of(raw: DataFrame, touched: DataFrame, buffer: int) -> DataFrame:
-    """Every landed version of the touched keys.
+def _streamed_schema():
+    from pyspark.sql import types as T
+
+    return T.StructType(FILL_SCHEMA.fields + [T.StructField("live", T.BooleanType()), T.StructField("batch", T.LongType())])
 
-    A key's versions lie within ``buffer`` blocks of each other (a log is only
-    re-landed while its block is unconfirmed), so the raw table is first cut
-    to blocks from the least touched block minus ``buffer``; that literal
-    bound prunes the raw table's block-bucket directories and row groups.
-    """
-    low = touched.agg(F.min("block_number")).first()[0]
-    if low is None:
-        return raw.limit(0)
-    keys = touched.select("transaction_hash", "log_index").distinct()
-    start = int(low) - buffer
-    recent = raw.where((F.col("block_bucket") >= F.lit(start // BUCKET_BLOCKS)) & (F.col("block_number") >= F.lit(start)))
-    return recent.join(keys, ["transaction_hash", "log_index"], "left_semi").drop("block_bucket")
+
+def streamed_fills(spark: SparkSession, root: str) -> DataFrame:
+    """The fills table of ``stream_fills``: each key as its latest trigger left it."""
+    rows = _read_or_empty(spark, f"{root}/fills", _streamed_schema())
+    newest = Window.partitionBy("transaction_hash", "log_index").orderBy(F.desc("batch"))
+    return rows.withColumn("__rn", F.row_number().over(newest)).where("__rn = 1 AND live").select(*FILL_SCHEMA.fieldNames())
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s: float | None = None):
@@ -105,9 +102,11 @@ def stream_fills(
     ``buffer`` blocks until a later trigger confirms them.
 
     Per trigger: land the batch; the confirmed end is the highest landed block
-    minus ``buffer``; the keys to promote are those landed in this batch plus
-    those of held-back blocks the end has now passed; for them the latest
-    landing is decoded and appended if unseen; progress is recorded.
+    minus ``buffer``; the keys to settle are those landed in this batch plus
+    those of held-back blocks the end has now passed. Their latest landing, over
+    all triggers, is decoded and written as the key's new state; a stored key that
+    no longer is a confirmed fill is written as gone. ``streamed_fills`` reads the
+    latest state per key, so a trigger that runs again changes nothing.
     """
     mode = resolve_mode(mode)
     store = FillStore(logs.sparkSession, f"{root}/store")
@@ -120,21 +119,22 @@ def stream_fills(
             return
         end = int(head) - buffer
         prev = store.progress().where(F.col("stream") == stream).agg(F.max("next_block")).first()[0]
-        keyed = raw.withColumn("transaction_hash", L.log_key_hash(F.col("transaction_hash")))
-        fresh = keyed.where(F.col("batch") == batch_id).drop("block_bucket")
+        keyed = raw.withColumn("transaction_hash", L.log_key_hash(F.col("transaction_hash"))).drop("block_bucket")
+        touched = keyed.where(F.col("batch") == batch_id)
         if prev is not None:
-            passed = keyed.where(F.col("block_number").between(int(prev), end - 1))
-            cols = ["transaction_hash", "log_index", "block_number"]
-            touched = fresh.select(*cols).union(passed.select(*cols))
-        else:
-            touched = keyed.where(F.col("block_number") < end).select("transaction_hash", "log_index", "block_number")
-        versions = _versions_of(keyed, touched, buffer).drop("batch")
-        latest = L.dedupe_by_key(versions).where(F.col("block_number") < end)
-        classified = L.classify_logs(L.select_contracts(latest, mode)).checkpoint(eager=True)
+            touched = touched.union(keyed.where(F.col("block_number").between(int(prev), end - 1)))
+        latest = L.dedupe_by_key(L.versions_of(keyed, touched).drop("batch")).checkpoint(eager=True)
+        classified = L.classify_logs(L.select_contracts(latest.where(F.col("block_number") < end), mode)).checkpoint(eager=True)
         store.quarantine_rows(L.rejected_logs(classified), f"stream-{batch_id}")
-        fills = L.attach_block_time(L.decoded_fills(classified), block_times)
-        inserted = store.append_new(fills, f"stream-{batch_id}")
-        store.record_progress(stream, max(end, int(prev) if prev is not None else end), inserted)
+        fills = L.attach_block_time(L.decoded_fills(classified), block_times).withColumn("live", F.lit(True))
+        key = ["transaction_hash", "log_index"]
+        stored = _read_or_empty(raw.sparkSession, f"{root}/fills", _streamed_schema()).where(F.col("batch") < batch_id).select(*key).distinct()
+        decoded_key = latest.withColumn("transaction_hash", F.concat(F.lit("0x"), strip_hex(F.col("transaction_hash")))).select(*key)
+        gone = stored.join(decoded_key, key, "left_semi").join(fills.select(*key), key, "left_anti").withColumn("live", F.lit(False))
+        fills.unionByName(gone, allowMissingColumns=True).write.mode("overwrite").parquet(f"{root}/fills/batch={batch_id}")
+        before = 0 if prev is None else store.progress().where(F.col("stream") == stream).agg(F.sum("rows_inserted")).first()[0]
+        held = streamed_fills(raw.sparkSession, root).count()
+        store.record_progress(stream, max(end, int(prev) if prev is not None else end), held - before)
 
     builder = logs.writeStream.foreachBatch(process)
     return _run(builder, f"{root}/checkpoint", available_now), store
@@ -165,8 +165,7 @@ def stream_fill_changes(logs: DataFrame, block_times: DataFrame, root: str, mode
     def process(batch: DataFrame, batch_id: int) -> None:
         raw = _land_batch(batch, root, batch_id)
         keyed = raw.withColumn("transaction_hash", L.log_key_hash(F.col("transaction_hash")))
-        touched = keyed.where(F.col("batch") == batch_id).select("transaction_hash", "log_index", "block_number")
-        versions = _versions_of(keyed, touched, REORG_BUFFER)
+        versions = L.versions_of(keyed, keyed.where(F.col("batch") == batch_id)).drop("block_bucket")
         before = decode(versions.where(F.col("batch") < batch_id).drop("batch"))
         after = decode(versions.where(F.col("batch") <= batch_id).drop("batch"))
         delta = (

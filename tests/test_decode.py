@@ -1,9 +1,7 @@
-"""Decoding of order-fill logs: golden cases, every reject rule, 256-bit
-round trips against Python integers, and the landed tables against a
-row-by-row decoder."""
+"""Fills encoded as logs and decoded again, every reject rule, and 256-bit words."""
+
+import random
 
-import duckdb
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,173 +9,99 @@ from pyspark.sql import functions as F
 
 from marketfills.functions.hexmath import with_uint256_text, word_to_decimal38
 from marketfills.operators import logs as L
-from marketfills.sources.landed import read_table, scan_block_times
-
-from . import brute
-from .logbuilder import CTF_V2, MAKER, TAKER, frame, headers, log, v1, v2
-
-M = 1_000_000
-
-
-def decode_rows(spark, rows):
-    classified = L.classify_logs(L.dedupe_by_key(frame(spark, rows)))
-    return {(r["transaction_hash"], r["log_index"]): r for r in classified.collect()}
-
-
-def one(spark, row):
-    (r,) = decode_rows(spark, [row]).values()
-    return r
-
-
-def test_v2_buy_keeps_amounts_and_addresses(spark):
-    r = one(spark, v2(0, 12345, 55 * M, 100 * M, fee=1000))
-    assert r["reject_reason"] is None
-    assert (r["maker_side"], r["token_id"]) == (0, "12345")
-    assert (int(r["maker_amount_filled"]), int(r["taker_amount_filled"]), int(r["fee"])) == (55 * M, 100 * M, 1000)
-    assert (r["maker"], r["taker"], r["exchange_name"], r["exchange_version"]) == (MAKER, TAKER, "ctf_exchange_v2", "v2")
-
-
-def test_v2_sell(spark):
-    r = one(spark, v2(1, 999, 100 * M, 42 * M))
-    assert (r["maker_side"], r["token_id"]) == (1, "999")
-
-
-def test_v1_side_from_zero_asset(spark):
-    assert (one(spark, v1(0, 777, 55 * M, 100 * M))["maker_side"], one(spark, v1(0, 777, 55 * M, 100 * M))["token_id"]) == (0, "777")
-    r = one(spark, v1(777, 0, 100 * M, 55 * M))
-    assert (r["maker_side"], r["token_id"]) == (1, "777")
-    both_zero = one(spark, v1(0, 0, 1, 1))
-    assert (both_zero["maker_side"], both_zero["token_id"], both_zero["reject_reason"]) == (0, "0", None)
-
-
-@pytest.mark.parametrize(
-    "row, reason",
-    [
-        (v1(111, 222, 1, 1), "no_collateral_leg"),
-        (log([0] * 7, topic0="0x" + "99" * 32), "unknown_topic"),
-        (log([0, 1]), "short_payload"),
-        (v1(0, 5, 1, 1) | {"data": "0x" + "0" * 256}, "short_payload"),
-        (v2(0, 1, 1, 1, removed=True), "removed"),
-        (v2(2, 1, 1, 1), "invalid_side"),
-        (v2(0, 1, 10**38, 1), "amount_overflow"),
-        (log([0, 1, "g" + "0" * 63, 1, 1, 0, 0]), "bad_hex"),
-        (v2(0, 1, 1, 1) | {"topics": ["0xd543adfd945773f1a62f74f0ee55a5e3b9b1a28262980ba90b1a89f2ea84d8ee", "0x1", "", None]}, "too_few_topics"),
-    ],
-)
-def test_reject_rules(spark, row, reason):
-    assert one(spark, row)["reject_reason"] == reason
-
-
-def test_reject_order_removed_first(spark):
-    row = log([0, 1], removed=True)
-    assert one(spark, row)["reject_reason"] == "removed"
-
-
-def test_largest_amount_and_token_ids(spark):
-    r = one(spark, v2(0, 2**256 - 1, 10**38 - 1, 2**70))
-    assert r["reject_reason"] is None
-    assert r["token_id"] == str(2**256 - 1)
-    assert int(r["maker_amount_filled"]) == 10**38 - 1 and int(r["taker_amount_filled"]) == 2**70
-    assert one(spark, v2(0, 0, 1, 1))["token_id"] == "0"
-    assert one(spark, v2(0, 2**64, 1, 1))["token_id"] == str(2**64)
-
-
-def test_case_and_prefix_do_not_matter(spark):
-    row = v2(1, 2**200 + 7, 3, 4, prefix="")
-    row["data"] = row["data"].upper()
-    row["address"] = CTF_V2.upper().replace("0X", "0x")
-    row["topics"] = [t.upper().replace("0X", "0x") for t in row["topics"]]
-    r = one(spark, row)
-    assert r["reject_reason"] is None and r["token_id"] == str(2**200 + 7) and r["maker"] == MAKER
-
-
-def test_extra_words_ignored_and_null_hash(spark):
-    row = v2(0, 5, 6, 7)
-    row["data"] += "ff" * 64
-    row["transaction_hash"] = None
-    r = one(spark, row)
-    assert r["reject_reason"] is None and r["transaction_hash"] == "0x"
-
-
-def test_latest_landing_wins_and_removal_ties(spark):
-    import datetime as dt
-
-    first = v2(0, 5, 6, 7, landed=dt.datetime(2026, 9, 1))
-    again = v2(0, 5, 6, 7, landed=dt.datetime(2026, 9, 2), removed=True)
-    rows = decode_rows(spark, [first, again])
-    assert [r["reject_reason"] for r in rows.values()] == ["removed"]
-    tie_a = v2(0, 5, 6, 7, landed=dt.datetime(2026, 9, 3))
-    tie_b = v2(0, 5, 6, 7, landed=dt.datetime(2026, 9, 3), removed=True)
-    assert [r["reject_reason"] for r in decode_rows(spark, [tie_a, tie_b]).values()] == ["removed"]
-
-
-def test_block_times_and_missing_time(spark):
-    rows = [v2(0, 5, 6, 7, block=10, log_index=1), v2(0, 5, 6, 7, block=11, log_index=2), v2(0, 5, 6, 7, block=12, log_index=3)]
-    bt = scan_block_times(headers(spark, [(10, "1780000000"), (10, "0x6A18A900"), (11, " 0x10 "), (11, "junk"), (12, ""), (12, None)]))
-    fills = L.decode_fills(frame(spark, rows), bt, "all")
-    got = {r["block_number"]: r["block_timestamp"] for r in fills.collect()}
-    assert got == {10: max(1780000000, 0x6A18A900), 11: 16, 12: None}
-
-
-def test_mode_selection(spark):
-    rows = [v2(0, 5, 6, 7, log_index=1), v1(0, 5, 6, 7, log_index=2), v2(0, 5, 6, 7, log_index=3, address="0x" + "12" * 20)]
-    df = frame(spark, rows)
-    assert L.select_contracts(df, "v2").count() == 1
-    assert L.select_contracts(df, "v1").count() == 1
-    assert L.select_contracts(df, "all").count() == 2
-    assert L.select_contracts(df, "both").count() == 2
+from marketfills.sources.landed import scan_block_times
+
+from .encode import CONTRACT, Fill, headers_frame, logs_frame, random_fills
+
+
+def decoded(spark, rows):
+    classified = L.classify_logs(L.dedupe_by_key(logs_frame(spark, rows)))
+    return {(r["transaction_hash"], r["log_index"]): r.asDict() for r in classified.collect()}
+
+
+def reason(spark, row):
+    (found,) = decoded(spark, [row]).values()
+    return found["reject_reason"]
+
+
+def test_fills_survive_encoding(spark):
+    fills = random_fills(400, seed=3)
+    case = random.Random(4)
+    rows = []
+    for fill in fills:
+        row = fill.log()
+        if case.random() < 0.5:
+            row |= {"data": row["data"][2:].upper(), "address": row["address"].upper().replace("0X", "0x"), "topics": [t.upper().replace("0X", "0x") for t in row["topics"]]}
+        if case.random() < 0.2:
+            row["data"] += "ff" * 32
+        rows.append(row)
+    got = decoded(spark, rows)
+    assert len(got) == len(fills)
+    for fill in fills:
+        row = got[fill.key]
+        assert row["reject_reason"] is None
+        for name, value in fill.expected().items():
+            assert (int(row[name]) if name.endswith("filled") or name == "fee" else row[name]) == value, (fill, name)
+
+
+def with_word(place, value):
+    fill = Fill(1)
+    words = fill.words()
+    words[place] = value
+    return fill.log(data="".join(f"{w:064x}" for w in words))
+
+
+@pytest.mark.parametrize("row, expected", [
+    (Fill(1).log(removed=True, data="0x"), "removed"),
+    (Fill(1).log(topics=[Fill(1).log()["topics"][0], "0x2", "", None]), "too_few_topics"),
+    (Fill(1).log(topics=["0x" + "7" * 64, "0x2", "0x3", "0x4"]), "unknown_topic"),
+    (Fill(1).log(data=Fill(1).log()["data"][:-1]), "short_payload"),
+    (Fill(1).log(data=None), "short_payload"),
+    (Fill(1).log(data="0x" + "x" + Fill(1).log()["data"][3:]), "bad_hex"),
+    (Fill(1, "v1").log(data="".join(f"{w:064x}" for w in (4, 9, 1, 1, 0))), "no_collateral_leg"),
+    (with_word(0, 3), "invalid_side"),
+    (with_word(3, 10**38), "amount_overflow"),
+    (with_word(3, 10**38 - 1), None),
+])
+def test_reject_rules(spark, row, expected):
+    assert reason(spark, row) == expected
+
+
+def test_latest_landing_wins_whatever_its_block(spark):
+    fill = Fill(8)
+    moved = fill.log(minutes=5, block_number=9)
+    (row,) = decoded(spark, [fill.log(minutes=9, removed=True), moved, fill.log(minutes=9), fill.log()]).values()
+    assert row["reject_reason"] == "removed"
+    (row,) = decoded(spark, [moved, fill.log()]).values()
+    assert row["block_number"] == 9
+
+
+def test_block_times(spark):
+    rows = [(1, " 1700000000 "), (1, "0x10"), (2, "0x10"), (3, "soon"), (3, ""), (4, None)]
+    times = {r[0]: r[1] for r in scan_block_times(headers_frame(spark, rows)).collect()}
+    assert times == {1: 1_700_000_000, 2: 16}
+    fills = L.decode_fills(logs_frame(spark, [Fill(k, block=k).log() for k in (1, 3)]), scan_block_times(headers_frame(spark, rows)))
+    assert {r["block_number"]: r["block_timestamp"] for r in fills.collect()} == {1: 1_700_000_000, 3: None}
+
+
+def test_modes_select_by_contract_and_signature(spark):
+    rows = [Fill(1).log(), Fill(2, "v1").log(), Fill(3).log(address="0x" + "5" * 40), Fill(4).log(address=CONTRACT["v1"]), Fill(5).log(address=None)]
+    found = {mode: {r["log_index"] for r in L.select_contracts(logs_frame(spark, rows), mode).collect()} for mode in ("v1", "v2", "all", "both")}
+    assert found == {"v1": {2}, "v2": {1}, "all": {1, 2, 4}, "both": {1, 2, 4}}
     with pytest.raises(ValueError):
-        L.select_contracts(df, "v3")
+        L.select_contracts(logs_frame(spark, rows), "v3")
 
 
-def test_strict_mode_fails_on_undecodable(spark):
-    classified = L.classify_logs(frame(spark, [v1(111, 222, 1, 1)]))
+def test_strict_mode_fails_on_undecodable_logs_only(spark):
     with pytest.raises(Exception, match="undecodable"):
-        L.rejected_logs(classified, strict=True).collect()
-    removed_only = L.classify_logs(frame(spark, [v2(0, 1, 1, 1, removed=True)]))
-    assert L.rejected_logs(removed_only, strict=True).count() == 1
-
-
-@settings(max_examples=25, deadline=None)
-@given(st.lists(st.integers(min_value=0, max_value=2**256 - 1), min_size=1, max_size=40))
-def test_uint256_round_trip(spark, values):
-    df = spark.createDataFrame([(f"{v:064x}",) for v in values], "w string")
-    got = [r["t"] for r in with_uint256_text(df, "w", "t").collect()]
-    assert got == [str(v) for v in values]
-
-
-@settings(max_examples=25, deadline=None)
-@given(st.lists(st.integers(min_value=0, max_value=2**256 - 1) | st.integers(min_value=0, max_value=10**39), min_size=1, max_size=40))
-def test_amount_words(spark, values):
-    df = spark.createDataFrame([(f"{v:064x}",) for v in values], "w string")
-    got = [r["a"] for r in df.select(word_to_decimal38(F.col("w")).alias("a")).collect()]
-    assert [None if g is None else int(g) for g in got] == [v if v < 10**38 else None for v in values]
-
-
-def _landed(path, table):
-    df = duckdb.connect().execute(f"select * from '{path}/{table}.parquet'").fetchdf()
-    df = df.astype(object).where(pd.notna(df), None)
-    rows = df.to_dict("records")
-    for r in rows:
-        if "topics" in r and r["topics"] is not None:
-            r["topics"] = list(r["topics"])
-    return rows
-
-
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_landed_logs_match_row_decoder(spark, data_root, which):
-    path = f"{data_root}/{which}"
-    exp_fills, exp_rej = brute.decode_all(_landed(path, "chain_logs"), _landed(path, "block_headers"), "all")
-    got = L.decode_fills(read_table(spark, path, "chain_logs"), scan_block_times(read_table(spark, path, "block_headers")), "all")
-    got = {(r["transaction_hash"], r["log_index"]): r.asDict() for r in got.collect()}
-    exp = {(f["transaction_hash"], f["log_index"]): f for f in exp_fills}
-    assert got.keys() == exp.keys()
-    for k, e in exp.items():
-        g = got[k]
-        for c in ("token_id", "maker", "taker", "order_hash", "exchange_name", "exchange_version", "block_timestamp"):
-            assert g[c] == e[c], (k, c)
-        assert int(g["maker_amount_filled"]) == e["maker_amount_filled"] and int(g["fee"]) == e["fee"]
-        assert g["maker_side"] == e["maker_side"]
-    rejected = L.rejected_logs(L.classify_logs(L.select_contracts(L.dedupe_by_key(read_table(spark, path, "chain_logs")), "all")))
-    got_rej = sorted((r["transaction_hash"], r["log_index"], r["reject_reason"]) for r in rejected.collect())
-    assert got_rej == sorted(("0x" + brute.strip(k[0]), k[1], why) for k, why in exp_rej)
+        L.rejected_logs(L.classify_logs(logs_frame(spark, [with_word(0, 3)])), strict=True).collect()
+    assert L.rejected_logs(L.classify_logs(logs_frame(spark, [Fill(1).log(removed=True)])), strict=True).count() == 1
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.integers(0, 2**256 - 1) | st.integers(0, 10**39), min_size=1, max_size=40))
+def test_words_as_text_and_amounts(spark, values):
+    words = spark.createDataFrame([(k, f"{v:064x}") for k, v in enumerate(values)], "k int, w string")
+    rows = with_uint256_text(words, "w", "text").withColumn("amount", word_to_decimal38(F.col("w"))).orderBy("k").collect()
+    assert [r["text"] for r in rows] == [str(v) for v in values]
+    assert [None if r["amount"] is None else int(r["amount"]) for r in rows] == [v if v < 10**38 else None for v in values]

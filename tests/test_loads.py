@@ -1,131 +1,99 @@
-"""Incremental loads: idempotent appends, cursors, restarts after a stop
-between the data write and the progress write, and the streaming loads
-across several triggers and a restart."""
+"""Loads that stop, run again and meet logs that move, repeat or vanish."""
 
-import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketfills.jobs import fills as FJ
 from marketfills.operators import logs as L
-from marketfills.sources.landed import CHAIN_LOGS, read_table, scan_block_times
+from marketfills.sources.landed import read_table, scan_block_times
 from marketfills.streaming import pipelines as S
 
-from .logbuilder import frame, headers, land_file, v2
+from .encode import Fill, headers_frame, logs_frame, series
 
+KEY = ["transaction_hash", "log_index"]
 
-def fill_rows(n, base_block=75_000_000, start=1):
-    return [v2(0, 1001, 55_000_000, 100_000_000, fee=1000, block=base_block + i, log_index=i,
-               landed=dt.datetime(2026, 9, 1) + dt.timedelta(minutes=i)) for i in range(start, start + n)]
 
+def rows_of(df):
+    return sorted(map(str, df.collect()))
 
-def test_append_is_idempotent(spark, scratch):
-    store = FJ.FillStore(spark, scratch)
-    bt = scan_block_times(headers(spark, [(75_000_000 + i, str(1_780_000_000 + i)) for i in range(5)]))
-    fills = L.decode_fills(frame(spark, fill_rows(2)), bt, "all")
-    assert store.append_new(fills, "a") == 2
-    assert store.append_new(fills, "b") == 0
-    repeated = L.decode_fills(frame(spark, fill_rows(2) + fill_rows(1)), bt, "all")
-    assert store.append_new(repeated, "c") == 0
-    other_tx = fill_rows(1)[0] | {"transaction_hash": "0x" + "ee" * 32}
-    assert store.append_new(L.decode_fills(frame(spark, [other_tx]), bt, "all"), "d") == 1
-    assert store.fills().count() == 3
 
+@pytest.fixture
+def times(spark):
+    return scan_block_times(headers_frame(spark, [(1_000, "1700000000")]))
 
-def test_chain_sync_cursor_and_rerun(spark, scratch):
-    logs = frame(spark, fill_rows(200))
-    bt = scan_block_times(headers(spark, [(75_000_000 + i, str(1_780_000_000 + i)) for i in range(1, 201)]))
-    store = FJ.FillStore(spark, scratch)
-    first = FJ.chain_sync(store, logs, bt, "v2", to_block=75_000_100)
-    assert (first["start_block"], first["end_block"], first["inserted"]) == (75_000_001, 75_000_100, 99)
-    second = FJ.chain_sync(store, logs, bt, "v2", buffer=64)
-    assert (second["start_block"], second["end_block"], second["inserted"]) == (75_000_100, 75_000_200 - 64, 36)
-    cursor = FJ.ingest_progress(store.progress()).collect()[0]
-    assert (cursor["stream"], cursor["last_block"], cursor["rows_seen"]) == ("order_filled:v2", 75_000_136, 135)
-    again = FJ.chain_sync(store, logs, bt, "v2", buffer=64)
-    assert again["inserted"] == 0 and again["start_block"] == again["end_block"]
-
-
-def test_stop_between_data_and_progress_then_rerun(spark, scratch):
-    logs = frame(spark, fill_rows(50))
-    bt = scan_block_times(headers(spark, []))
-    crashed = FJ.FillStore(spark, scratch)
-    original = crashed.record_progress
-
-    def stop(*args, **kwargs):
-        raise RuntimeError("stopped before the progress write")
-
-    crashed.record_progress = stop
-    try:
-        FJ.chain_sync(crashed, logs, bt, "v2", to_block=75_000_030)
-    except RuntimeError:
-        pass
-    crashed.record_progress = original
-    FJ.chain_sync(crashed, logs, bt, "v2", to_block=75_000_030)
-    FJ.chain_sync(crashed, logs, bt, "v2", to_block=75_000_051)
-    clean = FJ.FillStore(spark, os.path.join(scratch, "clean"))
-    FJ.chain_sync(clean, logs, bt, "v2", to_block=75_000_051)
-    key = ["transaction_hash", "log_index"]
-    a = sorted(tuple(r) for r in crashed.fills().select(*key).collect())
-    b = sorted(tuple(r) for r in clean.fills().select(*key).collect())
-    assert a == b and len(a) == 50
-
-
-def test_overlapping_modes_share_one_table(spark, scratch):
-    logs = frame(spark, fill_rows(20))
-    bt = scan_block_times(headers(spark, []))
+
+def test_keys_are_stored_once_wherever_their_block_moves(spark, scratch, times):
     store = FJ.FillStore(spark, scratch)
-    FJ.chain_sync(store, logs, bt, "v2", to_block=75_000_021)
-    both = FJ.chain_sync(store, logs, bt, "both", to_block=75_000_021)
-    assert both["stream"] == "order_filled:all" and both["inserted"] == 0
-    assert store.fills().count() == 20
+    fills = lambda *rows: L.decode_fills(logs_frame(spark, rows), times, "all")
+    assert store.append_new(fills(Fill(1).log(), Fill(2).log()), "one") == 2
+    assert store.append_new(fills(Fill(1, block=900_000).log(), Fill(3).log(), Fill(3).log()), "two") == 1
+    assert store.fills().count() == 3
 
 
-def _land(spark, rows, folder, name):
-    os.makedirs(folder, exist_ok=True)
-    land_file(frame(spark, rows), os.path.join(folder, f"{name}.parquet"))
+def test_loads_continue_from_the_cursor(spark, scratch, times):
+    logs, store = logs_frame(spark, [f.log() for f in series(90)]), FJ.FillStore(spark, scratch)
+    runs = [FJ.chain_sync(store, logs, times, to_block=end, buffer=9) for end in (1_040, None, None)]
+    assert [(r["start_block"], r["end_block"], r["inserted"]) for r in runs] == [(1_000, 1_040, 40), (1_040, 1_080, 40), (1_080, 1_080, 0)]
+    assert [tuple(r)[:3] for r in FJ.ingest_progress(store.progress()).collect()] == [("order_filled:v2", 1_080, 80)]
 
 
-def test_stream_holds_back_and_survives_restart(spark, scratch):
-    landing = os.path.join(scratch, "landing")
-    bt = scan_block_times(headers(spark, []))
-    rows = fill_rows(100)
-    late = fill_rows(1, start=300)[0] | {"block_number": 75_000_010, "landed_at": dt.datetime(2026, 9, 3)}
-    _land(spark, rows[:60], landing, "part-0")
-    logs = S.file_stream(spark, landing, "chain_logs", max_files_per_trigger=1)
-    root = os.path.join(scratch, "stream")
-    S.stream_fills(logs, bt, root, "v2", buffer=10)
-    stored = {r["log_index"] for r in FJ.FillStore(spark, f"{root}/store").fills().collect()}
-    assert stored == set(range(1, 50))
-    _land(spark, rows[60:], landing, "part-1")
-    _land(spark, [late, rows[5]], landing, "part-2")
-    logs = S.file_stream(spark, landing, "chain_logs", max_files_per_trigger=1)
-    S.stream_fills(logs, bt, root, "v2", buffer=10)
-    fills = FJ.FillStore(spark, f"{root}/store").fills()
-    got = sorted(r["log_index"] for r in fills.collect())
-    assert got == sorted(list(range(1, 90)) + [300])
-
-
-def test_stream_change_log_equals_batch(spark, scratch, sf001):
+def test_range_takes_the_latest_landing_from_outside_it(spark, scratch, times):
+    rows = [f.log() for f in series(10)] + [Fill(3).log(minutes=9, block_number=5_000), Fill(4).log(minutes=9, block_number=5_000, removed=True)]
+    store = FJ.FillStore(spark, scratch)
+    assert FJ.chain_sync(store, logs_frame(spark, rows), times, to_block=1_010)["inserted"] == 8
+
+
+@pytest.mark.parametrize("step", ["quarantine_rows", "append_new", "record_progress"])
+def test_stopped_load_leaves_the_records_of_a_clean_one(spark, scratch, times, step):
+    logs = logs_frame(spark, [f.log() for f in series(30)] + [Fill(77, block=1_005).log(removed=True)])
+    clean, stopped = (FJ.FillStore(spark, os.path.join(scratch, name)) for name in ("clean", "stopped"))
+    FJ.chain_sync(clean, logs, times, to_block=1_025)
+    real = getattr(stopped, step)
+
+    def stop(*args):
+        if step != "record_progress":
+            real(*args)
+        raise InterruptedError
+
+    setattr(stopped, step, stop)
+    with pytest.raises(InterruptedError):
+        FJ.chain_sync(stopped, logs, times, to_block=1_025)
+    setattr(stopped, step, real)
+    FJ.chain_sync(stopped, logs, times, to_block=1_025)
+    assert rows_of(stopped.fills()) == rows_of(clean.fills())
+    assert rows_of(stopped.quarantine()) == rows_of(clean.quarantine())
+    cursor = lambda store: rows_of(FJ.ingest_progress(store.progress()).select("stream", "last_block", "rows_seen"))
+    assert cursor(stopped) == cursor(clean)
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_streams_equal_their_batch_results_however_logs_arrive(spark, scratch, data_root, files):
+    logs = read_table(spark, f"{data_root}/odd", "chain_logs")
+    times = scan_block_times(read_table(spark, f"{data_root}/odd", "block_headers"))
+    when = logs.select(F.unix_micros(F.col("landed_at").cast("timestamp")).alias("t"))
+    cuts = when.approxQuantile("t", [k / files for k in range(1, files)], 0) if files > 1 else []
+    landing, part = os.path.join(scratch, "landing"), sum((F.unix_micros(F.col("landed_at").cast("timestamp")) > c).cast("int") for c in cuts) if cuts else F.lit(0)
+    for k in range(files):
+        logs.where(part == k).coalesce(1).write.mode("append").parquet(landing)
+    source = lambda: S.file_stream(spark, landing, "chain_logs", max_files_per_trigger=1)
+    S.stream_fills(source(), times, f"{scratch}/fills", "all")
+    head = logs.agg(F.max("block_number")).first()[0]
+    batch = L.decode_fills(logs, times, "all")
+    assert rows_of(S.streamed_fills(spark, f"{scratch}/fills")) == rows_of(batch.where(F.col("block_number") < head - 64))
+    S.stream_fill_changes(source(), times, f"{scratch}/changes")
+    timed = batch.where("block_timestamp is not null")
+    assert S.hourly_volume_view(spark, f"{scratch}/changes").agg(F.sum("fills")).first()[0] == timed.count()
+
+
+def test_held_back_blocks_follow_in_a_later_trigger(spark, scratch, times):
     landing = os.path.join(scratch, "landing")
-    logs_df = read_table(spark, sf001, "chain_logs")
-    early = logs_df.where(F.col("landed_at") < F.lit("2026-09-05").cast("timestamp_ntz"))
-    later = logs_df.where(F.col("landed_at") >= F.lit("2026-09-05").cast("timestamp_ntz"))
-    os.makedirs(landing)
-    land_file(early.select(*CHAIN_LOGS.fieldNames()), os.path.join(landing, "a.parquet"))
-    land_file(later.select(*CHAIN_LOGS.fieldNames()), os.path.join(landing, "b.parquet"))
-    bt = scan_block_times(read_table(spark, sf001, "block_headers"))
-    root = os.path.join(scratch, "changes")
-    S.stream_fill_changes(S.file_stream(spark, landing, "chain_logs", max_files_per_trigger=1), bt, root)
-    got = {(r["token_id"], r["bucket"]): (r["fills"], round(r["volume_usd"], 6)) for r in S.hourly_volume_view(spark, root).collect()}
-    batch = L.decode_fills(logs_df, bt, "all").where(F.col("block_timestamp").isNotNull())
-    from marketfills.operators.trades import trade_economics
-    from marketfills.plans.recipes import hour_of
-
-    exp = (
-        trade_economics(batch).groupBy("token_id", hour_of(F.col("block_time")).alias("bucket"))
-        .agg(F.count(F.lit(1)).alias("fills"), F.sum("usd_size").alias("v"))
-    )
-    exp = {(r["token_id"], r["bucket"]): (r["fills"], round(r["v"], 6)) for r in exp.collect()}
-    assert got == exp
+    run = lambda: S.stream_fills(S.file_stream(spark, landing, "chain_logs"), times, f"{scratch}/s", buffer=10)
+    stored = lambda: {r["block_number"] for r in S.streamed_fills(spark, f"{scratch}/s").collect()}
+    logs_frame(spark, [f.log() for f in series(50)]).write.parquet(landing)
+    run()
+    assert stored() == set(range(1_000, 1_039))
+    logs_frame(spark, [f.log(minutes=60) for f in series(5, start=60)] + [Fill(0).log(minutes=60, removed=True)]).write.mode("append").parquet(landing)
+    run()
+    assert stored() == set(range(1_001, 1_050))

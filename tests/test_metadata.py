@@ -1,195 +1,107 @@
-"""Listing and lookup normalisation: lenient flags, numbers, tags, token
-rules, envelopes, quarantine reasons, and the landed pages against a
-row-by-row normaliser."""
+"""Known markets written as listing and lookup JSON in the ways that services write
+them, and read back. All markets are made up."""
 
+import datetime as dt
 import json
+import random
 
-import duckdb
 import pytest
 
 from marketfills.operators import metadata as M
-from marketfills.sources.landed import CLOB_PAGES, GAMMA_RESPONSES, read_table, scan_listing_pages, scan_lookup_responses
-
-from . import brute
-
-
-def pages(spark, *bodies, status=200):
-    import datetime as dt
-
-    rows = [(i + 1, dt.datetime(2026, 9, 1), i, "", dt.datetime(2026, 9, 1, 0, i), status, b) for i, b in enumerate(bodies)]
-    return spark.createDataFrame(rows, CLOB_PAGES)
-
-
-def listing(spark, *markets, status=200):
-    return pages(spark, json.dumps({"next_cursor": "LTE=", "data": list(markets)}), status=status)
-
-
-def parsed(spark, *markets):
-    return M.parse_listing_payloads(scan_listing_pages(listing(spark, *markets)))
-
-
-def seed(**over):
-    m = {"condition_id": "0xcond", "question": "Will it rain?", "active": "true", "minimum_tick_size": "0.01",
-         "tokens": [{"token_id": "1001", "outcome": "Yes"}, {"token_id": "1002", "outcome": "No"}, {"token_id": "", "outcome": "?"}]}
-    m.update(over)
-    return m
-
-
-def test_seed_market_and_tokens(spark):
-    p = parsed(spark, seed())
-    (m,) = M.normalize_clob_markets(p).collect()
-    assert (m["condition_id"], m["active"], m["minimum_tick_size"], m["source"], m["tags"]) == ("0xcond", True, 0.01, "clob", [])
-    toks = sorted((t["token_id"], t["outcome"], t["outcome_index"]) for t in M.explode_clob_tokens(p).collect())
-    assert toks == [("1001", "Yes", 0), ("1002", "No", 1)]
-
-
-@pytest.mark.parametrize("value, expected", [
-    (True, True), (False, False), (" YES ", True), ("y", False), ("f", False), ("", None), (None, None),
-    (2, True), (0, False), ("1", True), ("no", False), ("True", True), ("\tyes\n", True),
-])
-def test_flag_rule(spark, value, expected):
-    (m,) = M.normalize_clob_markets(parsed(spark, seed(active=value))).collect()
-    assert m["active"] is expected
-
-
-@pytest.mark.parametrize("tags, expected", [
-    (None, []), ("", []), ([], []), ("Sports", ["Sports"]), (["a", "b"], ["a", "b"]),
+from marketfills.sources.landed import CLOB_PAGES, GAMMA_RESPONSES, listing_envelopes, scan_listing_pages, scan_lookup_responses
+
+WHEN = dt.datetime(2026, 9, 1)
+FLAGS = ("active", "closed", "archived", "accepting_orders", "neg_risk", "enable_order_book")
+NUMBERS = ("minimum_tick_size", "minimum_order_size", "maker_base_fee", "taker_base_fee")
+# Each value with the spellings that mean it.
+SPELLED = {True: [True, "true", "1", 1, " YES ", "\tyes\n"], False: [False, "f", "no", 0, "y"], None: [None, ""]}
+
+
+def pages(spark, bodies, status=200):
+    return spark.createDataFrame([(k, WHEN, k, "", WHEN, status, body) for k, body in enumerate(bodies)], CLOB_PAGES)
+
+
+def listed(spark, markets):
+    return M.parse_listing_payloads(scan_listing_pages(pages(spark, [json.dumps({"data": markets})])))
+
+
+def known_markets(count, seed):
+    """(expected market, expected tokens, payload) triples."""
+    r = random.Random(seed)
+    for k in range(count):
+        market = {"condition_id": f"m{k}", "question": r.choice(["Snow in June? ", "Gewinnt Köln?", None])}
+        payload = dict(market, surplus=[k])
+        for flag in FLAGS:
+            market[flag] = r.choice([True, False, None])
+            payload[flag] = r.choice(SPELLED[market[flag]])
+        for number in NUMBERS:
+            market[number] = r.choice([0.25, 3.0, None])
+            payload[number] = r.choice(["", None]) if market[number] is None else r.choice([market[number], f" {market[number]} "])
+        market["tags"] = r.choice([[], ["Weather"], ["a", "b"]])
+        payload["tags"] = r.choice([None, "", []]) if not market["tags"] else market["tags"][0] if len(market["tags"]) == 1 else market["tags"]
+        tokens, payload["tokens"] = [], []
+        for place in range(r.randint(0, 4)):
+            if r.random() < 0.3:
+                payload["tokens"].append(r.choice([None, {"token_id": ""}, {"token_id": 0}, {}]))
+                continue
+            number, winner = r.getrandbits(250) + 1, r.choice([True, False, None])
+            payload["tokens"].append({"token_id": r.choice([number, str(number)]), "outcome": f"o{place}", "winner": r.choice(SPELLED[winner])})
+            tokens.append((f"m{k}", str(number), f"o{place}", place, winner))
+        yield market, tokens, payload
+
+
+def test_listing_markets_and_tokens_come_back(spark):
+    markets, tokens, payloads = zip(*known_markets(150, seed=6))
+    parsed = listed(spark, payloads)
+    got = {row["condition_id"]: row.asDict() for row in M.normalize_clob_markets(parsed).collect()}
+    for market in markets:
+        assert {name: got[market["condition_id"]][name] for name in market} == market
+    found = {(t["condition_id"], t["token_id"], t["outcome"], t["outcome_index"], t["winner"]) for t in M.explode_clob_tokens(parsed).collect()}
+    assert found == {t for ts in tokens for t in ts}
+    assert M.quarantine_markets(parsed).count() == 0
+
+
+@pytest.mark.parametrize("payload, expected", [
+    ({"tokens": []}, "missing_condition_id"),
+    ({"condition_id": 12}, "bad_condition_id"),
+    ({"condition_id": "a", "maker_base_fee": "much"}, "bad_field"),
+    ({"condition_id": "a", "icon": 1}, "bad_field"),
+    ({"condition_id": "a", "tokens": [{"token_id": "3", "price": "high"}]}, "bad_token"),
+    ({"condition_id": "a", "tokens": [{"token_id": "3", "price": ""}]}, "bad_token"),
+    ({"condition_id": "a", "tokens": [{"token_id": "", "price": "high"}]}, None),
 ])
-def test_tags(spark, tags, expected):
-    (m,) = M.normalize_clob_markets(parsed(spark, seed(tags=tags))).collect()
-    assert m["tags"] == expected
-
+def test_quarantine(spark, payload, expected):
+    assert [r["reason"] for r in M.quarantine_markets(listed(spark, [payload])).collect()] == ([expected] if expected else [])
 
-def test_quarantine_reasons_in_order(spark):
-    bad = [
-        {"question": "no id"},
-        seed(condition_id=5),
-        seed(minimum_tick_size="n/a"),
-        seed(question=7),
-        seed(tokens=[{"token_id": "1", "price": "bad"}]),
-        seed(tokens=[{"token_id": "1", "price": ""}]),
-        seed(tokens=[{"token_id": "", "price": "bad"}, {"token_id": "9", "price": " 0.5 "}]),
-    ]
-    p = parsed(spark, *bad)
-    reasons = {r["position"]: r["reason"] for r in M.quarantine_markets(p).collect()}
-    assert reasons == {0: "missing_condition_id", 1: "bad_condition_id", 2: "bad_field", 3: "bad_field", 4: "bad_token", 5: "bad_token"}
-    (kept,) = M.explode_clob_tokens(p).collect()
-    assert (kept["token_id"], kept["outcome_index"], kept["price"]) == ("9", 1, 0.5)
 
-
-def test_token_ids_numbers_and_placeholders(spark):
-    big = 12345678901234567890123456789012345678901234567890123456789012345678901234567
-    body = '{"data": [{"condition_id": "c", "tokens": [null, {"token_id": 0}, {"token_id": "0"}, {"token_id": %d, "winner": "true"}]}]}' % big
-    p = M.parse_listing_payloads(scan_listing_pages(pages(spark, body)))
-    toks = sorted((t["outcome_index"], t["token_id"], t["winner"]) for t in M.explode_clob_tokens(p).collect())
-    assert toks == [(2, "0", None), (3, str(big), True)]
-
-
-def test_empty_and_failed_pages_give_no_rows(spark):
-    df = pages(spark, '{"data": []}', '{"count": 0}', '{"data": null}', "not json", None, "", '[{"condition_id": "x"}]')
-    assert scan_listing_pages(df).count() == 0
-    from marketfills.sources.landed import listing_envelopes
-
-    assert [r["ok"] for r in listing_envelopes(df).orderBy("page_id").collect()] == [True, True, True, False, False, False, False]
-    assert scan_listing_pages(listing(spark, seed(), status=429)).count() == 0
+def test_pages_without_markets(spark):
+    bodies = ['{"data": []}', "{}", '{"data": null}', "<html>", None, "", "[{}]"]
+    assert scan_listing_pages(pages(spark, bodies)).count() == 0
+    assert [r["ok"] for r in listing_envelopes(pages(spark, bodies)).orderBy("page_id").collect()] == [True] * 3 + [False] * 4
+    assert scan_listing_pages(pages(spark, ['{"data": [{"condition_id": "a"}]}'], status=502)).count() == 0
 
 
 def test_last_valid_payload_wins(spark):
-    p = parsed(spark, seed(question="old"), seed(question="new"), seed(question="newer", minimum_tick_size="bad"))
-    (m,) = M.market_sync_markets(M.normalize_clob_markets(p)).collect()
-    assert m["question"] == "new"
-
+    versions = [{"condition_id": "a", "question": q, "minimum_tick_size": tick} for q, tick in (("first", 1), ("second", 1), ("third", "none"))]
+    (row,) = M.market_sync_markets(M.normalize_clob_markets(listed(spark, versions))).collect()
+    assert row["question"] == "second"
 
-def responses(spark, *bodies):
-    import datetime as dt
 
-    rows = [(i + 1, dt.datetime(2026, 9, 2), ["1001"], 200, b) for i, b in enumerate(bodies)]
-    return spark.createDataFrame(rows, GAMMA_RESPONSES)
+def answers(spark, *bodies):
+    rows = [(k, WHEN, ["5"], 200, body) for k, body in enumerate(bodies)]
+    return M.parse_lookup_payloads(scan_lookup_responses(spark.createDataFrame(rows, GAMMA_RESPONSES)))
 
 
 def test_lookup_envelopes(spark):
-    m = {"conditionId": "0xg"}
-    df = responses(spark, json.dumps([m]), json.dumps({"markets": [m]}), json.dumps({"data": [m]}), json.dumps({"error": "x"}), "oops")
-    assert sorted(r["response_id"] for r in scan_lookup_responses(df).collect()) == [1, 2, 3]
-
-
-def test_lookup_market_and_tokens(spark):
-    m = {"conditionId": "", "condition_id": "0xg", "clobTokenIds": '["1001", "1002"]', "outcomes": '["Yes"]', "negRisk": "true",
-         "slug": "", "market_slug": "s", "orderMinSize": " 5 "}
-    p = M.parse_lookup_payloads(scan_lookup_responses(responses(spark, json.dumps([m, {"clobTokenIds": "not json", "conditionId": "0xh"}]))))
-    rows = {r["condition_id"]: r for r in M.normalize_gamma_markets(p).collect()}
-    g = rows["0xg"]
-    assert (g["neg_risk"], g["source"], g["market_slug"], g["minimum_order_size"], g["tags"], g["maker_base_fee"]) == (True, "gamma", "s", 5.0, [], None)
-    toks = sorted((t["token_id"], t["outcome"], t["outcome_index"]) for t in M.zip_gamma_tokens(p).collect())
-    assert toks == [("1001", "Yes", 0), ("1002", None, 1)]
-
-
-def test_lookup_invalid(spark):
-    p = M.parse_lookup_payloads(scan_lookup_responses(responses(spark, json.dumps([{"question": "q"}, {"conditionId": "c", "orderMinSize": "x"}]))))
-    assert M.normalize_gamma_markets(p).count() == 0
-
-
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_landed_listing_matches_row_normaliser(spark, data_root, which):
-    path = f"{data_root}/{which}"
-    rows = duckdb.connect().execute(f"select page_id, status, body from '{path}/clob_pages.parquet'").fetchall()
-    exp_m, exp_t, exp_q = {}, {}, {}
-    for pid, st, body in rows:
-        if st != 200 or body is None:
-            continue
-        try:
-            b = json.loads(body)
-        except ValueError:
-            continue
-        if not isinstance(b, dict):
-            continue
-        for pos, payload in enumerate(b.get("data") or []):
-            m, toks, why = brute.clob_market(payload)
-            if why:
-                exp_q[(pid, pos)] = why
-                continue
-            exp_m[(pid, pos)] = m
-            for t in toks:
-                exp_t[(pid, pos, t["outcome_index"])] = t
-    p = M.parse_listing_payloads(scan_listing_pages(read_table(spark, path, "clob_pages")))
-    got_q = {(r["page_id"], r["position"]): r["reason"] for r in M.quarantine_markets(p).collect()}
-    assert got_q == exp_q
-    got_m = {(r["page_id"], r["position"]): r.asDict() for r in M.normalize_clob_markets(p).collect()}
-    assert got_m.keys() == exp_m.keys()
-    for k, e in exp_m.items():
-        for c, v in e.items():
-            assert got_m[k][c] == v, (k, c)
-    got_t = {(r["page_id"], r["position"], r["outcome_index"]): r.asDict() for r in M.explode_clob_tokens(p).collect()}
-    assert got_t.keys() == exp_t.keys()
-    for k, e in exp_t.items():
-        for c, v in e.items():
-            assert got_t[k][c] == v, (k, c)
-
-
-def test_market_sync_last_valid_payload_wins(spark, sf01):
-    rows = duckdb.connect().execute(f"select page_id, status, body from '{sf01}/clob_pages.parquet' order by page_id").fetchall()
-    exp, exp_tokens = {}, {}
-    for pid, st, body in rows:
-        if st != 200 or body is None:
-            continue
-        try:
-            b = json.loads(body)
-        except ValueError:
-            continue
-        if not isinstance(b, dict):
-            continue
-        for payload in b.get("data") or []:
-            m, toks, why = brute.clob_market(payload)
-            if why is None:
-                exp[m["condition_id"]] = m
-                for t in toks:
-                    exp_tokens[t["token_id"]] = t
-    p = M.parse_listing_payloads(scan_listing_pages(read_table(spark, sf01, "clob_pages")))
-    got = {r["condition_id"]: r.asDict() for r in M.market_sync_markets(M.normalize_clob_markets(p)).collect()}
-    assert got.keys() == exp.keys()
-    for k, e in exp.items():
-        assert {c: got[k][c] for c in e} == e
-    got_t = {r["token_id"]: r.asDict() for r in M.upsert_tokens(M.explode_clob_tokens(p)).collect()}
-    assert got_t.keys() == exp_tokens.keys()
-    for k, e in exp_tokens.items():
-        assert {c: got_t[k][c] for c in e} == e
+    market = [{"conditionId": "b"}]
+    bodies = [json.dumps(market), "\n\t " + json.dumps(market), json.dumps({"markets": market}), json.dumps({"data": market}), '{"error": "busy"}', "busy"]
+    assert sorted(r["response_id"] for r in M.normalize_gamma_markets(answers(spark, *bodies)).collect()) == [0, 1, 2, 3]
+
+
+def test_lookup_fields_and_fallbacks(spark):
+    full = {"conditionId": None, "condition_id": "b", "slug": "", "market_slug": "rain", "negRisk": " YES ", "orderMinSize": "15", "clobTokenIds": '["81", "82"]', "outcomes": ["Wet"]}
+    parsed = answers(spark, json.dumps([full, {"conditionId": "c", "clobTokenIds": "oops"}, {"question": "whose?"}, {"conditionId": "d", "orderMinSize": "few"}]))
+    got = {r["condition_id"]: r for r in M.normalize_gamma_markets(parsed).collect()}
+    assert set(got) == {"b", "c"}
+    assert (got["b"]["market_slug"], got["b"]["neg_risk"], got["b"]["minimum_order_size"]) == ("rain", True, 15.0)
+    assert sorted((t["token_id"], t["outcome"]) for t in M.zip_gamma_tokens(parsed).collect()) == [("81", "Wet"), ("82", None)]

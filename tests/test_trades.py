@@ -11,8 +11,10 @@ from marketfills.ledger import Ledger
 from marketfills.operators import trades as T
 from marketfills.plans import analytics as A
 from marketfills.plans import recipes as R
+from marketfills.operators.logs import decode_fills
+from marketfills.sources.landed import scan_block_times
 
-from .logbuilder import frame, v2
+from .encode import Fill, headers_frame, logs_frame
 
 
 @pytest.fixture(scope="module")
@@ -25,22 +27,16 @@ def tp(ledger):
     return ledger.trades.toPandas()
 
 
-def econ(spark, side, maker_amount, taker_amount):
-    from marketfills.operators.logs import decoded_fills, classify_logs
-
-    fills = decoded_fills(classify_logs(frame(spark, [v2(side, 1001, maker_amount, taker_amount, fee=1000)]))).withColumn(
-        "block_timestamp", F.lit(1_780_000_000).cast("long")
-    )
-    return T.trade_economics(fills).collect()[0]
-
-
-def test_economics_cases(spark):
-    buy = econ(spark, 0, 55_000_000, 100_000_000)
-    assert (buy["maker_side"], buy["taker_side"], buy["shares"], buy["usd_size"], buy["fee"]) == ("BUY", "SELL", 100.0, 55.0, 0.001)
-    assert buy["price"] == pytest.approx(0.55)
-    sell = econ(spark, 1, 100_000_000, 42_000_000)
-    assert (sell["maker_side"], sell["shares"], sell["usd_size"]) == ("SELL", 100.0, 42.0) and sell["price"] == pytest.approx(0.42)
-    assert econ(spark, 0, 10, 0)["price"] is None
+@pytest.mark.parametrize("side, maker_amount, taker_amount, expected", [
+    (0, 9_000_000, 36_000_000, ("BUY", "SELL", 36.0, 9.0, 0.25)),
+    (1, 36_000_000, 9_000_000, ("SELL", "BUY", 36.0, 9.0, 0.25)),
+    (0, 3_000_000, 0, ("BUY", "SELL", 0.0, 3.0, None)),
+])
+def test_economics(spark, side, maker_amount, taker_amount, expected):
+    fill = Fill(1, side=side, maker_amount=maker_amount, taker_amount=taker_amount, fee=2_000_000)
+    decoded = decode_fills(logs_frame(spark, [fill.log()]), scan_block_times(headers_frame(spark, [(fill.block, "1700000000")])))
+    (row,) = T.trade_economics(decoded).select("maker_side", "taker_side", "shares", "usd_size", "price", "fee").collect()
+    assert tuple(row) == (*expected, 2.0)
 
 
 def test_one_row_per_fill_and_flags(ledger, tp):
