@@ -255,6 +255,28 @@ def chain_sync(
     return out
 
 
+class _StoppedStore(FillStore):
+    """A store whose loads stop after their fills are written, before the cursor moves."""
+
+    def record_progress(self, stream: str, next_block: int, rows: int) -> None:
+        raise InterruptedError(stream)
+
+
+def replay_report(store: FillStore, logs: DataFrame, block_times: DataFrame, modes: tuple[str, ...] = ("v2", "v1", "all")) -> DataFrame:
+    """Stop each mode's load before its cursor is recorded, run it again, and
+    report per stream the fills it brought in, its cursor and its row count."""
+    stopped, rows = _StoppedStore(store.spark, store.root, store.seed_progress), []
+    for mode in modes:
+        try:
+            chain_sync(stopped, logs, block_times, mode)
+        except InterruptedError:
+            pass
+        done = chain_sync(store, logs, block_times, mode)
+        seen = ingest_progress(store.progress().where(F.col("stream") == done["stream"])).select("rows_seen").first()
+        rows.append((done["stream"], done["inserted"], done["last_block"], seen[0] if seen else 0))
+    return store.spark.createDataFrame(rows, "stream string, fills long, last_block long, rows_seen long")
+
+
 def ingest_report(logs: DataFrame, r: LoadRange, inserted: int, mode: str = "v2") -> DataFrame:
     """Totals of one load: inserted fills, decodable landed rows (repeats
     counted), other selected rows, and the block reached."""

@@ -155,6 +155,12 @@ def ingest_report(spark: SparkSession, data_dir: str, mode: str = "v2") -> DataF
     return FJ.ingest_report(lg.chain_logs, r, out["inserted"], mode)
 
 
+def fill_store_replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads of all modes into one table, each stopped once and run again."""
+    lg = _ledger(spark, data_dir)
+    return FJ.replay_report(_store(spark, lg, "fill_store_replay_report"), lg.chain_logs, lg.block_times)
+
+
 def append_new_fills(spark: SparkSession, data_dir: str, cutoff: str = "2026-09-06 00:00:00") -> DataFrame:
     """Load fills landed before ``cutoff``, then append the later batch;
     returns the rows the batch inserted."""

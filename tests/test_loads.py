@@ -97,3 +97,12 @@ def test_held_back_blocks_follow_in_a_later_trigger(spark, scratch, times):
     logs_frame(spark, [f.log(minutes=60) for f in series(5, start=60)] + [Fill(0).log(minutes=60, removed=True)]).write.mode("append").parquet(landing)
     run()
     assert stored() == set(range(1_001, 1_050))
+
+
+def test_replay_report_equals_loads_never_stopped(spark, scratch, times):
+    logs = logs_frame(spark, [f.log() for f in series(100)] + [Fill(k, "v1", block=1_010).log() for k in range(200, 204)])
+    rows = {r["stream"]: tuple(r)[1:] for r in FJ.replay_report(FJ.FillStore(spark, f"{scratch}/stopped"), logs, times).collect()}
+    clean = FJ.FillStore(spark, f"{scratch}/clean")
+    runs = [FJ.chain_sync(clean, logs, times, mode) for mode in ("v2", "v1", "all")]
+    assert rows == {r["stream"]: (r["inserted"], r["last_block"], r["inserted"]) for r in runs}
+    assert [r["inserted"] for r in runs] == [35, 4, 0]
