@@ -12,7 +12,8 @@ exactly.
 Only links between classes matter for the result, so verification runs in two
 passes: first each group against the first group of every shared shingle, which
 joins a large class through few pairs; then every remaining pair whose two sides
-are still in different classes. No candidate is left out.
+are still in different classes. No candidate is left out: a pair is dropped early
+only when bitmaps of its sets already differ in more places than similar sets can.
 """
 
 from __future__ import annotations
@@ -27,13 +28,24 @@ from .gramcounts import join_counts
 from .shared import table_of, written
 from .textgrams import ngram_hashes, word_hashes
 
-SETS = "id long, n long, key_a long, key_b long, prefix array<long>, places array<int>, common array<long>"
+SETS = "id long, n long, key_a long, key_b long, prefix array<long>, places array<int>, common array<long>, marks array<long>"
+#: Bits of a set's bitmap, 64 to a number.
+BITS = 512
 
 
 def _prefix_size(n: int, percent: int) -> int:
     return n - -(-n * percent // 100) + 1
 
 
+def _bitmap(grams: np.ndarray) -> np.ndarray:
+    """Per slot of the hash space, whether an odd number of shingles falls into it.
+
+    Every slot in which two bitmaps differ stands for a shingle that only one set has.
+    """
+    odd = np.bincount((grams % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
     """Per document: ``n`` distinct shingles, a 128-bit key of the set, and, if the
     document can link at all, its prefix shingles that other documents hold too
@@ -47,7 +59,7 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int, percen
         return np.unique(np.concatenate(sets(texts)), return_counts=True)
 
     def finish(chunk: pa.Table, grams: np.ndarray, holders: np.ndarray) -> pa.Table:
-        rows = {name: [] for name in ("n", "key_a", "key_b", "prefix", "places", "common")}
+        rows = {name: [] for name in ("n", "key_a", "key_b", "prefix", "places", "common", "marks")}
         for own in sets(chunk.column("text")):
             df = holders[np.searchsorted(grams, own)]
             order = np.lexsort((own, df))[: _prefix_size(len(own), percent)]
@@ -59,6 +71,7 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int, percen
             rows["prefix"].append(own[order[places]].view(np.int64) if can_link else None)
             rows["places"].append(places if can_link else None)
             rows["common"].append(own[df > 1].view(np.int64) if can_link else None)
+            rows["marks"].append(_bitmap(own) if can_link else None)
         return table_of(SETS, id=chunk.column("id"), **rows)
 
     return join_counts(docs, id_col, text_col, count, finish, SETS)
@@ -103,12 +116,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     placed = members.join(classes, "id", "left").select("id", "group", F.coalesce("component_id", "id").alias("class"))
     spread = postings.join(first.select("gram"), "gram").join(placed, "group").select("gram", "n", "place", "id", "class")
     mixed = spread.groupBy("gram").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("gram")
-    open_ = written(spread.join(mixed, "gram"), "open-postings")
+    open_ = written(spread.join(mixed, "gram").join(units.select("id", "marks"), "id"), "open-postings")
     x, y = open_.alias("x"), open_.alias("y")
     room = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    apart = sum(F.bit_count(F.col("x.marks")[k].bitwiseXOR(F.col("y.marks")[k])) for k in range(BITS // 64))
+    sizes = F.col("x.n") + F.col("y.n")
     rest = x.join(y, F.col("x.gram") == F.col("y.gram")).where(
         (F.col("x.id") < F.col("y.id")) & (F.col("x.class") != F.col("y.class")) & similar(F.col("x.n"), F.col("y.n"))
-        & (100 * room >= percent * (F.col("x.n") + F.col("y.n") - room)))
+        & (100 * room >= percent * (sizes - room)) & ((100 + percent) * (sizes - apart) >= 2 * percent * sizes))
     rest = _verified(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), units, percent)
 
     every = links.union(rest).union(copies.where("id <> unit").select("unit", "id"))
