@@ -23,6 +23,7 @@ from .operators import metadata as M
 from .plans import analytics as A
 from .plans import health as H
 from .plans import recipes as R
+from .plans import timelines as TL
 from .session import apply_conf, file_listing, fresh_folder
 from .sources import landed
 from .streaming import pipelines as S
@@ -409,6 +410,19 @@ def wash_trade_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.wash_trade_rings(_ledger(spark, data_dir).priced_fills)
 
 
+def trade_markouts(spark: SparkSession, data_dir: str, horizon_minutes: int = 60) -> DataFrame:
+    return TL.trade_markouts(_ledger(spark, data_dir).priced_fills, horizon_minutes)
+
+
+def portfolio_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.portfolio_value_daily(_ledger(spark, data_dir).priced_fills)
+
+
+def market_resolution_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    lg = _ledger(spark, data_dir)
+    return TL.market_resolution_timeline(lg.clob_tokens, lg.table("clob_pages"), lg.trades)
+
+
 # -- data health -------------------------------------------------------------
 
 def late_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
