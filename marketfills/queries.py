@@ -140,10 +140,11 @@ def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chain_sync(spark: SparkSession, data_dir: str, mode: str = "v2", from_block: int = 0, to_block: int | None = None,
-               max_blocks: int | None = None, buffer: int = 64) -> DataFrame:
-    """One resumable load into an empty fills table; returns the inserted fills."""
+               max_blocks: int | None = None, buffer: int = 64, root: str | None = None) -> DataFrame:
+    """One load into the fills table in ``root``, from where its last load ended, or
+    into an empty one; returns the inserted fills."""
     lg = _ledger(spark, data_dir)
-    store = _store(spark, lg, "chain_sync")
+    store = FJ.FillStore(spark, root or fresh_folder(spark, "chain_sync"), lg.table("load_progress"))
     out = FJ.chain_sync(store, lg.chain_logs, lg.block_times, mode, from_block, to_block, max_blocks, buffer)
     return store.loaded(out["load_id"])
 
@@ -471,6 +472,11 @@ def question_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.question_collisions(_ledger(spark, data_dir).catalog_markets)
 
 
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    lg = _ledger(spark, data_dir)
+    return H.payload_schema_drift(lg.listing_payloads, lg.table("clob_pages"))
+
+
 # -- tables ---------------------------------------------------------------
 
 def materialize_trades(spark: SparkSession, data_dir: str, drop_unmatched: bool = False) -> DataFrame:
@@ -503,11 +509,12 @@ def sql_over_views(spark: SparkSession, data_dir: str, query: str = SQL_DEFAULT,
 
 
 def incremental_sync(spark: SparkSession, data_dir: str, mode: str = "v2", from_block: int = 0, max_blocks: int | None = None,
-                     skip_markets: bool = False) -> DataFrame:
+                     skip_markets: bool = False, root: str | None = None) -> DataFrame:
     """One refresh: listing load, fill load, lookup backfill, trades rebuild
-    and the ledger statistics row over the state it leaves."""
+    and the ledger statistics row over the state it leaves. Continues from the
+    tables and cursors that an earlier refresh left in ``root``."""
     lg = _ledger(spark, data_dir)
-    root = fresh_folder(spark, "incremental_sync")
+    root = root or fresh_folder(spark, "incremental_sync")
     catalog = C.CatalogStore(spark, f"{root}/catalog")
     if not skip_markets:
         C.market_sync(catalog, lg.listing_parsed)
