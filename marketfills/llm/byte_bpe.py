@@ -12,8 +12,8 @@ import base64
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Unicode's white space, which ``\s`` of the pattern means.
 SPACE = r"\p{White_Space}"
-REMEMBERED = 400_000
+#: Pieces that a worker remembers with their ids, at about 200 bytes each.
+REMEMBERED = 1_000_000
 
 #: Finds a space with white space on both sides. In a text without one, matches of the
 #: pattern end before every space, so the pieces between spaces can be looked up whole.
@@ -97,7 +98,7 @@ class Codec:
         pattern = self.pattern.replace(r"[^\s", rf"[^{SPACE}").replace(r"\s", SPACE).replace(r"\S", r"\P{White_Space}")
         self.split = regex.compile(pattern).findall
         self.ranks = {token: rank for rank, token in enumerate(self.tokens)}
-        self.memory: dict[str, tuple[int, ...]] = {}
+        self.memory: dict[str, bytes] = {}
 
     def __getstate__(self):
         return {k: getattr(self, k) for k in ("tokens", "pattern", "whole")}
@@ -130,23 +131,33 @@ class Codec:
             a = after[a]
         return ids
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
-        ids: list[int] = []
-        for match in self.split(piece):
-            word = match.encode()
-            rank = self.whole.candidate(word)
-            ids += (rank,) if self.tokens[rank] == word else self.merge(word)
+    def _word(self, match: str) -> bytes:
+        word = match.encode()
+        rank = self.whole.candidate(word)
+        return array("i", (rank,) if self.tokens[rank] == word else self.merge(word)).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a piece not met before; its pre-tokens may have been, within other pieces."""
         if len(self.memory) >= REMEMBERED:
             self.memory.clear()
-        self.memory[piece] = found = tuple(ids)
-        return found
-
-    def encode(self, text: str) -> list[int]:
-        """All ids of ``text``, piece by piece."""
+        found = []
+        for match in self.split(piece):
+            ids = self.memory.get(match)
+            if ids is None:
+                ids = self.memory[match] = self._word(match)
+            found.append(ids)
+        self.memory[piece] = joined = b"".join(found)
+        return joined
+
+    def packed(self, text: str) -> bytes:
+        """All ids of ``text``, piece by piece, as 32-bit integers end to end."""
         pieces = self.split(text) if between_spaces(text) else pieces_of(text)
         known, piece_ids = self.memory.get, self._piece
-        found = [known(piece) or piece_ids(piece) for piece in pieces]
-        return list(chain.from_iterable(found))
+        return b"".join([known(piece) or piece_ids(piece) for piece in pieces])
+
+    def encode(self, text: str) -> list[int]:
+        """All ids of ``text``."""
+        return np.frombuffer(self.packed(text), np.int32).tolist()
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -163,7 +174,7 @@ def _shared_codec(key: str, make) -> Codec:
     return _codecs[key]
 
 
-def _slices(column: pa.Array, size: list[int], most: int = 2_000_000) -> Iterator[tuple[int, int]]:
+def _slices(size: list[int], most: int = 2_000_000) -> Iterator[tuple[int, int]]:
     """Runs of rows of about ``most`` units, so that a batch of long texts leaves in parts."""
     begin = held = 0
     for k, n in enumerate(size):
@@ -171,8 +182,8 @@ def _slices(column: pa.Array, size: list[int], most: int = 2_000_000) -> Iterato
         if held >= most:
             yield begin, k + 1
             begin, held = k + 1, 0
-    if begin < len(column):
-        yield begin, len(column)
+    if begin < len(size):
+        yield begin, len(size)
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -188,10 +199,12 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _shared_codec(key, lambda: shared.value)
         for batch in batches:
-            texts = batch.column("text")
-            for a, b in _slices(texts, [len(t) for t in texts.to_pylist() if t is not None] if not texts.null_count else [len(t or "") for t in texts.to_pylist()]):
-                ids = [np.array(codec.encode(t or ""), np.int32) for t in texts.slice(a, b - a).to_pylist()]
-                yield pa.record_batch([batch.column("id").slice(a, b - a), pa.array(ids, pa.list_(pa.int32()))], names=["id", "ids"])
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for a, b in _slices([len(text) for text in texts]):
+                packed = [codec.packed(text) for text in texts[a:b]]
+                bounds = np.cumsum([0, *map(len, packed)]) // 4
+                ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+                yield pa.record_batch([batch.column("id").slice(a, b - a), ids], names=["id", "ids"])
 
     held = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return held.mapInArrow(run, "id long, ids array<int>").withColumnRenamed("id", id_col)
@@ -206,7 +219,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -> D
         entry = shared.value.__getitem__
         for batch in batches:
             ids = batch.column("ids")
-            for a, b in _slices(ids, ids.value_lengths().fill_null(0).to_pylist()):
+            for a, b in _slices(ids.value_lengths().fill_null(0).to_pylist()):
                 part = ids.slice(a, b - a)
                 texts = [b"".join(map(entry, row.values.to_numpy().tolist())) if row.is_valid else b"" for row in part]
                 yield pa.record_batch([batch.column("id").slice(a, b - a), part, pa.array(texts, pa.binary())], names=["id", "ids", "decoded"])

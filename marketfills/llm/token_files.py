@@ -12,7 +12,7 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -117,12 +117,12 @@ def _store(path: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri("file://" + path.removeprefix("file:") if path.startswith("file:/") and not path.startswith("file://") else path)
 
 
-def write_token_files(docs: DataFrame, make_encoder: Callable[[], Callable[[list[str]], list[list[int]]]], end_id: int | None = None,
+def write_token_files(docs: DataFrame, make_encoder: Callable[[], Callable[[list[str]], list[Sequence[int]]]], end_id: int | None = None,
                       id_col: str = "doc_id", text_col: str = "text", file_tokens: int = 8_000_000) -> DataFrame:
     """Write the ids of every whole text in ascending ``id_col`` order; return the list of files.
 
     ``make_encoder`` is called once per task and returns a function from texts to
-    lists of ids; ``end_id`` is appended to each. Null texts count as empty, null ids
+    their ids; ``end_id`` is appended to each. Null texts count as empty, null ids
     come first. The list has ``path``, ``part``, ``place``, ``documents``, ``tokens``
     and ``start``, the number of ids in all files before. Files go below the shared
     checkpoint folder under names of their own, and only those of finished tasks are
@@ -149,7 +149,7 @@ def write_token_files(docs: DataFrame, make_encoder: Callable[[], Callable[[list
                 piece = batch.slice(k, 64)
                 for doc, found in zip(piece.column("id").to_pylist(), encode([t or "" for t in piece.column("text").to_pylist()])):
                     ids.append(doc)
-                    tokens.append(np.array(found if end_id is None else [*found, end_id], np.uint32))
+                    tokens.append(np.append(found, [] if end_id is None else end_id).astype(np.uint32))
                     held += len(tokens[-1])
                 if held >= file_tokens:
                     yield save()
@@ -186,31 +186,46 @@ class WordwiseEncoder:
 
     Byte-level vocabularies never join what lies on either side of a space that
     follows or precedes another character than white space, so such pieces are
-    encoded once each; other texts go to the library whole.
+    encoded once each; other texts go to the library whole. New pieces go there end
+    to end: each begins with its only space, so the ids whose entries begin with one
+    tell where the pieces part.
     """
 
-    def __init__(self, vocabulary: str, remembered: int = 400_000):
+    def __init__(self, vocabulary: str, remembered: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.library, self.remembered = Tokenizer.from_str(vocabulary), remembered
         self.library.encode_special_tokens = True
-        self.memory: dict[str, list[int]] = {}
-
-    def _whole(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, texts: list[str]) -> list[list[int]]:
+        entries = self.library.get_vocab()
+        self.begins = np.zeros(max(entries.values()) + 1, bool)
+        self.begins[[i for entry, i in entries.items() if entry.startswith("\u0120")]] = True
+        self.memory: dict[str, bytes] = {}
+
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        first = [piece for piece in pieces if piece[0] != " "]
+        self.memory.update(zip(first, (ids.tobytes() for ids in self._whole(first))))
+        later = [piece for piece in pieces if piece[0] == " "]
+        if later:
+            ids = self._whole(["".join(later)])[0]
+            packed, cuts = ids.tobytes(), [*(np.flatnonzero(self.begins[ids]) * 4).tolist(), len(ids) * 4]
+            self.memory.update((piece, packed[a:b]) for piece, a, b in zip(later, cuts[:-1], cuts[1:], strict=True))
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
         from .byte_bpe import between_spaces, pieces_of
 
         cut = [None if between_spaces(text) else pieces_of(text) for text in texts]
-        new = list({piece for pieces in cut if pieces for piece in pieces if piece not in self.memory})
+        pieces = set().union(*filter(None, cut))
+        new = pieces.difference(self.memory)
         if len(self.memory) + len(new) > self.remembered:
             self.memory.clear()
-            new = list({piece for pieces in cut if pieces for piece in pieces})
-        self.memory.update(zip(new, self._whole(new)))
+            new = pieces
+        self._learn(new)
         known = self.memory.__getitem__
         whole = iter(self._whole([text for text, pieces in zip(texts, cut) if pieces is None]))
-        return [next(whole) if pieces is None else [i for ids in map(known, pieces) for i in ids] for pieces in cut]
+        return [next(whole) if pieces is None else np.frombuffer(b"".join(map(known, pieces)), np.uint32) for pieces in cut]
 
 
 _encoders: dict[str, WordwiseEncoder] = {}
