@@ -4,6 +4,7 @@ The store is append-only Parquet under one root folder:
 
 * ``order_fills`` -- fills, partitioned by ``block_bucket`` (block number
   div ``BUCKET_BLOCKS``) and tagged with the load that wrote them;
+* ``repairs`` -- fills that changed or vanished after they were stored;
 * ``quarantine`` -- rejected logs with their reason;
 * ``load_progress`` -- one commit row per load (stream, next block, rows).
 
@@ -16,10 +17,11 @@ row count is what the table holds under its id.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +31,7 @@ from ..session import path_exists
 from ..sources.landed import LOAD_PROGRESS
 
 BUCKET_BLOCKS = 100_000
+KEY = ["transaction_hash", "log_index"]
 
 FILL_SCHEMA = T.StructType([
     T.StructField("transaction_hash", T.StringType()),
@@ -50,6 +53,7 @@ FILL_SCHEMA = T.StructType([
 STORED_FILL_SCHEMA = T.StructType(
     FILL_SCHEMA.fields + [T.StructField("load_id", T.StringType()), T.StructField("block_bucket", T.LongType())]
 )
+REPAIR_SCHEMA = T.StructType(FILL_SCHEMA.fields + [T.StructField("action", T.StringType()), T.StructField("run", T.LongType())])
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("transaction_hash", T.StringType()),
     T.StructField("log_index", T.IntegerType()),
@@ -90,8 +94,35 @@ class FillStore:
         return self._read(self.fills_path, STORED_FILL_SCHEMA)
 
     def fills(self) -> DataFrame:
-        """Stored fills in the table's public columns."""
-        return self.stored_fills().select(*FILL_SCHEMA.fieldNames())
+        """Stored fills in the table's public columns, as the last repair of each left it."""
+        stored, path = self.stored_fills().select(*FILL_SCHEMA.fieldNames()), f"{self.root}/repairs"
+        if not path_exists(self.spark, path):
+            return stored
+        newest = Window.partitionBy(*KEY).orderBy(F.desc("run"))
+        repairs = self._read(path, REPAIR_SCHEMA).withColumn("__rn", F.row_number().over(newest)).where("__rn = 1")
+        kept = stored.join(repairs.select(*KEY), KEY, "left_anti")
+        return kept.unionByName(repairs.where("action <> 'delete'").select(*FILL_SCHEMA.fieldNames()))
+
+    def repair(self, current: DataFrame, limit: int) -> DataFrame:
+        """Bring the stored fills in line with ``current``, today's decoding of all logs.
+
+        Fills no longer in it are deleted and changed ones updated, wherever their
+        block now lies; missing ones are inserted if their block is below ``limit``.
+        Repairs are written beside the stored fills, which stay as they are, and
+        returned with their ``action``; a second call finds none.
+        """
+        columns = FILL_SCHEMA.fieldNames()
+        old, new = (df.select(*KEY, F.struct(*columns).alias(name)) for df, name in ((self.fills(), "old"), (current, "new")))
+        action = (
+            F.when(F.col("new").isNull(), "delete")
+            .when(F.col("old").isNull(), F.when(F.col("new.block_number") < limit, "insert"))
+            .when(~F.col("old").eqNullSafe(F.col("new")), "update")
+        )
+        run = time.time_ns()
+        found = old.join(new, KEY, "full").withColumn("action", action).where("action is not null")
+        rows = found.select(F.coalesce("new", "old").alias("fill"), "action").select("fill.*", "action", F.lit(run).cast("long").alias("run"))
+        rows.write.mode("append").parquet(f"{self.root}/repairs")
+        return self._read(f"{self.root}/repairs", REPAIR_SCHEMA).where(F.col("run") == run).select(*KEY, "action", *[c for c in columns if c not in KEY])
 
     def quarantine(self) -> DataFrame:
         return self._read(self.quarantine_path, QUARANTINE_SCHEMA)

@@ -128,7 +128,7 @@ class Ledger:
 
     @cached_property
     def backfill(self) -> tuple[DataFrame, DataFrame]:
-        return M.backfill_markets(self.gamma_markets, self.gamma_tokens, self.unmatched_token_ids())
+        return M.backfill_markets(self.gamma_markets, self.gamma_tokens, self.table("gamma_responses"), self.unmatched_token_ids())
 
     @cached_property
     def catalog_markets(self) -> DataFrame:

@@ -334,20 +334,19 @@ def lookup_candidates(gamma_markets: DataFrame) -> DataFrame:
     return latest_by_key(gamma_markets, "condition_id", ["response_id", "position"])
 
 
-def backfill_markets(gamma_markets: DataFrame, gamma_tokens: DataFrame, unmatched_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lookup markets that hold a traded token missing from the listing, and
+def backfill_markets(gamma_markets: DataFrame, gamma_tokens: DataFrame, responses: DataFrame, unmatched_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Markets found by looking up traded tokens missing from the listing, and
     all their tokens.
 
-    The winning payload per condition_id is kept only if one of its own token
-    ids is unmatched; its tokens then overlay the tokens table, the last by
-    (response_id, position) winning per token id. Both steps are semi joins,
-    so the unmatched list never leaves the executors.
+    A response counts if an unmatched id was requested in it; every valid market
+    it brought is taken, whatever tokens that market holds, the last by
+    (response_id, position) winning per condition_id and per token id. All steps
+    are semi joins, so the unmatched list never leaves the executors.
     """
-    cands = lookup_candidates(gamma_markets).select("response_id", "position", *MARKET_COLUMNS)
-    cand_tokens = gamma_tokens.join(cands.select("response_id", "position"), ["response_id", "position"], "left_semi")
-    hits = cand_tokens.join(unmatched_ids.select("token_id"), "token_id", "left_semi").select("response_id", "position").distinct()
-    found = cands.join(hits, ["response_id", "position"], "left_semi")
-    found_tokens = cand_tokens.join(hits, ["response_id", "position"], "left_semi")
+    asked = responses.select("response_id", F.explode("requested_ids").alias("token_id"))
+    counted = asked.join(unmatched_ids.select("token_id"), "token_id", "left_semi").select("response_id").distinct()
+    found = lookup_candidates(gamma_markets.join(counted, "response_id", "left_semi"))
+    found_tokens = gamma_tokens.join(found.select("response_id", "position"), ["response_id", "position"], "left_semi")
     tokens = latest_by_key(found_tokens, "token_id", ["response_id", "position", "outcome_index"])
     return (
         found.select(*MARKET_COLUMNS, write_time().alias("updated_at")),

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .recipes import day_of, hour_of, order_key
 
@@ -341,53 +340,16 @@ def approx_price_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-_SUMMARY = T.StructType([T.StructField("address", T.StringType()), T.StructField("w", T.DoubleType())])
+def approx_top_traders(legs: DataFrame, support: float = 0.01) -> DataFrame:
+    """Addresses touching at least ``support`` of all leg volume.
 
-
-def _misra_gries(k: int):
-    """Per-partition weighted Misra-Gries summary with at most ``k`` counters."""
-    def summarize(batches):
-        import pandas as pd
-
-        parts = [b[["address", "usd_size"]] for b in batches]
-        if not parts:
-            return
-        frame = pd.concat(parts)
-        if frame.empty:
-            return
-        totals = frame.groupby("address", dropna=False)["usd_size"].sum().sort_values(ascending=False)
-        cut = float(totals.iloc[k]) if len(totals) > k else 0.0
-        kept = totals.iloc[:k] - cut
-        kept = kept[kept > 0]
-        yield pd.DataFrame({"address": kept.index, "w": kept.values.astype("float64")})
-    return summarize
-
-
-def approx_top_traders(legs: DataFrame, support: float = 0.01, counters: int = 400) -> DataFrame:
-    """Heavy hitters of leg volume with mergeable Misra-Gries summaries.
-
-    Each partition reduces its legs to at most ``counters`` weighted counters
-    in pandas; the summaries are summed by address and reduced once more. An
-    estimate undercounts by at most V/(counters+1) (V the total volume), so
-    keeping estimates of at least ``support`` V minus that bound returns every
-    address above ``support`` V and none below half of it. Only the summaries
-    are shuffled, never one row per address.
+    Every partition sums its legs by address before the shuffle, so a busy address
+    arrives as one row per partition. Volumes are sums of doubles, exact up to their
+    rounding.
     """
-    legs_v = legs.select("address", "usd_size").where(F.col("usd_size") > 0)
-    total = legs_v.agg(F.sum("usd_size")).scalar()
-    summaries = legs_v.mapInPandas(_misra_gries(counters), _SUMMARY)
-    merged = summaries.groupBy("address").agg(F.sum("w").alias("w"))
-    # One window over the merged summaries: at most partitions x counters rows.
-    w = Window.orderBy(F.col("w").desc(), F.col("address").asc())
-    ranked = merged.withColumn("r", F.row_number().over(w))
-    cut = F.coalesce(ranked.where(F.col("r") == counters + 1).select("w").scalar(), F.lit(0.0))
-    bound = 1.0 / (counters + 1)
-    return (
-        ranked.where(F.col("r") <= counters)
-        .select("address", (F.col("w") - cut).alias("est"))
-        .where(F.col("est") >= F.lit(support - bound) * total)
-        .select("address", (F.col("est") + total * F.lit(bound / 2)).alias("volume_usd_est"))
-    )
+    volumes = legs.groupBy("address").agg(F.sum("usd_size").alias("volume_usd_est"))
+    total = legs.agg(F.sum("usd_size")).scalar()
+    return volumes.where((F.col("volume_usd_est") > 0) & (F.col("volume_usd_est") >= support * total))
 
 
 def sample_trades_per_market(trades: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -176,6 +176,20 @@ def append_new_fills(spark: SparkSession, data_dir: str, cutoff: str = "2026-09-
     return store.loaded("batch")
 
 
+def reconcile_fills(spark: SparkSession, data_dir: str, cutoff: str = "2026-09-06 00:00:00", buffer: int = 64) -> DataFrame:
+    """Store the confirmed fills known at ``cutoff``, then repair them by all logs
+    landed since: reorganised, removed and late ones. Returns the repairs made."""
+    lg = _ledger(spark, data_dir)
+    store = _store(spark, lg, "reconcile_fills", seeded=False)
+    before = lg.chain_logs.where(F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    head = before.agg(F.max("block_number")).first()[0]
+    if head is None:
+        return store.repair(store.fills(), 0)
+    limit = head - buffer
+    store.append_new(L.decode_fills(before, lg.block_times, "all").where(F.col("block_number") < limit), "stored")
+    return store.repair(lg.fills("all"), limit)
+
+
 # -- metadata -------------------------------------------------------------
 
 def normalize_clob_markets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +245,7 @@ def unmatched_token_ids(spark: SparkSession, data_dir: str, limit: int | None =
 
 
 def backfill_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge lookup markets holding unmatched tokens; returns those markets."""
+    """Merge the markets that lookups of unmatched tokens brought; returns those markets."""
     lg = _ledger(spark, data_dir)
     store = C.CatalogStore(spark, fresh_folder(spark, "backfill_markets"))
     C.market_sync(store, lg.listing_parsed)
@@ -522,7 +536,7 @@ def incremental_sync(spark: SparkSession, data_dir: str, mode: str = "v2", from_
     FJ.chain_sync(store, lg.chain_logs, lg.block_times, mode, from_block, None, max_blocks)
     fills = store.fills()
     unmatched = lg.unmatched_token_ids(fills, catalog.tokens())
-    found, found_tokens = M.backfill_markets(lg.gamma_markets, lg.gamma_tokens, unmatched)
+    found, found_tokens = M.backfill_markets(lg.gamma_markets, lg.gamma_tokens, lg.table("gamma_responses"), unmatched)
     catalog.write_versions("markets", found, "condition_id")
     catalog.write_versions("tokens", found_tokens, "token_id")
     from .operators.trades import trades as build_trades

@@ -99,6 +99,21 @@ def test_held_back_blocks_follow_in_a_later_trigger(spark, scratch, times):
     assert stored() == set(range(1_001, 1_050))
 
 
+def test_repairs_follow_moved_changed_removed_and_late_logs(spark, scratch, times):
+    store = FJ.FillStore(spark, scratch)
+    first = [f.log() for f in series(6)]
+    later = [Fill(0).log(minutes=9, removed=True), Fill(1, block=9_000).log(minutes=9), Fill(2, fee=1, block=1_002).log(minutes=9),
+             Fill(3, block=1_003).log(minutes=9), Fill(7, block=1_007).log(minutes=9), Fill(8, block=9_000).log(minutes=9)]
+    store.append_new(L.decode_fills(logs_frame(spark, first), times, "all"), "one")
+    current = L.decode_fills(logs_frame(spark, first + later), times, "all")
+    found = {int(r["transaction_hash"], 16): (r["action"], r["block_number"]) for r in store.repair(current, 2_000).collect()}
+    assert found == {0: ("delete", 1_000), 1: ("update", 9_000), 2: ("update", 1_002), 7: ("insert", 1_007)}
+    assert rows_of(store.fills()) == rows_of(current.where(F.col("log_index") != 8))
+    assert store.repair(current, 2_000).count() == 0
+    assert store.repair(current, 10_000).count() == 1
+    assert rows_of(store.fills()) == rows_of(current)
+
+
 def test_replay_report_equals_loads_never_stopped(spark, scratch, times):
     logs = logs_frame(spark, [f.log() for f in series(100)] + [Fill(k, "v1", block=1_010).log() for k in range(200, 204)])
     rows = {r["stream"]: tuple(r)[1:] for r in FJ.replay_report(FJ.FillStore(spark, f"{scratch}/stopped"), logs, times).collect()}

@@ -105,3 +105,15 @@ def test_lookup_fields_and_fallbacks(spark):
     assert set(got) == {"b", "c"}
     assert (got["b"]["market_slug"], got["b"]["neg_risk"], got["b"]["minimum_order_size"]) == ("rain", True, 15.0)
     assert sorted((t["token_id"], t["outcome"]) for t in M.zip_gamma_tokens(parsed).collect()) == [("81", "Wet"), ("82", None)]
+
+
+def test_backfill_takes_every_market_of_responses_that_were_asked_for_unmatched_tokens(spark):
+    market = lambda condition, *tokens: {"conditionId": condition, "clobTokenIds": list(tokens), "outcomes": ["Wet", "Dry"]}
+    bodies = [json.dumps(m) for m in ([market("a", "5"), market("b", "6")], [market("c", "5")], [market("b", "7"), market("d")])]
+    responses = spark.createDataFrame([(k, WHEN, ids, 200, body) for k, (ids, body) in enumerate(zip((["5"], ["05", None], ["9", "5"]), bodies))], GAMMA_RESPONSES)
+    parsed = M.parse_lookup_payloads(scan_lookup_responses(responses))
+    run = lambda *ids: M.backfill_markets(M.normalize_gamma_markets(parsed), M.zip_gamma_tokens(parsed), responses, spark.createDataFrame([(i,) for i in ids], "token_id string"))
+    markets, tokens = run("5")
+    assert {r["condition_id"] for r in markets.collect()} == {"a", "b", "d"}
+    assert {(r["token_id"], r["condition_id"]) for r in tokens.collect()} == {("5", "a"), ("7", "b")}
+    assert run("6")[0].count() == 0
