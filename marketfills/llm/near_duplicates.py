@@ -102,11 +102,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     alone = equal.select(F.col("unit").alias("id"))
     units = written(able.join(alone, "id", "left_semi").withColumn("group_key", F.xxhash64("n", "prefix")), "units")
 
-    groups = units.groupBy("n", "group_key").agg(F.min("id").alias("group"))
+    groups = units.groupBy("n", "group_key").agg(F.min("id").alias("group"), F.count("*").alias("members"))
     members = units.select("id", "n", "group_key").join(groups, ["n", "group_key"]).select("id", "group")
-    heads = units.join(groups.select(F.col("group").alias("id")), "id", "left_semi")
-    postings = written(heads.select(F.col("id").alias("group"), "n", F.explode(F.arrays_zip("prefix", "places")).alias("p")).select("group", "n", F.col("p.prefix").alias("gram"), F.col("p.places").alias("place")), "postings")
-    first = postings.groupBy("gram").agg(F.min(F.struct("group", "n")).alias("head"), F.count("*").alias("held")).where("held > 1")
+    heads = units.join(groups.select(F.col("group").alias("id"), "members"), "id")
+    postings = written(heads.select(F.col("id").alias("group"), "n", "members", F.explode(F.arrays_zip("prefix", "places")).alias("p")).select("group", "n", "members", F.col("p.prefix").alias("gram"), F.col("p.places").alias("place")), "postings")
+    first = postings.groupBy("gram").agg(F.min(F.struct("group", "n")).alias("head"), F.sum("members").alias("held")).where("held > 1")
     similar = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
     pairs = postings.join(first, "gram").where((F.col("group") > F.col("head.group")) & similar(F.col("n"), F.col("head.n")))
     pairs = pairs.select(F.col("head.group").alias("a"), F.col("group").alias("b")).union(members.where("id > `group`").select(F.col("group").alias("a"), F.col("id").alias("b")))

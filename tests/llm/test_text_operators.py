@@ -66,6 +66,16 @@ def test_near_duplicate_classes_equal_all_pairs(docs, none):
     assert near_duplicates.near_duplicate_classes(none).count() == 0
 
 
+def test_members_of_one_group_link_with_each_other(spark):
+    """All three short texts share one rare shingle that no other group holds; only the last two are alike."""
+    run = lambda letter, first=1: " ".join(f"{letter}{k}" for k in range(first, 6))
+    texts = [f"{run('p')} {run('x')} ua", f"{run('p')} {run('y')} ub", f"{run('p')} {run('y')} uc"]
+    texts += [" ".join([run("p", 2), run("yx"[k % 2]), *(f"own{k}_{i}" for i in range(40))]) for k in range(8)]
+    table = spark.createDataFrame([(k, t) for k, t in enumerate(texts, 1)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_classes(table).collect()}
+    assert got == {k: 2 if k == 3 else k for k in range(1, 12)}
+
+
 def test_backoff_scores_equal_plain_counting(docs, none):
     texts = {k: words(t) for k, t in enumerate(odd_texts())}
     single, pairs = (Counter(g for w in texts.values() for g in grams(w)) for grams in (list, lambda w: list(zip(w, w[1:]))))
