@@ -86,7 +86,7 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document's words are, given all other documents."""
-    scores = backoff_scores(_table(spark, data_dir, "documents"))
+    scores = backoff_scores(_table(spark, data_dir, "documents"), order=3)
     return scores.withColumn("mean_log_score", F.col("log_score") / F.greatest("n_words", F.lit(1)))
 
 

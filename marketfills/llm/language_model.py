@@ -59,7 +59,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 longer, context = held[m], held[m - 1][: n - m]
                 hit = longer > 0
                 score[m:] = np.where(hit, longer / np.maximum(context, 1), backoff * score[m:])
-                seen = int(hit.sum())
+                seen = int(hit.sum()) if m == order - 1 else 0
             rows.append((n, seen, float(np.log(score).sum())))
         n, seen, score = zip(*rows)
         return table_of(SCORES, id=chunk.column("id"), n_words=n, n_seen=seen, log_score=score)

@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from marketfills.llm import byte_bpe, hilbert_shards, language_model, line_quality, mixing, near_duplicates, toxicity
+from marketfills.llm import byte_bpe, hilbert_shards, jobs, language_model, line_quality, mixing, near_duplicates, toxicity
 
 SCHEMA = "doc_id long, text string, source string, id string, chunk int, shard int"
 
@@ -92,6 +92,16 @@ def test_backoff_scores_equal_plain_counting(docs, none):
     assert language_model.backoff_scores(none).count() == 0
 
 
+def test_likelihood_depends_on_more_than_neighbouring_pairs(spark, scratch):
+    """The first two texts differ only in whether their three words stand together elsewhere."""
+    texts = ["a b c", "d b e"] + ["a b c", "d b f", "g b e"] * 2 + ["q r"] * 2
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: (r.n_seen, r.log_score) for r in jobs.score_document_likelihood(spark, scratch).collect()}
+    assert got[0] == (1, pytest.approx(math.log(2 / 25)))
+    assert got[1] == (0, pytest.approx(math.log(2 / 25 * 0.4 * 2 / 7)))
+    assert got[8][0] == 0
+
+
 def test_mix_reaches_targets(spark, docs, none):
     assert mixing.mix_to_weights(none).count() == 0
     r = random.Random(4)
