@@ -12,7 +12,7 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -188,7 +188,8 @@ class WordwiseEncoder:
     follows or precedes another character than white space, so such pieces are
     encoded once each; other texts go to the library whole. New pieces go there end
     to end: each begins with its only space, so the ids whose entries begin with one
-    tell where the pieces part.
+    tell where the pieces part. Pieces without a word right after the space go there
+    one by one, since an entry of white space could reach into their neighbours.
     """
 
     def __init__(self, vocabulary: str, remembered: int = 1_000_000):
@@ -204,10 +205,10 @@ class WordwiseEncoder:
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: set[str]) -> None:
-        first = [piece for piece in pieces if piece[0] != " "]
-        self.memory.update(zip(first, (ids.tobytes() for ids in self._whole(first))))
-        later = [piece for piece in pieces if piece[0] == " "]
+    def _learn(self, pieces: Collection[str]) -> None:
+        later = [piece for piece in pieces if piece[0] == " " and piece[1:2].strip()]
+        alone = list(set(pieces).difference(later))
+        self.memory.update(zip(alone, (ids.tobytes() for ids in self._whole(alone))))
         if later:
             ids = self._whole(["".join(later)])[0]
             packed, cuts = ids.tobytes(), [*(np.flatnonzero(self.begins[ids]) * 4).tolist(), len(ids) * 4]

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -73,6 +74,18 @@ def test_rising_sequences_come_back():
     assert len(token_files.EliasFano.of(np.arange(0, 10**6, 100)).to_bytes()) < 10**4 * 1.3
 
 
+def test_pieces_of_white_space_keep_their_own_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.WordwiseEncoder(file.read())
+    pieces = [" \u00a0", " \u00a0\nd", " ", " a\n", " b", " \u00a0e", " c\u00a0"]
+    for order in permutations(pieces, 3):
+        encoder.memory.clear()
+        encoder._learn(order)
+        assert {p: np.frombuffer(ids, np.uint32).tolist() for p, ids in encoder.memory.items()} == {p: library.encode(p, add_special_tokens=False).ids for p in order}
+
+
 def test_token_files_read_back(spark):
     path, r = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(6)
     texts = [None, "", "<|endoftext|>", "a \n b", "word " * 5_000] + ["".join(r.choice("ab é\n 1.") for _ in range(r.randint(0, 90))) for _ in range(200)]
