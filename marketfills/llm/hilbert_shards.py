@@ -41,12 +41,25 @@ def curve_position(cell: tuple[int, ...], bits: int) -> int:
     return position
 
 
-def _code(df: DataFrame, name: str) -> Column:
-    """An order-keeping number for a value; text counts by its first seven bytes."""
-    if isinstance(df.schema[name].dataType, NumericType):
-        return F.col(name).cast("double")
-    start = F.hex(F.substring(F.col(name).cast("string").cast("binary"), 1, 7))
-    return F.conv(F.rpad(start, 14, "0"), 16, 10).cast("double")
+def _value(df: DataFrame, name: str) -> Column:
+    """What a dimension is ordered by: its number, or its whole text."""
+    return F.col(name).cast("double" if isinstance(df.schema[name].dataType, NumericType) else "string")
+
+
+def _text_bounds(df: DataFrame, value: Column, parts: int) -> list[str | None]:
+    """The texts that end the first ``parts`` - 1 of ``parts`` ranges of about equal row counts.
+
+    Distinct texts are sorted in ranges of their own, so no task holds them all.
+    """
+    counts = df.select(value.alias("value")).where("value is not null").groupBy("value").agg(F.count("*").alias("rows"))
+    ranged = written(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()), "texts")
+    sums = ranged.groupBy("range").agg(F.sum("rows").alias("held"))
+    before = F.coalesce(F.sum("held").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum("held").over(Window.partitionBy(F.lit(1)))
+    within = F.sum("rows").over(Window.partitionBy("range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    summed = ranged.join(F.broadcast(sums.select("range", before.alias("before"), total.alias("total"))), "range")
+    reached = summed.select("value", ((F.col("before") + within) * parts).alias("reached"), "total")
+    return list(reached.agg(*[F.min(F.when(F.col("reached") >= F.col("total") * k, F.col("value"))) for k in range(1, parts)]).first())
 
 
 def hilbert_shards(df: DataFrame, id_col: str, dimensions: list[str], shards: int, bits: int = 4, slice_rows: int = 100_000) -> DataFrame:
@@ -59,12 +72,14 @@ def hilbert_shards(df: DataFrame, id_col: str, dimensions: list[str], shards: in
     """
     kept = [c for c in df.columns if c not in ("shard", "slot")]
     parts = 2**bits
-    codes = [_code(df, name) for name in dimensions]
-    stats = df.agg(F.count("*"), *[F.percentile_approx(code, [k / parts for k in range(1, parts)], 10_000) for code in codes]).first()
-    total = stats[0]
+    values = {name: _value(df, name) for name in dimensions}
+    numbers = [name for name in values if isinstance(df.schema[name].dataType, NumericType)]
+    total, *stats = df.agg(F.count("*"), *[F.percentile_approx(values[name], [k / parts for k in range(1, parts)], 10_000) for name in numbers]).first()
+    ends = dict(zip(numbers, stats))
     cell = F.lit(0)
-    for code, bounds in zip(codes, stats[1:]):
-        part = sum((F.coalesce(code > F.lit(b), F.lit(False)).cast("int") for b in bounds or []), F.lit(0))
+    for name, value in values.items():
+        bounds = ends[name] if name in ends else _text_bounds(df, value, parts)
+        part = sum((F.coalesce(value > F.lit(b), F.lit(False)).cast("int") for b in bounds or []), F.lit(0))
         cell = cell * parts + part
     along = ",".join(str(curve_position(c, bits)) for c in product(range(parts), repeat=len(dimensions)))
     placed = df.select(F.struct(*kept).alias("row"), F.element_at(F.expr(f"array({along})"), cell + 1).alias("cell"),

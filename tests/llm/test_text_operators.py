@@ -156,6 +156,13 @@ def test_shards_are_even_and_gapless(docs, none):
     assert hilbert_shards.hilbert_shards(none, "doc_id", ["source", "chunk"], shards=7).count() == 0
 
 
+def test_shards_part_texts_that_begin_alike(spark):
+    rows = [(k, f"https://site.example/{k % 8}") for k in range(800)]
+    table = spark.createDataFrame(rows, "doc_id long, source string")
+    held = hilbert_shards.hilbert_shards(table, "doc_id", ["source", "doc_id"], shards=8, bits=3).groupBy("shard").agg(F.count_distinct("source").alias("n"))
+    assert max(r.n for r in held.collect()) < 8
+
+
 def labelled(spark, make, count=600):
     r = random.Random(5)
     rows = [(k, *make(r, k % 3 == 0)) for k in range(count)]
