@@ -174,10 +174,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, keep, id_col
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, keep, id_col: str = "doc_id", text_col: str = "text", label: str = "quality",
-                  sample_rows: int = 3_000, sample_chars: int = 20_000) -> LineModel:
-    """A model from a bounded sample of labelled texts: at most ``sample_rows`` of
-    them, of which training reads the first ``sample_chars`` characters."""
-    sample = labelled_sample(docs, labels, label, keep, id_col, text_col, sample_rows).select("id", F.substring("text", 1, sample_chars).alias("text"), "y")
+                  sample_rows: int = 3_000) -> LineModel:
+    """A model from at most ``sample_rows`` labelled texts, each read whole."""
+    sample = labelled_sample(docs, labels, label, keep, id_col, text_col, sample_rows).select("id", "text", "y")
     rows = sorted(sample.collect())
     return train([r.text for r in rows], np.array([r.y for r in rows], float))
 

@@ -200,3 +200,14 @@ def test_quality_on_held_out_texts(spark, docs):
     model = line_quality.train_quality(texts, labels, lambda i: i % 4 != 0, label="y")
     assert held_out_errors(texts, labels, line_quality.good_probability(F.col("text"), model)) < 0.02
     assert docs.select(line_quality.good_probability(F.col("text"), model).alias("p")).where("p between 0 and 1").count() == docs.count()
+
+
+def test_quality_learns_from_late_lines(spark):
+    """Bad texts differ from good ones only after their first 20,000 characters."""
+    def make(r, bad):
+        line = lambda mark: " ".join(r.choice(["river", "stone", "cloud", "garden"]) + mark for _ in range(150))
+        return "\n".join([line("") for _ in range(26)] + [line("#%" * bad) for _ in range(60)]), int(not bad)
+
+    texts, labels = labelled(spark, make, 60)
+    model = line_quality.train_quality(texts, labels, lambda i: i % 4 != 0, label="y")
+    assert held_out_errors(texts, labels, line_quality.good_probability(F.col("text"), model)) == 0
