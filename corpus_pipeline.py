@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 ``STAGES`` names the steps in order. Each takes the documents that the step before
-left and returns those that go on, with the columns of ``documents``; the last
-returns token ids.
+left, read from files, and returns those that go on, with the columns of
+``documents``; the last returns token ids. Ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from marketfills.llm.jobs import THRESHOLD, quality_model, tokenizer_file, toxic
 from marketfills.llm.line_quality import good_probability
 from marketfills.llm.mixing import mix_to_weights
 from marketfills.llm.near_duplicates import near_duplicate_classes
-from marketfills.llm.shared import written
+from marketfills.llm.shared import with_row_key, written
 from marketfills.llm.toxicity import toxic_probability
 
 
@@ -32,15 +32,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every class of near copies."""
-    classes = near_duplicate_classes(docs)
-    return docs.join(classes.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every class of near copies, one without an id only if none has one."""
+    keyed = with_row_key(docs)
+    classes = written(near_duplicate_classes(keyed, "row_key").select("row_key", "component_id"), "classes")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = classes.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(rank)["row_key"].alias("row_key"))
+    dropped = classes.join(kept, "row_key", "left_anti").select("row_key")
+    return keyed.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: up to three times, or not at all."""
-    copies = mix_to_weights(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    keyed = with_row_key(docs)
+    copies = mix_to_weights(keyed, "row_key").where("copies > 0").select("row_key", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return keyed.join(copies, "row_key").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

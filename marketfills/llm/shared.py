@@ -23,6 +23,18 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs``, a table read from files, with a ``row_key`` of its own for every row.
+
+    The key counts the files by name and the rows within each, so every read of the
+    same files gives a row the same key, whatever its columns hold.
+    """
+    paths = sorted(r.file_path for r in docs.select("_metadata.file_path").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "row_file long, row_path string")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("row_path"), F.col("_metadata.row_index").alias("row_index"))
+    return placed.join(F.broadcast(files), "row_path").select(*docs.columns, (F.shiftleft("row_file", 40) + F.col("row_index")).alias("row_key"))
+
+
 def text_bytes(docs: DataFrame, text_col: str = "text") -> int:
     """Bytes of all texts together; operators derive their number of partitions from it."""
     return docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
