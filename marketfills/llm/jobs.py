@@ -19,8 +19,12 @@ from .language_model import backoff_scores
 from .line_quality import LineModel, good_probability, train_quality
 from .mixing import mix_to_weights
 from .near_duplicates import near_duplicate_classes
+from .phrases import collocations
+from .piece_bpe import decode_pieces, encode_pieces
 from .token_files import read_token_files, wordwise_encoder, write_token_files
+from .shared import written
 from .toxicity import Lexicon, toxic_probability, train_toxicity
+from .whitening import fit_whitening, identity_error, on_grid, whiten
 
 #: From this probability on, a document counts as toxic, or as good.
 THRESHOLD = 0.3
@@ -112,3 +116,26 @@ def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors found for every fiftieth one."""
     return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def encode_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    path = tokenizer_file("piece_bpe_32k.model")
+    coded = decode_pieces(encode_pieces(_table(spark, data_dir, "documents"), path), path)
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations(_table(spark, data_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's first 32 whitened components, one row each, with checks of the whole fit."""
+    points = on_grid(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", steps=64, offset=1_000_000)
+    model = fit_whitening(points)
+    rows = written(whiten(points, model, components=32), "whitened")
+    explained = F.lit(model.explained).cast("array<double>")
+    return rows.select(F.col("id").alias("vec_id"), "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(identity_error(rows)).alias("identity_error"))
