@@ -1,8 +1,9 @@
 """Collocations: phrases of two to four words that occur more often together than apart.
 
-Every task counts its texts in a burst trie over word ids and gives it up as sorted
-runs of phrases, which Spark sends to partitions of the phrase space and adds up
-there. Two passes keep the runs short. The first counts words and pairs. A longer
+Every task counts its texts in burst tries over word ids. When they hold too much, whole
+subtrees leave as sorted runs, cut for the partitions of the phrase space, where the
+runs of all tasks are merged. A frequent first word is spread over all partitions,
+since its second word counts too. Two passes keep the runs short. The first counts words and pairs. A longer
 phrase can only be frequent if all its pairs are, so the second counts phrases whose
 pairs are all marked in a bitmap of the frequent ones. The bitmap has a fixed size:
 two pairs may share a mark, which costs a needless count but changes no result.
@@ -10,8 +11,10 @@ two pairs may share a mark, which costs a needless count but changes no result.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +23,24 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .shared import written
+from .shared import text_bytes, written
 from .textgrams import mix
 
 #: Bits of the bitmap of frequent pairs (32 MB).
 MARKS = 1 << 28
-#: Entries of one hash container, and of all that a task holds; words that it numbers.
-FULL, HELD, NUMBERED = 1 << 15, 2_000_000, 1_000_000
-#: Characters of text that are counted at once.
-BLOCK = 4_000_000
+#: Entries of one hash container, and of all that a task holds, numbered words included.
+FULL, HELD = 1 << 13, 1_500_000
+#: Characters of text that are counted at once, and bytes of text for each partition of the merge.
+BLOCK, PART_BYTES, LEAST_PARTS = 4_000_000, 12_000_000, 48
 
-RUNS = "lang string, phrase string, words int, n long"
+RUNS = "lang string, words int, part int, phrases binary, counts binary"
+COUNTS = "lang string, words int, phrase string, n long"
 
 _FOLD = bytearray(range(256))
 _FOLD[65:91] = range(97, 123)
 for _c in b".,;:!?\n\v\f\r":
     _FOLD[_c] = 10
+_FOLD[9] = 32
 
 
 class BurstTrie:
@@ -57,39 +62,40 @@ class BurstTrie:
         cuts = np.searchsorted(place[order], np.arange(1, len(self.containers)))
         for container, part in zip(self.containers, np.split(phrases[order], cuts)):
             container.update(part.tolist())
-        while max(map(len, self.containers)) > FULL:
+        if max(map(len, self.containers)) > FULL:
             self._burst()
 
     def _burst(self) -> None:
         bounds, containers = [], []
-        for k, container in enumerate(self.containers):
-            if k:
-                bounds.append(self.bounds[k - 1])
-            if len(container) > FULL:
-                middle = int(np.median(np.fromiter(container, np.int64, len(container))))
-                first = middle >> 32 << 32
-                middle = first if min(container) < first else middle
-                halves = Counter(), Counter()
-                for phrase, n in container.items():
-                    halves[phrase >= middle][phrase] = n
-                bounds.append(middle)
-                containers.extend(halves)
-            else:
+        for low, container in zip([None, *self.bounds.tolist()], self.containers):
+            if len(container) <= FULL:
+                bounds.append(low)
                 containers.append(container)
-        self.bounds, self.containers = np.array(bounds, np.int64), containers
-
-    def spill(self, left: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Empty the largest containers until at most ``left`` entries remain; phrases come sorted, with their counts."""
-        held = len(self)
+                continue
+            phrases, counts = _sorted(container)
+            middle = phrases[FULL // 2 :: FULL // 2]
+            first = middle >> 32 << 32
+            cuts = np.unique(np.searchsorted(phrases, np.where(first > phrases[0], first, middle)))
+            bounds += [low, *phrases[cuts].tolist()]
+            containers += [Counter(dict(zip(p.tolist(), n.tolist()))) for p, n in zip(np.split(phrases, cuts), np.split(counts, cuts))]
+        self.bounds, self.containers = np.array(bounds[1:], np.int64), containers
+
+    def spill(self, left: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Empty the largest containers until at most ``left`` entries remain; returns their phrases, sorted, and counts."""
+        held, spilled = len(self), {}
         for container in sorted(self.containers, key=len, reverse=True):
-            if held <= left or not container:
+            if held <= left:
                 break
-            phrases = np.fromiter(container, np.int64, len(container))
-            counts = np.fromiter(container.values(), np.int64, len(container))
-            order = np.argsort(phrases)
             held -= len(container)
+            spilled.update(container)
             container.clear()
-            yield phrases[order], counts[order]
+        return _sorted(spilled)
+
+
+def _sorted(container: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    phrases = np.fromiter(container, np.int64, len(container))
+    order = np.argsort(phrases)
+    return phrases[order], np.fromiter(container.values(), np.int64, len(container))[order]
 
 
 class Numbers(dict):
@@ -100,9 +106,9 @@ class Numbers(dict):
         return number
 
 
-def _mark(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Each pair's place in the bitmap, from its words' hashes."""
-    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second) % np.uint64(MARKS)
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hash of two words, or of a phrase and the word after it, from their hashes."""
+    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
@@ -113,87 +119,115 @@ class _PhraseCounter:
     """Counts one language's phrases within a task: words and pairs, or, given the
     bitmap of frequent pairs, phrases of three and four words."""
 
-    def __init__(self, lang: str, marks: np.ndarray | None):
-        self.lang, self.marks = lang, marks
+    def __init__(self, lang: str, marks: np.ndarray | None, parts: int):
+        self.lang, self.marks, self.parts = lang, marks, parts
         self._restart()
 
     def _restart(self) -> None:
-        self.words, self.pairs = Numbers({b".": 0}), Numbers()
-        self.hashes = np.zeros(0, np.uint64)
+        self.words, self.pairs, self.hashes = Numbers({b".": 0}), Numbers(), np.zeros(0, np.uint64)
         self.single, self.tries = Counter(), {k: BurstTrie() for k in ((2,) if self.marks is None else (3, 4))}
 
-    def add(self, texts: list[str]) -> Iterator[pa.RecordBatch]:
-        folded = "\n".join(texts).encode().translate(bytes(_FOLD)).replace(b"\n", b" . ").split()
-        ids = np.fromiter(map(self.words.__getitem__, folded), np.int64, len(folded))
+    def __len__(self) -> int:
+        return len(self.words) + len(self.pairs) + sum(map(len, self.tries.values()))
+
+    def add(self, texts: list[str]) -> None:
+        folded = "\n".join(texts).encode().translate(bytes(_FOLD)).replace(b"\n", b" . ")
+        found = pc.split_pattern(pa.array([folded], pa.large_binary()), b" ").flatten().dictionary_encode()
+        distinct = [self.words[word] if word else -1 for word in found.dictionary.to_pylist()]
+        ids = np.array(distinct, np.int64)[found.indices.to_numpy()]
+        ids = ids[ids >= 0]
+        self.hashes = np.concatenate([self.hashes, _hashes(list(islice(self.words, len(self.hashes), None)))])
         both = (ids[:-1] > 0) & (ids[1:] > 0)
         if self.marks is None:
-            self.single.update(ids[ids > 0].tolist())
+            number, n = np.unique(ids[ids > 0], return_counts=True)
+            self.single.update(dict(zip(number.tolist(), n.tolist())))
             self.tries[2].add((ids[:-1] << 32 | ids[1:])[both])
-        else:
-            if len(self.words) > len(self.hashes):
-                self.hashes = np.concatenate([self.hashes, _hashes(list(self.words)[len(self.hashes) :])])
-            at = _mark(self.hashes[ids[:-1]], self.hashes[ids[1:]])
-            both &= (self.marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            pair = np.zeros(len(both), np.int64)
-            pair[both] = np.fromiter(map(self.pairs.__getitem__, (ids[:-1] << 32 | ids[1:])[both].tolist()), np.int64, int(both.sum()))
-            three = both[:-1] & both[1:]
-            self.tries[3].add((pair[:-1] << 32 | ids[2:])[three])
-            self.tries[4].add((pair[:-2] << 32 | pair[2:])[three[:-1] & three[1:]])
-        if len(self.words) + len(self.pairs) > NUMBERED:
-            yield from self.close()
-        elif sum(map(len, self.tries.values())) > HELD:
-            yield from self._runs(HELD // 4)
+            return
+        at = _joined(self.hashes[ids[:-1]], self.hashes[ids[1:]]) % np.uint64(MARKS)
+        both &= (self.marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        pair = np.zeros(len(both), np.int64)
+        pair[both] = np.fromiter(map(self.pairs.__getitem__, (ids[:-1] << 32 | ids[1:])[both].tolist()), np.int64, int(both.sum()))
+        three = both[:-1] & both[1:]
+        self.tries[3].add((pair[:-1] << 32 | ids[2:])[three])
+        self.tries[4].add((pair[:-2] << 32 | pair[2:])[three[:-1] & three[1:]])
+
+    def shrink(self) -> Iterator[pa.RecordBatch]:
+        """Give up the largest subtrees, or everything once most entries are numbered words."""
+        held = sum(map(len, self.tries.values()))
+        yield from self._runs(held // 4) if 2 * held > len(self) else self.close()
 
     def close(self) -> Iterator[pa.RecordBatch]:
         """Everything counted so far. The numbers of words start anew."""
         yield from self._runs(0)
         if self.single:
-            words = pa.array(list(self.words), pa.binary()).take(pa.array(list(self.single)))
-            yield self._run(words, 1, np.array(list(self.single.values())))
-            yield self._run(pa.nulls(1, pa.binary()), 0, np.array([self.single.total()]))
+            number, n = _sorted(self.single)
+            yield self._run((number,), n)
+            yield self._run((), np.array([n.sum()]))
         self._restart()
 
     def _runs(self, left: int) -> Iterator[pa.RecordBatch]:
-        words, pairs = pa.array(list(self.words), pa.binary()), np.fromiter(self.pairs, np.int64, len(self.pairs))
-        word = lambda ids: words.take(pa.array(ids))
-        pair = lambda ids: (word(pairs[ids] >> 32), word(pairs[ids] & 0xFFFFFFFF))
+        pairs = np.fromiter(self.pairs, np.int64, len(self.pairs))
+        pair = lambda numbers: (pairs[numbers] >> 32, pairs[numbers] & 0xFFFFFFFF)
         for k, trie in self.tries.items():
-            for phrases, counts in trie.spill(left):
-                first, second = phrases >> 32, phrases & 0xFFFFFFFF
-                parts = (word(first), word(second)) if k == 2 else (*pair(first), word(second)) if k == 3 else (*pair(first), *pair(second))
-                yield self._run(pc.binary_join_element_wise(*parts, b" "), k, counts)
-
-    def _run(self, phrases: pa.Array, words: int, counts: np.ndarray) -> pa.RecordBatch:
-        n = len(phrases)
-        return pa.record_batch([pa.repeat(pa.scalar(self.lang), n), phrases.cast(pa.string()), pa.repeat(pa.scalar(words, pa.int32()), n), pa.array(counts, pa.int64())],
-                               names=["lang", "phrase", "words", "n"])
-
-
-def _counted(texts: DataFrame, least: int, marks: bytes | None = None) -> DataFrame:
-    """``RUNS`` of all texts added up, without phrases of fewer than ``least`` occurrences.
-
-    A null phrase of 0 words stands for the number of all words.
+            phrases, counts = trie.spill(left)
+            first, second = phrases >> 32, phrases & 0xFFFFFFFF
+            if len(phrases):
+                yield self._run((first, second) if k == 2 else (*pair(first), second) if k == 3 else (*pair(first), *pair(second)), counts)
+
+    def _run(self, words: tuple[np.ndarray, ...], counts: np.ndarray) -> pa.RecordBatch:
+        """``RUNS`` of phrases given by their words' numbers; no words stand for an empty phrase."""
+        part = (reduce(_joined, (self.hashes[w] for w in words)) if words else np.zeros(1, np.uint64)) % np.uint64(self.parts)
+        order = np.argsort(part, kind="stable")
+        held, begins = np.unique(part[order], return_index=True)
+        known = pa.array(list(self.words), pa.binary())
+        phrases = pc.binary_join_element_wise(*(known.take(pa.array(w[order])) for w in words), b" ") if words else pa.array([b""])
+        lists = pa.ListArray.from_arrays(pa.array([*begins, len(order)], pa.int32()), phrases)
+        n = len(held)
+        return pa.record_batch([pa.repeat(pa.scalar(self.lang), n), pa.repeat(pa.scalar(len(words), pa.int32()), n), pa.array(held.astype(np.int32)),
+                                pc.binary_join(lists, b"\n"), pa.array([c.tobytes() for c in np.split(counts[order], begins[1:])], pa.binary())],
+                               names=["lang", "words", "part", "phrases", "counts"])
+
+
+def _counted(texts: DataFrame, least: int, parts: int, marks: bytes | None = None) -> DataFrame:
+    """``COUNTS`` of all texts, without phrases of fewer than ``least`` occurrences.
+
+    An empty phrase of 0 words stands for the number of all words.
     """
     shared = texts.sparkSession.sparkContext.broadcast(marks)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters: dict[str, _PhraseCounter] = {}
         bitmap = None if shared.value is None else np.frombuffer(shared.value, np.uint8)
-        for batch in batches:
-            held: dict[str, list[str]] = {}
-            size = Counter()
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                held.setdefault(lang, []).append(text)
-                size[lang] += len(text)
-                if size[lang] > BLOCK:
-                    yield from counters.setdefault(lang, _PhraseCounter(lang, bitmap)).add(held.pop(lang))
-                    size[lang] = 0
-            for lang, some in held.items():
-                yield from counters.setdefault(lang, _PhraseCounter(lang, bitmap)).add(some)
+        for lang, some in _blocks(batches):
+            counters.setdefault(lang, _PhraseCounter(lang, bitmap, parts)).add(some)
+            while sum(map(len, counters.values())) > HELD:
+                yield from max(counters.values(), key=len).shrink()
         for counter in counters.values():
             yield from counter.close()
 
-    return texts.mapInArrow(run, RUNS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
+    def merge(runs: pa.Table) -> pa.Table:
+        phrases = pc.split_pattern(runs.column("phrases").cast(pa.large_binary()), b"\n").combine_chunks().flatten()
+        counts = np.frombuffer(b"".join(runs.column("counts").to_pylist()), np.int64)
+        total = pa.table({"phrase": phrases, "n": counts}).group_by("phrase").aggregate([("n", "sum")])
+        if runs.column("words")[0].as_py():
+            total = total.filter(pc.greater_equal(total.column("n_sum"), least))
+        same = lambda name: pa.repeat(runs.column(name)[0], len(total))
+        return pa.table({"lang": same("lang"), "words": same("words"), "phrase": total.column("phrase").cast(pa.large_string()).cast(pa.string()), "n": total.column("n_sum")})
+
+    return texts.mapInArrow(count, RUNS).groupBy("lang", "words", "part").applyInArrow(merge, COUNTS)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
+    """The texts by language, about ``BLOCK`` characters at a time."""
+    for batch in batches:
+        held, size = defaultdict(list), Counter()
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+            held[lang].append(text)
+            size[lang] += len(text)
+            if size[lang] > BLOCK:
+                yield lang, held.pop(lang)
+                del size[lang]
+        yield from held.items()
 
 
 def _pair_marks(pairs: DataFrame) -> bytes:
@@ -202,7 +236,7 @@ def _pair_marks(pairs: DataFrame) -> bytes:
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [phrase.encode().split(b" ") for phrase in batch.column("phrase").to_pylist()]
-            at = _mark(_hashes([w[0] for w in words]), _hashes([w[1] for w in words]))
+            at = _joined(_hashes([w[0] for w in words]), _hashes([w[1] for w in words])) % np.uint64(MARKS)
             yield pa.record_batch([pa.array(at.astype(np.int64))], names=["at"])
 
     bits = np.zeros(MARKS // 8, np.uint8)
@@ -227,8 +261,9 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     words, and an empty table gives an empty result.
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    short = written(_counted(texts, least), "short-phrases")
-    long = _counted(texts, least, _pair_marks(short.where("words = 2")))
+    parts = max(LEAST_PARTS, text_bytes(texts) // PART_BYTES)
+    short = written(_counted(texts, least, parts), "short-phrases")
+    long = _counted(texts, least, parts, _pair_marks(short.where("words = 2")))
     counts = written(short.union(long), "phrases")
     phrases = counts.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"))
 

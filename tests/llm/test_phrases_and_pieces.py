@@ -41,25 +41,26 @@ def rows():
     return [(r.choice(["en", "de", None]), text()) for _ in range(200)] + [("en", None), ("fr", ""), ("en", "one two " * 5000)]
 
 
-def test_collocations_equal_a_plain_count(spark, rows, monkeypatch):
+def test_collocations_equal_a_plain_count(spark, rows):
     docs = spark.createDataFrame([(*row, 1) for row in rows], "lang string, text string, phrase int")
     assert sorted(map(tuple, P.collocations(docs, least=5, most=40).collect())) == plain_collocations(rows, 5, 40)
     assert P.collocations(docs.limit(0)).count() == 0
 
 
-def test_runs_spilled_early_add_up(rows, monkeypatch):
-    texts = [text or "" for _, text in rows]
+def test_runs_spilled_early_add_up(spark, rows, monkeypatch):
+    """Tries that burst and spill at a few entries give the same runs in total."""
     totals = []
-    for full, held, numbered in ((P.FULL, P.HELD, P.NUMBERED), (3, 8, 10)):
-        for name, value in (("FULL", full), ("HELD", held), ("NUMBERED", numbered)):
-            monkeypatch.setattr(P, name, value)
+    for full, shrink in ((P.FULL, False), (3, True)):
+        monkeypatch.setattr(P, "FULL", full)
         total = Counter()
         for marks in (None, np.full(P.MARKS // 8, 255, np.uint8)):
-            counter = P._PhraseCounter("en", marks)
-            for run in [run for text in texts for run in counter.add([text])] + list(counter.close()):
-                assert run.column("phrase").null_count or run.column("words")[0].as_py() == 1 or len(run) <= full
+            counter, runs = P._PhraseCounter("en", marks, 7), []
+            for _, text in rows:
+                counter.add([text or ""])
+                runs += counter.shrink() if shrink else ()
+            for run in [*runs, *counter.close()]:
                 for row in run.to_pylist():
-                    total[row["phrase"]] += row["n"]
+                    total.update(dict(zip(((row["part"], p) for p in row["phrases"].split(b"\n")), np.frombuffer(row["counts"], np.int64).tolist())))
         totals.append(total)
     assert totals[0] == totals[1]
 
