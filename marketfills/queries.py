@@ -564,6 +564,15 @@ def stream_fills(spark: SparkSession, data_dir: str, mode: str = "v2", buffer: i
     return S.streamed_fills(spark, root)
 
 
+def stream_fills_multi_trigger(spark: SparkSession, data_dir: str, mode: str = "v2", buffer: int = 64) -> DataFrame:
+    """Let the landed logs arrive again day by day; returns the fills table with the day
+    on which each fill first was in it."""
+    lg = _ledger(spark, data_dir)
+    root = fresh_folder(spark, "stream_fills_multi_trigger")
+    S.replay_by_day(lg.chain_logs, root, lambda logs: S.stream_fills(logs, lg.block_times, f"{root}/fills", mode, buffer))
+    return S.streamed_fills(spark, f"{root}/fills", "promoted_on")
+
+
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = _ledger(spark, data_dir)
     root = fresh_folder(spark, "stream_hourly_volume")

@@ -1,10 +1,8 @@
 """Structured Streaming loads over landed files.
 
-Every stream is a file source processed with ``foreachBatch``. Each
-micro-batch first writes its landed rows to ``raw/batch=<id>`` with overwrite,
-so a batch replayed after a failure rewrites the same partition instead of
-adding a copy. Spark's checkpoint tracks which files were read; the tables
-below track what was derived from them.
+Every stream is a file source processed with ``foreachBatch``. Spark's checkpoint
+tracks which files were read; a trigger that runs again after a stop replaces the
+tables that it had written.
 
 * ``stream_fills`` promotes confirmed blocks (below the highest landed block
   minus a buffer) into the fills table, picking up held-back, late, corrected and
@@ -21,16 +19,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.constants import BASE_UNITS, REORG_BUFFER, resolve_mode, stream_name
 from ..functions.hexmath import strip_hex
 from ..jobs.catalog import CatalogStore
-from ..jobs.fills import BUCKET_BLOCKS, FILL_SCHEMA, FillStore
+from ..jobs.fills import FILL_SCHEMA
 from ..operators import logs as L
 from ..operators import metadata as M
 from ..plans.recipes import hour_of
-from ..session import path_exists
 from ..sources import landed
+from .landings import KEY, Landings, read, replace
+
+#: A key as one trigger left it: a live fill, a rejected log, or neither any more.
+OUTCOMES = T.StructType([*FILL_SCHEMA.fields, T.StructField("reject_reason", T.StringType()), T.StructField("live", T.BooleanType()), T.StructField("settled_on", T.DateType())])
 
 
 def file_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,44 +43,29 @@ def file_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
+def _outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The newest outcome of every key, with the day on which it first was a fill."""
+    landings = Landings(spark, root)
+    last = landings.last_commit()
+    rows = landings.earlier("outcomes", OUTCOMES, last.trigger + 1 if last else 0, list(range(landings.buckets)))
+    key = Window.partitionBy(*KEY)
+    rows = rows.withColumn("promoted_on", F.min(F.when(F.col("live"), F.col("settled_on"))).over(key))
+    return rows.withColumn("__rn", F.row_number().over(key.orderBy(F.desc("trigger")))).where("__rn = 1")
 
-def _raw_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        landed.CHAIN_LOGS.fields + [T.StructField("batch", T.LongType()), T.StructField("block_bucket", T.LongType())]
-    )
-
-
-def _land_batch(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Write a micro-batch to its own raw partition, split by block bucket;
-    return all raw rows."""
-    (
-        batch.select(*landed.CHAIN_LOGS.fieldNames())
-        .withColumn("block_bucket", F.floor(F.col("block_number") / BUCKET_BLOCKS).cast("long"))
-        .write.mode("overwrite")
-        .partitionBy("block_bucket")
-        .parquet(f"{root}/raw/batch={batch_id}")
-    )
-    return _read_or_empty(batch.sparkSession, f"{root}/raw", _raw_schema())
 
+def streamed_fills(spark: SparkSession, root: str, *extra: str) -> DataFrame:
+    """The fills table of ``stream_fills``; ``promoted_on`` can be had as an extra column."""
+    return _outcomes(spark, root).where("live").select(*FILL_SCHEMA.fieldNames(), *extra)
 
-def _streamed_schema():
-    from pyspark.sql import types as T
 
-    return T.StructType(FILL_SCHEMA.fields + [T.StructField("live", T.BooleanType()), T.StructField("batch", T.LongType())])
+def streamed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine of ``stream_fills``: each log whose latest confirmed landing is no fill, once."""
+    return _outcomes(spark, root).where("reject_reason is not null").select(*KEY, "block_number", "exchange", "reject_reason")
 
 
-def streamed_fills(spark: SparkSession, root: str) -> DataFrame:
-    """The fills table of ``stream_fills``: each key as its latest trigger left it."""
-    rows = _read_or_empty(spark, f"{root}/fills", _streamed_schema())
-    newest = Window.partitionBy("transaction_hash", "log_index").orderBy(F.desc("batch"))
-    return rows.withColumn("__rn", F.row_number().over(newest)).where("__rn = 1 AND live").select(*FILL_SCHEMA.fieldNames())
+def stream_progress(spark: SparkSession, root: str) -> DataFrame:
+    """One commit per trigger, with the columns of ``load_progress``."""
+    return Landings(spark, root).commits().select(F.col("trigger").alias("progress_id"), "stream", "next_block", "rows_inserted", "committed_at")
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s: float | None = None):
@@ -101,43 +88,47 @@ def stream_fills(
     """Stream landed logs into ``root``'s fills table, holding back the newest
     ``buffer`` blocks until a later trigger confirms them.
 
-    Per trigger: land the batch; the confirmed end is the highest landed block
-    minus ``buffer``; the keys to settle are those landed in this batch plus
-    those of held-back blocks the end has now passed. Their latest landing, over
-    all triggers, is decoded and written as the key's new state; a stored key that
-    no longer is a confirmed fill is written as gone. ``streamed_fills`` reads the
-    latest state per key, so a trigger that runs again changes nothing.
+    A trigger settles the keys that landed in it and the held-back ones whose block it
+    confirms. Their latest landing, over all triggers, decides whether a key is a fill,
+    a rejected log, or neither any more. ``streamed_fills`` reads the newest outcome per
+    key.
     """
     mode = resolve_mode(mode)
-    store = FillStore(logs.sparkSession, f"{root}/store")
-    stream = stream_name(mode)
+    landings = Landings(logs.sparkSession, root)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        raw = _land_batch(batch, root, batch_id)
-        head = raw.agg(F.max("block_number")).first()[0]
-        if head is None:
+    def process(batch: DataFrame, trigger: int) -> None:
+        landing = landings.take(batch, trigger, buffer)
+        if landing is None:
             return
-        end = int(head) - buffer
-        prev = store.progress().where(F.col("stream") == stream).agg(F.max("next_block")).first()[0]
-        keyed = raw.withColumn("transaction_hash", L.log_key_hash(F.col("transaction_hash"))).drop("block_bucket")
-        touched = keyed.where(F.col("batch") == batch_id)
-        if prev is not None:
-            touched = touched.union(keyed.where(F.col("block_number").between(int(prev), end - 1)))
-        latest = L.dedupe_by_key(L.versions_of(keyed, touched).drop("batch")).checkpoint(eager=True)
-        classified = L.classify_logs(L.select_contracts(latest.where(F.col("block_number") < end), mode)).checkpoint(eager=True)
-        store.quarantine_rows(L.rejected_logs(classified), f"stream-{batch_id}")
-        fills = L.attach_block_time(L.decoded_fills(classified), block_times).withColumn("live", F.lit(True))
-        key = ["transaction_hash", "log_index"]
-        stored = _read_or_empty(raw.sparkSession, f"{root}/fills", _streamed_schema()).where(F.col("batch") < batch_id).select(*key).distinct()
-        decoded_key = latest.withColumn("transaction_hash", F.concat(F.lit("0x"), strip_hex(F.col("transaction_hash")))).select(*key)
-        gone = stored.join(decoded_key, key, "left_semi").join(fills.select(*key), key, "left_anti").withColumn("live", F.lit(False))
-        fills.unionByName(gone, allowMissingColumns=True).write.mode("overwrite").parquet(f"{root}/fills/batch={batch_id}")
-        before = 0 if prev is None else store.progress().where(F.col("stream") == stream).agg(F.sum("rows_inserted")).first()[0]
-        held = streamed_fills(raw.sparkSession, root).count()
-        store.record_progress(stream, max(end, int(prev) if prev is not None else end), held - before)
-
-    builder = logs.writeStream.foreachBatch(process)
-    return _run(builder, f"{root}/checkpoint", available_now), store
+        confirmed = L.select_contracts(landing.latest.where(F.col("block_number") < landing.end), mode)
+        decoded = L.classify_logs(confirmed).join(block_times.select("block_number", "block_timestamp"), "block_number", "left")
+        decoded = decoded.withColumn("live", F.col("reject_reason").isNull())
+        name = F.concat(F.lit("0x"), strip_hex(F.col("transaction_hash"))).alias("transaction_hash")
+        gone = landing.prior.select(name, "log_index").join(confirmed.select(name, "log_index"), KEY, "left_anti").withColumn("live", F.lit(False))
+        outcomes = decoded.select(*FILL_SCHEMA.fieldNames(), "reject_reason", "live").unionByName(gone, allowMissingColumns=True)
+        path = f"{root}/outcomes/trigger={trigger}"
+        replace(outcomes.select("*", F.lit(landing.day).alias("settled_on"), landings.bucket().alias("bucket")), path, "bucket")
+        now = read(batch.sparkSession, path, OUTCOMES)
+        newest = Window.partitionBy(*KEY).orderBy(F.desc("trigger"))
+        before = landings.earlier("outcomes", OUTCOMES, trigger, landing.buckets).select(*KEY, "live", "trigger")
+        before = before.join(now.select(*KEY), KEY, "left_semi").withColumn("__rn", F.row_number().over(newest)).where("__rn = 1 AND live")
+        landings.commit(trigger, stream_name(mode), landing, now.where("live").count() - before.count())
+
+    return _run(logs.writeStream.foreachBatch(process), f"{root}/checkpoint", available_now)
+
+
+def replay_by_day(logs: DataFrame, root: str, start) -> None:
+    """Let landed logs arrive again, one UTC day at a time.
+
+    Each day's logs are written below ``root/landing`` and ``start(stream)`` then runs a
+    stream over that folder, which so takes one day per trigger.
+    """
+    day = F.to_date("landed_at")
+    for (today,) in logs.select(day.alias("day")).distinct().orderBy("day").collect():
+        begin = F.lit(today).cast("timestamp_ntz")
+        arrived = logs.where((F.col("landed_at") >= begin) & (F.col("landed_at") < begin + F.expr("INTERVAL 1 DAY")))
+        arrived.write.mode("append").parquet(f"{root}/landing")
+        start(file_stream(logs.sparkSession, f"{root}/landing", "chain_logs"))
 
 
 def _signed_contributions(fills: DataFrame, sign: int) -> DataFrame:
@@ -158,31 +149,30 @@ def stream_fill_changes(logs: DataFrame, block_times: DataFrame, root: str, mode
     added (n = +1), summed per (token, block)."""
     mode = resolve_mode(mode)
 
-    def decode(rows: DataFrame) -> DataFrame:
-        latest = L.dedupe_by_key(rows)
+    def decode(latest: DataFrame) -> DataFrame:
         return L.attach_block_time(L.decoded_fills(L.classify_logs(L.select_contracts(latest, mode))), block_times)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        raw = _land_batch(batch, root, batch_id)
-        keyed = raw.withColumn("transaction_hash", L.log_key_hash(F.col("transaction_hash")))
-        versions = L.versions_of(keyed, keyed.where(F.col("batch") == batch_id)).drop("block_bucket")
-        before = decode(versions.where(F.col("batch") < batch_id).drop("batch"))
-        after = decode(versions.where(F.col("batch") <= batch_id).drop("batch"))
+    landings = Landings(logs.sparkSession, root)
+
+    def process(batch: DataFrame, trigger: int) -> None:
+        landing = landings.take(batch, trigger)
+        if landing is None:
+            return
         delta = (
-            _signed_contributions(before, -1).unionByName(_signed_contributions(after, 1))
+            _signed_contributions(decode(landing.prior), -1).unionByName(_signed_contributions(decode(landing.latest), 1))
             .groupBy("token_id", "block_number", "block_timestamp")
             .agg(F.sum("n").alias("n"), F.sum("share_units").alias("share_units"), F.sum("cash_units").alias("cash_units"))
             .where((F.col("n") != 0) | (F.col("share_units") != 0) | (F.col("cash_units") != 0))
         )
-        delta.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+        replace(delta, f"{root}/changes/trigger={trigger}")
+        landings.commit(trigger, stream_name(mode), landing, 0)
 
-    builder = logs.writeStream.foreachBatch(process)
-    return _run(builder, f"{root}/checkpoint", available_now)
+    return _run(logs.writeStream.foreachBatch(process), f"{root}/checkpoint", available_now)
 
 
 def _changes(spark: SparkSession, root: str) -> DataFrame:
-    schema = "token_id string, block_number long, block_timestamp long, n long, share_units decimal(38,0), cash_units decimal(38,0), batch long"
-    return _read_or_empty(spark, f"{root}/changes", schema)
+    schema = "token_id string, block_number long, block_timestamp long, n long, share_units decimal(38,0), cash_units decimal(38,0), trigger long"
+    return read(spark, f"{root}/changes", schema)
 
 
 def hourly_volume_view(spark: SparkSession, root: str) -> DataFrame:
