@@ -66,6 +66,22 @@ def test_near_duplicate_classes_equal_all_pairs(docs, none):
     assert near_duplicates.near_duplicate_classes(none).count() == 0
 
 
+def test_large_groups_of_almost_linking_copies(spark, monkeypatch):
+    """Copies of one text with some words replaced: about half of the pairs reach the threshold."""
+    monkeypatch.setattr(near_duplicates, "TILE", 40)
+    r, base = random.Random(5), [f"w{k}" for k in range(60)]
+    texts = [[w if r.random() > 0.025 * (k % 3) else f"x{r.random()}" for w in base] for k in range(250)]
+    sets = [{tuple(t[i : i + 5]) for i in range(56)} for t in texts]
+    component = list(range(250))
+    for a, b in product(range(250), range(250)):
+        if a < b and component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((component[a], component[b]))
+            component = [low if c == high else c for c in component]
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    got = {row.doc_id: row.component_id for row in near_duplicates.near_duplicate_classes(table).collect()}
+    assert got == dict(enumerate(component)) and 3 < len(set(component)) < 200
+
+
 def test_members_of_one_group_link_with_each_other(spark):
     """All three short texts share one rare shingle that no other group holds; only the last two are alike."""
     run = lambda letter, first=1: " ".join(f"{letter}{k}" for k in range(first, 6))
