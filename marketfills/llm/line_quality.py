@@ -14,9 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .byte_bpe import _slices
 from .textgrams import hash_spans, raw_bytes, word_spans
 
 KINDS = 8
@@ -71,32 +73,43 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.column_stack([own, near / np.maximum(weight, 1)[:, None], np.ones(len(own))]), length.astype(float), at
 
 
-def _logsum(x: np.ndarray, axis: int) -> np.ndarray:
-    top = x.max(axis=axis, keepdims=True)
-    return np.squeeze(top, axis) + np.log(np.exp(x - top).sum(axis=axis))
+def _running(steps: np.ndarray) -> np.ndarray:
+    """A row of ones times the first matrix, the first two, and so on, up to a factor.
+
+    The chain is cut into about as many blocks as a block has matrices; all blocks
+    multiply at once, and one vector is then carried from block to block.
+    """
+    n = len(steps)
+    side = int(np.ceil(np.sqrt(n)))
+    blocks = np.concatenate([steps, np.tile(np.eye(2), (-n % side, 1, 1))]).reshape(-1, side, 2, 2)
+    for t in range(1, side):
+        product = blocks[:, t - 1] @ blocks[:, t]
+        blocks[:, t] = product / product.max((1, 2), keepdims=True)
+    carried, out = np.ones(2), np.empty(blocks.shape[:3])
+    for k, block in enumerate(blocks):
+        out[k] = carried @ block
+        carried = out[k, -1] / out[k, -1].sum()
+    return out.reshape(-1, 2)[:n]
 
 
 def marginals(scores: np.ndarray, at: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over all texts at once, longest first: the probability that
-    each line is good, and the expected number of moves between the two labels."""
-    size = np.diff(at)
-    order = np.argsort(-size, kind="stable")
-    first, size = at[:-1][order], size[order]
-    emit = np.column_stack([np.zeros(len(scores)), scores])
-    ahead, behind, expected = emit.copy(), np.zeros_like(emit), np.zeros((2, 2))
-    longest = int(size[0]) if len(size) else 0
-    live = [int(np.searchsorted(-size, -t, side="left")) for t in range(longest + 1)]
-    for t in range(1, longest):
-        here = first[: live[t]] + t
-        ahead[here] = emit[here] + _logsum(ahead[here - 1][:, :, None] + moves, 1)
-    for t in range(longest - 1, 0, -1):
-        here = first[: live[t]] + t
-        step = moves + (emit[here] + behind[here])[:, None, :]
-        behind[here - 1] = _logsum(step, 2)
-        joint = ahead[here - 1][:, :, None] + step
-        expected += np.exp(joint - _logsum(joint.reshape(len(here), 4), 1)[:, None, None]).sum(0)
-    both = ahead + behind
-    return np.exp(both[:, 1] - _logsum(both, 1)), expected
+    """Forward-backward over all texts as one chain: the probability that each line is
+    good, and the expected number of moves between the two labels.
+
+    A text's first line takes no notice of the line before it.
+    """
+    if not len(scores):
+        return np.zeros(0), np.zeros((2, 2))
+    emit = np.exp(np.column_stack([np.zeros(len(scores)), scores]) - np.maximum(scores, 0)[:, None])
+    steps = np.exp(moves - moves.max()) * emit[:, None, :]
+    first = np.zeros(len(scores), bool)
+    first[at[:-1][np.diff(at) > 0]] = True
+    steps[first] = emit[first][:, None, :]
+    ahead, behind = _running(steps), np.ones((len(scores), 2))
+    behind[:-1] = _running(steps[::-1].transpose(0, 2, 1))[-2::-1]
+    both = ahead * behind
+    joint = (ahead[:-1, :, None] * steps[1:] * behind[1:, None, :])[~first[1:]]
+    return both[:, 1] / both.sum(1), (joint / joint.sum((1, 2), keepdims=True)).sum(0)
 
 
 @dataclass
@@ -166,18 +179,28 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 150) -> LineModel:
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, keep, id_col: str, text_col: str, rows: int) -> DataFrame:
-    """At most ``rows`` labelled texts, chosen by a hash of their id among those that ``keep`` allows."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, keep, id_col: str, text_col: str, rows: int, most_bytes: int) -> DataFrame:
+    """``text`` and ``y`` of at most ``rows`` labelled ids and ``most_bytes`` of text.
+
+    Ids come in the order of their hash, from those that ``keep`` allows, and whole
+    texts are taken until the bytes are used up. Rows that share an id share its label.
+    """
     chosen = labels.where(F.col(label).isNotNull() & keep(F.col(id_col))).select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("y"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(rows)
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    sizes = texts.join(F.broadcast(chosen), "id").groupBy("id", "y").agg(F.sum(F.octet_length("text").cast("long") + 1).alias("size"))
+    used = F.sum("size").over(Window.orderBy(F.xxhash64("id"), "id"))
+    kept = sizes.where(F.col("size") <= most_bytes).withColumn("used", used).where(F.col("used") <= most_bytes)
+    return texts.join(F.broadcast(kept.select("id", "y")), "id").select("text", "y")
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, keep, id_col: str = "doc_id", text_col: str = "text", label: str = "quality",
-                  sample_rows: int = 3_000) -> LineModel:
-    """A model from at most ``sample_rows`` labelled texts, each read whole."""
-    sample = labelled_sample(docs, labels, label, keep, id_col, text_col, sample_rows).select("id", "text", "y")
-    rows = sorted(sample.collect())
+                  sample_rows: int = 3_000, sample_bytes: int = 8_000_000) -> LineModel:
+    """A model from at most ``sample_rows`` labelled ids and ``sample_bytes`` of text, each text read whole.
+
+    The driver holds the sample and, while it trains, about ten times as much.
+    """
+    rows = sorted(labelled_sample(docs, labels, label, keep, id_col, text_col, sample_rows, sample_bytes).collect())
     return train([r.text for r in rows], np.array([r.y for r in rows], float))
 
 
@@ -189,7 +212,8 @@ def good_probability(text: Column, model: LineModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [model.score(texts.slice(a, 200)) for a in range(0, len(texts), 200)]
+        sizes = pa.compute.binary_length(texts).fill_null(0).to_pylist()
+        parts = [model.score(texts.slice(a, b - a)) for a, b in _slices(sizes, 1_000_000)]
         return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
     return score(text)

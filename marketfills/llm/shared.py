@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import fresh_folder
 
+#: So many file names are sent to every executor (about 20 MB); more are joined by shuffling.
+BROADCAST_FILES = 100_000
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -24,15 +27,18 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs``, a table read from files, with a ``row_key`` of its own for every row.
+    """Every row of ``docs``, a table read from files, as ``row`` (a struct of its columns)
+    with a ``row_key`` of its own.
 
     The key counts the files by name and the rows within each, so every read of the
-    same files gives a row the same key, whatever its columns hold.
+    same files gives a row the same key, whatever its columns are called or hold.
     """
-    paths = sorted(r.file_path for r in docs.select("_metadata.file_path").distinct().collect())
-    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "row_file long, row_path string")
-    placed = docs.select("*", F.col("_metadata.file_path").alias("row_path"), F.col("_metadata.row_index").alias("row_index"))
-    return placed.join(F.broadcast(files), "row_path").select(*docs.columns, (F.shiftleft("row_file", 40) + F.col("row_index")).alias("row_key"))
+    placed = docs.select(F.struct("*").alias("row"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("place"))
+    paths = placed.select("path").distinct()
+    files = written(paths.select("path", (F.row_number().over(Window.orderBy("path")) - 1).cast("long").alias("file")), "files")
+    if files.count() <= BROADCAST_FILES:
+        files = F.broadcast(files)
+    return placed.join(files, "path").select("row", (F.shiftleft("file", 40) + F.col("place")).alias("row_key"))
 
 
 def text_bytes(docs: DataFrame, text_col: str = "text") -> int:

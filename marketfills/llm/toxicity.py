@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -78,7 +80,10 @@ class Lexicon:
                 allowed.append((begin, end))
             elif begin not in best or best[begin][2] < weight:
                 best[begin] = (begin, end, weight)
-        return [m for m in best.values() if not any(a <= m[0] and m[1] <= b for a, b in allowed)]
+        begins = sorted(allowed)
+        reach = list(accumulate((end for _, end in begins), max))
+        covered = lambda begin, end: (k := bisect_right(begins, (begin, math.inf))) and end <= reach[k - 1]
+        return [m for m in best.values() if not covered(m[0], m[1])]
 
     def evidence(self, text: str | None) -> tuple[float, float]:
         """Logarithms of the summed weights: as they are, and per hundred words."""
@@ -97,7 +102,7 @@ def _terms(text: str) -> set[str]:
     return {w + " " for w in words} | {w[:k] for w in words for k in range(4, 8) if len(w) > k}
 
 
-def _chosen(counts: list, toxic: int, clean: int, most: int) -> dict[str, float]:
+def _chosen(counts: list, toxic: int, clean: int) -> dict[str, float]:
     """Terms far more common in toxic texts.
 
     Of a term and its longer forms the longest stays that still covers nine tenths
@@ -110,17 +115,18 @@ def _chosen(counts: list, toxic: int, clean: int, most: int) -> dict[str, float]
         odds = math.log((t + 0.5) / (toxic + 1) * (clean + 1) / (c + 0.5))
         if odds > 3 and term not in covered and not any(term[:k] in weights for k in range(4, len(term))):
             weights[term] = odds
-    return dict(sorted(weights.items(), key=lambda item: (-item[1], item[0]))[:most])
+    return weights
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, keep, id_col: str = "doc_id", text_col: str = "text", label: str = "toxic",
-                   sample_rows: int = 12_000, most_terms: int = 2_000, least_texts: int = 5) -> Lexicon:
-    """A lexicon and its curve from at most ``sample_rows`` labelled texts, equal ones counted once.
+                   sample_rows: int = 12_000, sample_bytes: int = 400_000_000, least_texts: int = 5) -> Lexicon:
+    """A lexicon and its curve from at most ``sample_rows`` labelled ids and ``sample_bytes``
+    of text, equal texts counted once.
 
-    Terms in at least ``least_texts`` toxic texts compete; ``most_terms`` stay.
+    Terms in at least ``least_texts`` toxic texts compete.
     Without toxic examples the lexicon is empty.
     """
-    sample = labelled_sample(docs, labels, label, keep, id_col, text_col, sample_rows).select("text", "y").dropDuplicates()
+    sample = labelled_sample(docs, labels, label, keep, id_col, text_col, sample_rows, sample_bytes).dropDuplicates()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
@@ -134,7 +140,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, keep, id_col: str = "doc_
     counts = sample.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     counts = [tuple(r) for r in counts.where((F.col("toxic") >= least_texts) & (F.col("clean") * 10 <= F.col("toxic")) | (F.col("term") == "")).collect()]
     totals = next(((t, c) for term, t, c in counts if term == ""), (0, 0))
-    lexicon = Lexicon(_chosen([row for row in counts if row[0]], *totals, most_terms))
+    lexicon = Lexicon(_chosen([row for row in counts if row[0]], *totals))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
