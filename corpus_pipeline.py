@@ -34,18 +34,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every class of near copies, one without an id only if none has one."""
     keyed = with_row_key(docs)
-    classes = written(near_duplicate_classes(keyed, "row_key").select("row_key", "component_id"), "classes")
+    texts = keyed.select("row_key", "row.text")
+    classes = written(near_duplicate_classes(texts, "row_key").select("row_key", "component_id"), "classes")
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    kept = classes.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(rank)["row_key"].alias("row_key"))
+    kept = classes.join(keyed.select("row_key", "row.doc_id"), "row_key").groupBy("component_id").agg(F.min(rank)["row_key"].alias("row_key"))
     dropped = classes.join(kept, "row_key", "left_anti").select("row_key")
-    return keyed.join(dropped, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(dropped, "row_key", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: up to three times, or not at all."""
     keyed = with_row_key(docs)
-    copies = mix_to_weights(keyed, "row_key").where("copies > 0").select("row_key", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return keyed.join(copies, "row_key").select(docs.columns)
+    mixed = mix_to_weights(keyed.select("row_key", "row.text", "row.source"), "row_key")
+    copies = mixed.where("copies > 0").select("row_key", F.explode(F.sequence(F.lit(1), "copies")))
+    return keyed.join(copies, "row_key").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
