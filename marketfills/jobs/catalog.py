@@ -65,6 +65,19 @@ class CatalogStore:
         got = self.latest("tokens", "token_id")
         return got if got is not None else self.spark.createDataFrame([], M.TOKENS_DDL)
 
+    def load_seq(self, name: str) -> int:
+        """Sequence of the newest load with rows in a table, or 0."""
+        versions = self._versions(name)
+        return 0 if versions is None else versions.agg(F.max("load_seq")).first()[0] or 0
+
+    def last_page(self) -> int:
+        """The newest listing page whose markets were merged, or -1."""
+        versions = self._versions("pages")
+        return -1 if versions is None else versions.agg(F.max("page_id")).first()[0]
+
+    def record_page(self, page_id: int) -> None:
+        self.spark.createDataFrame([(page_id,)], "page_id long").write.mode("append").parquet(self._path("pages"))
+
     def quarantine(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self._path("market_quarantine"))
 
@@ -83,7 +96,8 @@ def metadata_report(pages: DataFrame, parsed: DataFrame, tokens: DataFrame) -> D
 
 def market_sync(store: CatalogStore, parsed: DataFrame, strict: bool = False) -> dict:
     """Load typed listing payloads: quarantine invalid ones, then merge the
-    last valid payload per market and the last row per token."""
+    last valid payload per market and the last row per token. Returns how many
+    markets and tokens are new."""
     store.quarantine(M.quarantine_markets(parsed, strict=strict))
     markets = M.market_sync_markets(M.normalize_clob_markets(parsed))
     tokens = M.upsert_tokens(M.explode_clob_tokens(parsed))
@@ -93,23 +107,26 @@ def market_sync(store: CatalogStore, parsed: DataFrame, strict: bool = False) ->
     }
 
 
-def upsert_actions(parsed: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the listing into the latest walk (the batch) and earlier walks.
+def merge_backfill(store: CatalogStore, requested: DataFrame, markets: DataFrame, tokens: DataFrame) -> dict:
+    """Merge looked-up markets with all their tokens, and count the requested token ids
+    that this resolved and those still missing."""
+    asked = requested.count()
+    counts = {"markets_inserted": store.write_versions("markets", markets, "condition_id"), "tokens_inserted": store.write_versions("tokens", tokens, "token_id")}
+    missing = requested.join(store.tokens().select("token_id"), "token_id", "left_anti").count()
+    return counts | {"requested": asked, "resolved": asked - missing, "still_missing": missing}
 
-    Returns ``(actions, merged)``: one row per distinct condition_id of the
-    batch with 'insert' or 'update' against the earlier state, and the merged
-    markets table.
+
+def upsert_latest_walk(store: CatalogStore, parsed: DataFrame, pages: DataFrame) -> tuple[DataFrame, int]:
+    """Merge the latest walk's markets into those that all earlier walks left.
+
+    Returns one row per market of the latest walk with 'insert' or 'update', and
+    the number of inserted ones.
     """
-    walks = pages.select("page_id", "run_started_at")
     latest_walk = pages.agg(F.max("run_started_at")).scalar()
-    tagged = parsed.join(walks, "page_id")
-    valid = M.normalize_clob_markets(tagged.where(F.col("run_started_at") < latest_walk)).unionByName(
-        M.normalize_clob_markets(tagged.where(F.col("run_started_at") == latest_walk))
-    )
-    earlier = M.market_sync_markets(M.normalize_clob_markets(tagged.where(F.col("run_started_at") < latest_walk)))
-    batch_keys = M.normalize_clob_markets(tagged.where(F.col("run_started_at") == latest_walk)).select("condition_id").distinct()
-    actions = batch_keys.join(earlier.select("condition_id", F.lit(True).alias("__seen")), "condition_id", "left").select(
-        "condition_id", F.when(F.col("__seen"), F.lit("update")).otherwise(F.lit("insert")).alias("action")
-    )
-    merged = M.market_sync_markets(valid)
-    return actions, merged
+    walk = lambda kept: M.market_sync_markets(M.normalize_clob_markets(parsed.join(pages.where(kept).select("page_id"), "page_id", "left_semi")))
+    store.write_versions("markets", walk(F.col("run_started_at") < latest_walk), "condition_id")
+    earlier, batch = store.load_seq("markets"), walk(F.col("run_started_at") == latest_walk)
+    inserted = store.write_versions("markets", batch, "condition_id")
+    versions = store._versions("markets").groupBy("condition_id").agg(F.min("load_seq").alias("first"), F.max("load_seq").alias("last"))
+    actions = versions.where(F.col("last") > earlier).select("condition_id", F.when(F.col("first") <= earlier, "update").otherwise("insert").alias("action"))
+    return actions, inserted

@@ -176,7 +176,7 @@ def ingest_progress(progress: DataFrame) -> DataFrame:
     A commit logged twice (same stream, next block, rows and time under two
     ids) counts once; the latest commit by time, then id, gives the cursor.
     """
-    distinct = progress.dropDuplicates(["stream", "next_block", "rows_inserted", "committed_at"])
+    distinct = progress.groupBy("stream", "next_block", "rows_inserted", "committed_at").agg(F.max("progress_id").alias("progress_id"))
     order = F.struct("committed_at", "progress_id")
     return distinct.groupBy("stream").agg(
         F.max_by("next_block", order).alias("last_block"),
@@ -208,6 +208,11 @@ class LoadRange:
     def empty(self) -> bool:
         return self.end_block <= self.start_block
 
+    @property
+    def load_id(self) -> str:
+        """The same for a load that runs again after a stop."""
+        return f"{self.stream.replace(':', '-')}-{self.start_block}"
+
 
 def confirmed_range(
     logs: DataFrame,
@@ -269,8 +274,7 @@ def chain_sync(
     """
     mode = resolve_mode(mode)
     r = confirmed_range(logs, store.progress(), mode, from_block, to_block, max_blocks, buffer)
-    load_id = f"{r.stream.replace(':', '-')}-{r.start_block}"
-    out = {"stream": r.stream, "start_block": r.start_block, "end_block": r.end_block, "load_id": load_id,
+    out = {"stream": r.stream, "start_block": r.start_block, "end_block": r.end_block, "load_id": r.load_id,
            "inserted": 0, "last_block": r.start_block if r.empty else r.end_block}
     if r.empty:
         return out
@@ -278,14 +282,19 @@ def chain_sync(
     # Decode once: the quarantine and the fills both read the checkpointed rows.
     latest = L.dedupe_by_key(L.versions_of(logs, logs.where(in_range))).where(in_range)
     classified = L.classify_logs(L.select_contracts(latest, mode)).checkpoint(eager=True)
-    store.quarantine_rows(L.rejected_logs(classified, strict=strict), load_id)
-    fills = L.attach_block_time(L.decoded_fills(classified), block_times)
-    store.append_new(fills, load_id)
-    out["inserted"] = store.loaded(load_id).count()
-    store.record_progress(r.stream, r.end_block, out["inserted"])
+    out["inserted"] = load_range(store, r, classified, block_times, strict)
     return out
 
 
+def load_range(store: FillStore, r: LoadRange, classified: DataFrame, block_times: DataFrame, strict: bool = False) -> int:
+    """Quarantine, append and record the classified logs of one range; returns the fills inserted."""
+    store.quarantine_rows(L.rejected_logs(classified, strict=strict), r.load_id)
+    store.append_new(L.attach_block_time(L.decoded_fills(classified), block_times), r.load_id)
+    inserted = store.loaded(r.load_id).count()
+    store.record_progress(r.stream, r.end_block, inserted)
+    return inserted
+
+
 class _StoppedStore(FillStore):
     """A store whose loads stop after their fills are written, before the cursor moves."""
 
@@ -327,7 +336,7 @@ def ingest_report(logs: DataFrame, r: LoadRange, inserted: int, mode: str = "v2"
 # Expected-result SQL (DuckDB) for the cursors and the first fill block.
 INGEST_PROGRESS_SQL = """
 WITH d AS (
-  SELECT DISTINCT ON (stream, next_block, rows_inserted, committed_at) * FROM load_progress
+  SELECT stream, next_block, rows_inserted, committed_at, max(progress_id) AS progress_id FROM load_progress GROUP BY ALL
 )
 SELECT stream,
        first(next_block ORDER BY committed_at DESC, progress_id DESC) AS last_block,

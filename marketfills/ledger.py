@@ -63,9 +63,16 @@ class Ledger:
     def latest_logs(self) -> DataFrame:
         return L.dedupe_by_key(self.chain_logs)
 
+    @cached_property
+    def landings(self) -> DataFrame:
+        """Every order-fill log decoded once, with its reject reason and the span of time
+        in which it was its key's latest landing."""
+        spans = L.select_contracts(L.landing_spans(self.chain_logs), "all")
+        return self._cut(L.classify_logs(spans, "until"), "landings")
+
     def classified(self, mode: str = "all") -> DataFrame:
         """Latest landing of every selected log of ``mode`` with its reject reason."""
-        return L.classify_logs(L.select_contracts(self.latest_logs, mode))
+        return self.landings.where(F.col("until").isNull() & L.in_mode(mode)).drop("until")
 
     def fills(self, mode: str = "all") -> DataFrame:
         """Decoded fills of ``mode`` with block times."""

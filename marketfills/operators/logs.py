@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from ..functions.constants import (
     EXCHANGES,
@@ -78,6 +79,17 @@ def log_key_hash(col: Column) -> Column:
     return F.coalesce(col, F.lit("0x"))
 
 
+def _latest_first() -> WindowSpec:
+    return Window.partitionBy("transaction_hash", "log_index").orderBy(
+        F.col("landed_at").desc_nulls_last(),
+        F.coalesce(F.col("removed"), F.lit(False)).desc(),
+        F.col("block_number").desc_nulls_last(),
+        F.col("data").desc_nulls_last(),
+        F.col("address").desc_nulls_last(),
+        F.col("topics").desc_nulls_last(),
+    )
+
+
 def dedupe_by_key(logs: DataFrame) -> DataFrame:
     """Keep the latest landing of each ``(transaction_hash, log_index)``.
 
@@ -86,15 +98,20 @@ def dedupe_by_key(logs: DataFrame) -> DataFrame:
     limit, so repeats are trimmed before the shuffle on the key.
     """
     keyed = logs.withColumn("transaction_hash", log_key_hash(F.col("transaction_hash")))
-    w = Window.partitionBy("transaction_hash", "log_index").orderBy(
-        F.col("landed_at").desc_nulls_last(),
-        F.coalesce(F.col("removed"), F.lit(False)).desc(),
-        F.col("block_number").desc_nulls_last(),
-        F.col("data").desc_nulls_last(),
-        F.col("address").desc_nulls_last(),
-        F.col("topics").desc_nulls_last(),
-    )
-    return keyed.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+    return keyed.withColumn("__rn", F.row_number().over(_latest_first())).where("__rn = 1").drop("__rn")
+
+
+def landing_spans(logs: DataFrame) -> DataFrame:
+    """Every landing that was its key's latest for some time, from ``landed_at`` to
+    ``until``, when the next one came (NULL for the latest of all)."""
+    keyed = logs.withColumn("transaction_hash", log_key_hash(F.col("transaction_hash")))
+    return keyed.withColumn("until", F.lag("landed_at").over(_latest_first())).where("until IS NULL OR until > landed_at")
+
+
+def in_mode(mode: str) -> Column:
+    """Whether a classified log is one that ``select_contracts`` keeps for ``mode``."""
+    versions = [version for version, topic in (("v1", FILL_TOPIC_V1), ("v2", FILL_TOPIC_V2)) if topic in mode_topics(mode)]
+    return F.col("exchange").isin(*mode_addresses(mode)) & F.col("exchange_version").isin(*versions)
 
 
 def versions_of(logs: DataFrame, seen: DataFrame) -> DataFrame:
@@ -104,12 +121,12 @@ def versions_of(logs: DataFrame, seen: DataFrame) -> DataFrame:
     return keyed.join(seen.select(*key).distinct(), ["transaction_hash", "log_index"], "left_semi").select(logs.columns)
 
 
-def classify_logs(logs: DataFrame) -> DataFrame:
+def classify_logs(logs: DataFrame, *extra: str) -> DataFrame:
     """Decode every log and give each a ``reject_reason`` (NULL when it yields
     a fill). Checks run in ``REJECT_REASONS`` order; the first failing one wins.
 
     Hex is read case-insensitively with or without ``0x``; topics are counted
-    after dropping NULL and empty ones.
+    after dropping NULL and empty ones. ``extra`` columns are carried along.
     """
     topics = F.filter(F.col("topics"), lambda t: t.isNotNull() & (t != ""))
     df = logs.select(
@@ -179,6 +196,7 @@ def classify_logs(logs: DataFrame) -> DataFrame:
         "reject_reason",
         "removed",
         "landed_at",
+        *extra,
     )
 
 

@@ -41,6 +41,25 @@ def trade_markouts(trades: DataFrame, horizon_minutes: int = 60) -> DataFrame:
         F.count("*").alias("fills"), F.sum("usd_size").alias("volume_usd"), F.sum(F.col("signed_shares") * F.col("move")).alias("markout_usd"))
 
 
+def trades_with_market_state(trades: DataFrame, history: DataFrame) -> DataFrame:
+    """Every trade with the listing that its market had at that moment, if any.
+
+    Each version of a market is placed on the days on which that market traded while it
+    was valid, so trades meet versions by market and day, and a busy market spreads over
+    its days.
+    """
+    trades = trades.select("transaction_hash", "log_index", "condition_id", "block_time").withColumn("day", F.to_date("block_time"))
+    days = trades.select("condition_id", "day").distinct()
+    lasts = (F.col("day") >= F.to_date("valid_from")) & (F.col("valid_to").isNull() | (F.col("day") <= F.to_date("valid_to")))
+    fields = ("question", "active", "closed", "accepting_orders", "minimum_tick_size", "end_date_iso")
+    listed = days.join(history.select("condition_id", "valid_from", "valid_to", *fields), "condition_id").where(lasts)
+    t, v = trades.alias("t"), listed.alias("v")
+    valid = (F.col("v.valid_from") <= F.col("t.block_time")) & (F.col("v.valid_to").isNull() | (F.col("t.block_time") < F.col("v.valid_to")))
+    same = [F.col(f"t.{c}") == F.col(f"v.{c}") for c in ("condition_id", "day")]
+    return t.join(v, [*same, valid], "left").select(
+        "t.transaction_hash", "t.log_index", "t.condition_id", "t.block_time", F.col("v.valid_from").alias("listed_at"), *[f"v.{c}" for c in fields])
+
+
 def portfolio_value_daily(trades: DataFrame) -> DataFrame:
     """Cash, value of open positions at last traded prices, and their sum, for every
     address on every trading day from its first one on.

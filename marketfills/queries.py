@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from .jobs import catalog as C
 from .jobs import fills as FJ
+from .jobs import refresh as RF
 from .jobs import tables as TB
 from .ledger import Ledger
 from .operators import logs as L
 from .operators import metadata as M
 from .plans import analytics as A
 from .plans import health as H
+from .plans.coverage import load_coverage as coverage
+from .plans.lots import fifo_realized_pnl as fifo
 from .plans import recipes as R
 from .plans import timelines as TL
 from .session import apply_conf, file_listing, fresh_folder
@@ -225,14 +228,15 @@ def market_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = _ledger(spark, data_dir)
-    actions, merged = C.upsert_actions(lg.listing_parsed, lg.table("clob_pages"))
     store = C.CatalogStore(spark, fresh_folder(spark, "upsert_markets"))
-    store.write_versions("markets", merged, "condition_id")
-    return actions
+    return C.upsert_latest_walk(store, lg.listing_parsed, lg.table("clob_pages"))[0]
 
 
 def upsert_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ledger(spark, data_dir).listing_tokens
+    """Merge the listing's tokens into a fresh tokens table; returns the table."""
+    store = C.CatalogStore(spark, fresh_folder(spark, "upsert_tokens"))
+    store.write_versions("tokens", _ledger(spark, data_dir).listing_tokens, "token_id")
+    return store.tokens()
 
 
 def metadata_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,8 +254,7 @@ def backfill_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     store = C.CatalogStore(spark, fresh_folder(spark, "backfill_markets"))
     C.market_sync(store, lg.listing_parsed)
     found, found_tokens = lg.backfill
-    store.write_versions("markets", found, "condition_id")
-    store.write_versions("tokens", found_tokens, "token_id")
+    C.merge_backfill(store, lg.unmatched_token_ids(), found, found_tokens)
     return store.markets().join(found.select("condition_id"), "condition_id", "left_semi")
 
 
@@ -433,6 +436,15 @@ def portfolio_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return TL.portfolio_value_daily(_ledger(spark, data_dir).priced_fills)
 
 
+def trades_with_market_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    lg = _ledger(spark, data_dir)
+    return TL.trades_with_market_state(lg.trades, H.market_history(lg.listing_parsed.where(F.col("reason").isNull())))
+
+
+def fifo_realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fifo(_ledger(spark, data_dir).priced_legs("block_number"))
+
+
 def market_resolution_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = _ledger(spark, data_dir)
     return TL.market_resolution_timeline(lg.clob_tokens, lg.table("clob_pages"), lg.trades)
@@ -449,6 +461,11 @@ def duplicate_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.duplicate_log_report(_ledger(spark, data_dir).chain_logs)
 
 
+def load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    lg = _ledger(spark, data_dir)
+    return coverage(lg.landings, lg.table("load_progress"))
+
+
 def block_time_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = _ledger(spark, data_dir)
     return H.block_time_gaps(lg.fills("all"), lg.block_times)
@@ -534,16 +551,13 @@ def incremental_sync(spark: SparkSession, data_dir: str, mode: str = "v2", from_
         C.market_sync(catalog, lg.listing_parsed)
     store = FJ.FillStore(spark, f"{root}/fills", lg.table("load_progress"))
     FJ.chain_sync(store, lg.chain_logs, lg.block_times, mode, from_block, None, max_blocks)
-    fills = store.fills()
-    unmatched = lg.unmatched_token_ids(fills, catalog.tokens())
-    found, found_tokens = M.backfill_markets(lg.gamma_markets, lg.gamma_tokens, lg.table("gamma_responses"), unmatched)
-    catalog.write_versions("markets", found, "condition_id")
-    catalog.write_versions("tokens", found_tokens, "token_id")
-    from .operators.trades import trades as build_trades
-
-    view = build_trades(fills, catalog.tokens(), catalog.markets())
-    TB.materialize_trades(view, f"{root}/trades")
-    return R.ledger_stats(TB.read_materialized(spark, f"{root}/trades", view.schema), catalog.markets(), catalog.tokens())
+    RF.resolve_and_rebuild(lg, catalog, store.fills(), lg.table("gamma_responses"), f"{root}/trades")
+    return R.ledger_stats(TB.read_materialized(spark, f"{root}/trades", lg.trades.schema), catalog.markets(), catalog.tokens())
+
+
+def daily_refresh(spark: SparkSession, data_dir: str, mode: str = "v2", buffer: int = 64, root: str | None = None) -> DataFrame:
+    """One refresh per day on which anything landed, each continuing from the last; returns what they added."""
+    return RF.daily_refresh(_ledger(spark, data_dir), root or fresh_folder(spark, "daily_refresh"), mode, buffer)
 
 
 # -- streaming ---------------------------------------------------------------
