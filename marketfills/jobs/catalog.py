@@ -111,6 +111,8 @@ def merge_backfill(store: CatalogStore, requested: DataFrame, markets: DataFrame
     """Merge looked-up markets with all their tokens, and count the requested token ids
     that this resolved and those still missing."""
     asked = requested.count()
+    if not asked:
+        return dict.fromkeys(("markets_inserted", "tokens_inserted", "requested", "resolved", "still_missing"), 0)
     counts = {"markets_inserted": store.write_versions("markets", markets, "condition_id"), "tokens_inserted": store.write_versions("tokens", tokens, "token_id")}
     missing = requested.join(store.tokens().select("token_id"), "token_id", "left_anti").count()
     return counts | {"requested": asked, "resolved": asked - missing, "still_missing": missing}

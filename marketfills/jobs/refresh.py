@@ -11,6 +11,7 @@ from ..ledger import Ledger
 from ..operators import logs as L
 from ..operators import metadata as M
 from ..operators.trades import trades
+from ..session import checkpoint_root
 from . import catalog as C
 from . import fills as FJ
 from . import tables as TB
@@ -21,7 +22,8 @@ REFRESHES = "day date, start_block long, next_block long, inserted long, new_mar
 def resolve_and_rebuild(lg: Ledger, catalog: C.CatalogStore, fills: DataFrame, responses: DataFrame, path: str) -> dict:
     """Look up traded tokens that the catalog lacks, merge what ``responses`` say about
     them, and rebuild the stored trades table at ``path``."""
-    unmatched = lg.unmatched_token_ids(fills, catalog.tokens())
+    checkpoint_root(lg.spark)
+    unmatched = lg.unmatched_token_ids(fills, catalog.tokens()).checkpoint()
     found = C.merge_backfill(catalog, unmatched, *M.backfill_markets(lg.gamma_markets, lg.gamma_tokens, responses, unmatched))
     return found | TB.materialize_trades(trades(fills, catalog.tokens(), catalog.markets()), path)
 

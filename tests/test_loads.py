@@ -3,11 +3,13 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marketfills.jobs import fills as FJ
 from marketfills.operators import logs as L
 from marketfills.sources.landed import read_table, scan_block_times
+from marketfills.streaming import landings as LD
 from marketfills.streaming import pipelines as S
 
 from .encode import Fill, headers_frame, logs_frame, series
@@ -121,3 +123,36 @@ def test_replay_report_equals_loads_never_stopped(spark, scratch, times):
     runs = [FJ.chain_sync(clean, logs, times, mode) for mode in ("v2", "v1", "all")]
     assert rows == {r["stream"]: (r["inserted"], r["last_block"], r["inserted"]) for r in runs}
     assert [r["inserted"] for r in runs] == [35, 4, 0]
+
+
+def test_stopped_stream_leaves_the_tables_of_a_clean_one(spark, scratch, times, monkeypatch):
+    """Every trigger stops after each of three steps, and runs again."""
+    first = [f.log() for f in series(40)] + [Fill(77, block=1_005).log(removed=True)]
+    second = [f.log(minutes=1_500) for f in series(5, start=60)] + [Fill(3).log(minutes=1_500, removed=True), Fill(4, fee=1, block=1_004).log(minutes=1_500)]
+    logs, real, stopped = logs_frame(spark, first + second), S.replace, set()
+
+    def stop(rows, path, *partitions):
+        real(rows, path, *partitions)
+        if any(f"/stopped/{step}/" in path for step in ("latest", "outcomes", "commits")) and path not in stopped:
+            stopped.add(path)
+            raise InterruptedError
+
+    monkeypatch.setattr(S, "replace", stop)
+    monkeypatch.setattr(LD, "replace", stop)
+
+    def start(source, name):
+        for _ in range(4):
+            try:
+                return S.stream_fills(source, times, f"{scratch}/{name}", buffer=10)
+            except StreamingQueryException:
+                pass
+
+    for name in ("clean", "stopped"):
+        S.replay_by_day(logs, f"{scratch}/{name}-days", lambda source: start(source, name))
+    assert len(stopped) == 6
+    tables = [S.streamed_fills(spark, f"{scratch}/{name}", "promoted_on") for name in ("clean", "stopped")]
+    assert rows_of(tables[0]) == rows_of(tables[1])
+    promoted = {int(r.transaction_hash, 16): r.promoted_on.day for r in tables[0].collect()}
+    assert promoted == {k: 1 if k < 29 else 2 for k in range(40) if k != 3}
+    for view in (S.streamed_rejects, lambda s, root: FJ.ingest_progress(S.stream_progress(s, root)).drop("updated_at")):
+        assert rows_of(view(spark, f"{scratch}/clean")) == rows_of(view(spark, f"{scratch}/stopped")) != []

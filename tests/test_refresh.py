@@ -3,9 +3,14 @@
 import json
 from collections import Counter
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from marketfills import queries as Q
+from marketfills.jobs import refresh as RF
+from marketfills.ledger import Ledger
+from marketfills.operators import logs as L
 
 
 def test_refreshes_continue_where_the_last_one_ended(spark, sf001, scratch):
@@ -36,3 +41,37 @@ def test_schema_drift_equals_counting_json_values(spark, data_root, folder):
         want |= {(walk, *k, seen[k], "new" if k not in before else "same" if k in seen else "gone") for k in seen.keys() | before.keys()}
         before = seen
     assert want and {tuple(r) for r in Q.payload_schema_drift(spark, path).collect()} == want
+
+
+def test_refreshes_equal_a_walk_over_the_days(spark, sf001, scratch):
+    """Some days are left out; the next refresh then catches up."""
+    lg = Ledger(spark, sf001)
+    days = RF.arrivals(lg)[1::4]
+    logs = lg.chain_logs.select("block_number", "landed_at", "address", "topics").toPandas()
+    selected = L.select_contracts(lg.chain_logs, "v2").select("block_number", "landed_at").toPandas()
+    fills = lg.landings.where(L.in_mode("v2") & F.col("reject_reason").isNull()).select("transaction_hash", "log_index", "block_number", "token_id", "landed_at", "until").toPandas()
+    fetched = lg.table("clob_pages").select("page_id", "fetched_at")
+    listed = {name: df.join(fetched, "page_id").select(key, "fetched_at").toPandas() for name, df, key in (("markets", lg.clob_markets, "condition_id"), ("tokens", lg.clob_tokens, "token_id"))}
+    answers = lg.table("gamma_responses").select("response_id", "requested_at", "requested_ids").toPandas()
+    found = {name: df.select("response_id", key).toPandas() for name, df, key in (("markets", lg.gamma_markets, "condition_id"), ("tokens", lg.gamma_tokens, "token_id"))}
+    cursor, stored, known, want = None, {}, {"markets": set(), "tokens": set()}, []
+    for day in days:
+        end, before = pd.Timestamp(day) + pd.Timedelta(days=1), {k: len(v) for k, v in known.items()}
+        for name, rows in listed.items():
+            known[name] |= set(rows[rows.fetched_at < end].iloc[:, 0])
+        seen = selected[selected.landed_at < end]
+        start = cursor if cursor is not None else int(seen.block_number.min()) if len(seen) else None
+        upto = None if start is None else max(start, int(logs[logs.landed_at < end].block_number.max()) - 64)
+        now = fills[(fills.landed_at < end) & (fills.until.isna() | (fills.until >= end))]
+        new = {} if start is None else {(r.transaction_hash, r.log_index): r.token_id for r in now[now.block_number.between(start, upto - 1)].itertuples()}
+        new = {k: token for k, token in new.items() if k not in stored}
+        stored |= new
+        cursor = upto if upto != start else cursor
+        missing = set(stored.values()) - known["tokens"]
+        counted = {r.response_id for r in answers[answers.requested_at < end].itertuples() if missing & set(r.requested_ids)}
+        for name, rows in found.items():
+            known[name] |= set(rows[rows.response_id.isin(counted)].iloc[:, 1])
+        want.append((day, start, upto, len(new), *(len(known[k]) - before[k] for k in ("markets", "tokens")), len(stored), sum(t not in known["tokens"] for t in stored.values())))
+    assert [RF.refresh_day(lg, scratch, day) for day in days] == want and sum(row[3] > 0 for row in want) > 1
+    again = RF.refresh_day(lg, scratch, want[-1][0])
+    assert again == (want[-1][0], want[-1][2], want[-1][2], 0, 0, 0, *want[-1][6:])
