@@ -47,7 +47,18 @@ class CatalogStore:
         else:
             tagged = tagged.observe(obs, F.count(F.lit(1)).alias("inserted"))
         tagged.write.mode("append").parquet(self._path(name))
-        return int(obs.get.get("inserted", 0))
+        inserted = int(obs.get.get("inserted", 0))
+        self.record("merges", {"table": name, "load_seq": seq, "inserted": inserted})
+        return inserted
+
+    def record(self, name: str, row: dict) -> None:
+        """Append one row to the table ``name`` of what loads did."""
+        ddl = ", ".join(f"`{c}` {'string' if isinstance(v, str) else 'long'}" for c, v in row.items())
+        self.spark.createDataFrame([tuple(row.values())], ddl).coalesce(1).write.mode("append").parquet(self._path(name))
+
+    def recorded(self, name: str) -> DataFrame:
+        """What loads recorded: ``merges`` (new keys per table), ``listing_loads`` or ``backfills``."""
+        return self.spark.read.parquet(self._path(name))
 
     def latest(self, name: str, key: str) -> DataFrame | None:
         versions = self._versions(name)
@@ -76,7 +87,7 @@ class CatalogStore:
         return -1 if versions is None else versions.agg(F.max("page_id")).first()[0]
 
     def record_page(self, page_id: int) -> None:
-        self.spark.createDataFrame([(page_id,)], "page_id long").write.mode("append").parquet(self._path("pages"))
+        self.record("pages", {"page_id": page_id})
 
     def quarantine(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self._path("market_quarantine"))
@@ -94,17 +105,20 @@ def metadata_report(pages: DataFrame, parsed: DataFrame, tokens: DataFrame) -> D
     )
 
 
-def market_sync(store: CatalogStore, parsed: DataFrame, strict: bool = False) -> dict:
+def market_sync(store: CatalogStore, parsed: DataFrame, pages: DataFrame, strict: bool = False) -> dict:
     """Load typed listing payloads: quarantine invalid ones, then merge the
-    last valid payload per market and the last row per token. Returns how many
-    markets and tokens are new."""
+    last valid payload per market and the last row per token. Records and returns the
+    load's totals (``metadata_report``) and how many markets and tokens are new."""
     store.quarantine(M.quarantine_markets(parsed, strict=strict))
     markets = M.market_sync_markets(M.normalize_clob_markets(parsed))
-    tokens = M.upsert_tokens(M.explode_clob_tokens(parsed))
-    return {
+    listed = M.explode_clob_tokens(parsed)
+    tokens = M.upsert_tokens(listed)
+    done = metadata_report(pages, parsed, listed).first().asDict() | {
         "markets_inserted": store.write_versions("markets", markets, "condition_id"),
         "tokens_inserted": store.write_versions("tokens", tokens, "token_id"),
     }
+    store.record("listing_loads", done)
+    return done
 
 
 def merge_backfill(store: CatalogStore, requested: DataFrame, markets: DataFrame, tokens: DataFrame) -> dict:
@@ -115,7 +129,9 @@ def merge_backfill(store: CatalogStore, requested: DataFrame, markets: DataFrame
         return dict.fromkeys(("markets_inserted", "tokens_inserted", "requested", "resolved", "still_missing"), 0)
     counts = {"markets_inserted": store.write_versions("markets", markets, "condition_id"), "tokens_inserted": store.write_versions("tokens", tokens, "token_id")}
     missing = requested.join(store.tokens().select("token_id"), "token_id", "left_anti").count()
-    return counts | {"requested": asked, "resolved": asked - missing, "still_missing": missing}
+    answered = {"requested": asked, "resolved": asked - missing, "still_missing": missing}
+    store.record("backfills", answered)
+    return counts | answered
 
 
 def upsert_latest_walk(store: CatalogStore, parsed: DataFrame, pages: DataFrame) -> tuple[DataFrame, int]:

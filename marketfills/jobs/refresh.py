@@ -12,6 +12,7 @@ from ..operators import logs as L
 from ..operators import metadata as M
 from ..operators.trades import trades
 from ..session import checkpoint_root
+from ..sources.landed import ARRIVED
 from . import catalog as C
 from . import fills as FJ
 from . import tables as TB
@@ -30,8 +31,7 @@ def resolve_and_rebuild(lg: Ledger, catalog: C.CatalogStore, fills: DataFrame, r
 
 def arrivals(lg: Ledger) -> list[date]:
     """Days on which logs, listing pages or lookup answers arrived, in order."""
-    tables = (("chain_logs", "landed_at"), ("clob_pages", "fetched_at"), ("gamma_responses", "requested_at"))
-    days = [lg.table(name).select(F.to_date(when).alias("day")).distinct() for name, when in tables]
+    days = [lg.table(name).select(F.to_date(when).alias("day")).distinct() for name, when in ARRIVED.items()]
     return [r.day for r in days[0].union(days[1]).union(days[2]).distinct().orderBy("day").collect()]
 
 
@@ -45,7 +45,7 @@ def refresh_day(lg: Ledger, root: str, day: date, mode: str = "v2", buffer: int
     pages = lg.table("clob_pages").where((F.col("fetched_at") < end) & (F.col("page_id") > catalog.last_page()))
     newest, listed = pages.agg(F.max("page_id")).first()[0], {"markets_inserted": 0, "tokens_inserted": 0}
     if newest is not None:
-        listed = C.market_sync(catalog, lg.listing_parsed.join(pages.select("page_id"), "page_id", "left_semi"))
+        listed = C.market_sync(catalog, lg.listing_parsed.join(pages.select("page_id"), "page_id", "left_semi"), pages)
         catalog.record_page(newest)
     try:
         r = FJ.confirmed_range(lg.chain_logs.where(F.col("landed_at") < end), store.progress(), mode, buffer=buffer)

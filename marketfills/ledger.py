@@ -28,12 +28,15 @@ class Ledger:
     Everything downstream then plans against a short lineage, reads only the
     columns and row groups it needs, and a lost executor recomputes from
     those tables rather than from the landed JSON and logs.
+
+    ``before`` shows the ledger as it was then: rows that arrived later are left out.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True, before: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.materialize = materialize
+        self.before = before
         self._fills: dict[str, DataFrame] = {}
         self._root: str | None = None
 
@@ -47,7 +50,10 @@ class Ledger:
         return self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
-        return landed.read_table(self.spark, self.data_dir, name)
+        rows = landed.read_table(self.spark, self.data_dir, name)
+        if self.before is None or name not in landed.ARRIVED:
+            return rows
+        return rows.where(F.col(landed.ARRIVED[name]) < F.lit(self.before).cast("timestamp_ntz"))
 
     # -- chain --------------------------------------------------------------
 

@@ -239,15 +239,15 @@ def token_daily_summary(trades: DataFrame) -> DataFrame:
 
 
 def daily_active_traders(legs: DataFrame) -> DataFrame:
-    """Exact distinct addresses per UTC day: any leg, maker legs, taker legs."""
+    """Exact distinct addresses per UTC day: any leg, maker legs, taker legs.
+
+    Each address is first brought to one row per day that says which sides it took."""
     return (
         legs.where(F.col("block_time").isNotNull())
-        .groupBy(day_of(F.col("block_time")).alias("day"))
-        .agg(
-            F.countDistinct("address").alias("traders"),
-            F.countDistinct(F.when(F.col("role") == "maker", F.col("address"))).alias("makers"),
-            F.countDistinct(F.when(F.col("role") == "taker", F.col("address"))).alias("takers"),
-        )
+        .groupBy(day_of(F.col("block_time")).alias("day"), "address")
+        .agg(F.max(F.col("role") == "maker").alias("made"), F.max(F.col("role") == "taker").alias("took"))
+        .groupBy("day")
+        .agg(F.count("address").alias("traders"), F.count_if("made").alias("makers"), F.count_if("took").alias("takers"))
     )
 
 

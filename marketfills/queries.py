@@ -18,6 +18,7 @@ from .jobs import catalog as C
 from .jobs import fills as FJ
 from .jobs import refresh as RF
 from .jobs import tables as TB
+from .jobs.trade_days import TradeDays
 from .ledger import Ledger
 from .operators import logs as L
 from .operators import metadata as M
@@ -218,11 +219,12 @@ def zip_gamma_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ledger(spark, data_dir).gamma_tokens
 
 
-def market_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the listing into fresh markets and tokens tables; returns markets."""
+def market_sync(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the listing into the markets and tokens tables in ``root``, or into fresh
+    ones; returns markets. The load's totals are in the table listing_loads beside them."""
     lg = _ledger(spark, data_dir)
-    store = C.CatalogStore(spark, fresh_folder(spark, "market_sync"))
-    C.market_sync(store, lg.listing_parsed)
+    store = C.CatalogStore(spark, root or fresh_folder(spark, "market_sync"))
+    C.market_sync(store, lg.listing_parsed, lg.table("clob_pages"))
     return store.markets()
 
 
@@ -232,9 +234,10 @@ def upsert_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.upsert_latest_walk(store, lg.listing_parsed, lg.table("clob_pages"))[0]
 
 
-def upsert_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the listing's tokens into a fresh tokens table; returns the table."""
-    store = C.CatalogStore(spark, fresh_folder(spark, "upsert_tokens"))
+def upsert_tokens(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the listing's tokens into the tokens table in ``root``, or into a fresh one;
+    returns the table. The table merges beside it counts the new ones."""
+    store = C.CatalogStore(spark, root or fresh_folder(spark, "upsert_tokens"))
     store.write_versions("tokens", _ledger(spark, data_dir).listing_tokens, "token_id")
     return store.tokens()
 
@@ -248,11 +251,12 @@ def unmatched_token_ids(spark: SparkSession, data_dir: str, limit: int | None =
     return H.unmatched_token_ids(_ledger(spark, data_dir).unmatched_token_ids(), limit)
 
 
-def backfill_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the markets that lookups of unmatched tokens brought; returns those markets."""
+def backfill_markets(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the markets that lookups of unmatched tokens brought; returns those markets.
+    The table backfills in ``root`` says how many tokens were asked for and resolved."""
     lg = _ledger(spark, data_dir)
-    store = C.CatalogStore(spark, fresh_folder(spark, "backfill_markets"))
-    C.market_sync(store, lg.listing_parsed)
+    store = C.CatalogStore(spark, root or fresh_folder(spark, "backfill_markets"))
+    C.market_sync(store, lg.listing_parsed, lg.table("clob_pages"))
     found, found_tokens = lg.backfill
     C.merge_backfill(store, lg.unmatched_token_ids(), found, found_tokens)
     return store.markets().join(found.select("condition_id"), "condition_id", "left_semi")
@@ -290,9 +294,14 @@ def participant_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ledger(spark, data_dir).legs
 
 
-def ledger_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_status(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The row of table sizes and coverage, and beside it the cursor of every fill stream."""
     lg = _ledger(spark, data_dir)
-    return R.ledger_stats(lg.trades, lg.catalog_markets, lg.catalog_tokens)
+    return R.ledger_stats(lg.trades, lg.catalog_markets, lg.catalog_tokens), FJ.ingest_progress(lg.table("load_progress"))
+
+
+def ledger_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger_status(spark, data_dir)[0]
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,7 +505,7 @@ def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.price_anomalies(_ledger(spark, data_dir).trades)
+    return H.price_anomalies(_ledger(spark, data_dir).priced_fills)
 
 
 def question_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -516,6 +525,14 @@ def materialize_trades(spark: SparkSession, data_dir: str, drop_unmatched: bool
     return spark.createDataFrame([(out["rows"], out["unmatched"])], "rows long, unmatched long")
 
 
+def refresh_trades_days(spark: SparkSession, data_dir: str, cutoff: str = "2026-09-06 00:00:00", root: str | None = None) -> DataFrame:
+    """Store the trades known at ``cutoff``, then rewrite the days that new fills, repairs
+    and market changes since then altered; returns those days."""
+    store = TradeDays(spark, root or fresh_folder(spark, "refresh_trades_days"))
+    store.refresh(Ledger(spark, data_dir, before=cutoff).trades)
+    return store.refresh(_ledger(spark, data_dir).trades)
+
+
 def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = _ledger(spark, data_dir)
     tables = {
@@ -548,7 +565,7 @@ def incremental_sync(spark: SparkSession, data_dir: str, mode: str = "v2", from_
     root = root or fresh_folder(spark, "incremental_sync")
     catalog = C.CatalogStore(spark, f"{root}/catalog")
     if not skip_markets:
-        C.market_sync(catalog, lg.listing_parsed)
+        C.market_sync(catalog, lg.listing_parsed, lg.table("clob_pages"))
     store = FJ.FillStore(spark, f"{root}/fills", lg.table("load_progress"))
     FJ.chain_sync(store, lg.chain_logs, lg.block_times, mode, from_block, None, max_blocks)
     RF.resolve_and_rebuild(lg, catalog, store.fills(), lg.table("gamma_responses"), f"{root}/trades")

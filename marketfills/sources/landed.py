@@ -64,6 +64,10 @@ SCHEMAS = {
 }
 
 
+#: When each row of a table arrived; block headers don't say.
+ARRIVED = {"chain_logs": "landed_at", "clob_pages": "fetched_at", "gamma_responses": "requested_at"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read landed table ``name`` from ``data_dir`` with its explicit schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

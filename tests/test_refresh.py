@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from marketfills import queries as Q
 from marketfills.jobs import refresh as RF
+from marketfills.jobs.catalog import CatalogStore
+from marketfills.jobs.trade_days import TradeDays
 from marketfills.ledger import Ledger
 from marketfills.operators import logs as L
 
@@ -75,3 +77,43 @@ def test_refreshes_equal_a_walk_over_the_days(spark, sf001, scratch):
     assert [RF.refresh_day(lg, scratch, day) for day in days] == want and sum(row[3] > 0 for row in want) > 1
     again = RF.refresh_day(lg, scratch, want[-1][0])
     assert again == (want[-1][0], want[-1][2], want[-1][2], 0, 0, 0, *want[-1][6:])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_only_changed_days_of_trades_are_rewritten(spark, data_root, scratch, folder):
+    path, cutoff = f"{data_root}/{folder}", "2026-09-06 00:00:00"
+    states = [{(r.transaction_hash, r.log_index): r for r in lg.trades.collect()} for lg in (Ledger(spark, path, before=cutoff), Ledger(spark, path))]
+    day = lambda r: r.block_time and r.block_time.date()
+    want = {}
+    count = lambda r, what: want.setdefault(day(r), Counter()).update([what])
+    for key in states[0].keys() | states[1].keys():
+        old, new = (s.get(key) for s in states)
+        if old and new and day(old) == day(new):
+            count(new, "same" if old == new else "updated")
+        else:
+            for row, what in ((old, "deleted"), (new, "inserted")):
+                if row:
+                    count(row, what)
+    rows = Counter(map(day, states[1].values()))
+    changed = {d: (c["inserted"], c["updated"], c["deleted"], rows[d]) for d, c in want.items() if c.keys() - {"same"}}
+
+    store = TradeDays(spark, scratch)
+    store.refresh(Ledger(spark, path, before=cutoff).trades)
+    before = set(store.folders())
+    got = {r.day: tuple(r)[1:] for r in store.refresh(Ledger(spark, path).trades).collect()}
+    assert got == changed and changed
+    assert {(r.transaction_hash, r.log_index): r for r in store.trades().collect()} == states[1]
+    replaced = {f.split("day=")[1] for f in before - set(store.folders())}
+    assert replaced <= {str(d) if d else "__HIVE_DEFAULT_PARTITION__" for d in changed}
+    assert store.refresh(Ledger(spark, path).trades).count() == 0
+
+
+def test_loads_record_their_totals(spark, sf001, scratch):
+    found = Q.backfill_markets(spark, sf001, root=scratch)
+    store = CatalogStore(spark, scratch)
+    (load,), (lookup,) = store.recorded("listing_loads").collect(), store.recorded("backfills").collect()
+    assert tuple(load)[:4] == tuple(Q.metadata_report(spark, sf001).first())
+    assert load.markets_inserted == Q.market_sync(spark, sf001).count()
+    assert tuple(lookup) == tuple(Q.backfill_report(spark, sf001).first()) and lookup.resolved and found.count()
+    merged = {r.table: r.n for r in store.recorded("merges").groupBy("table").agg(F.sum("inserted").alias("n")).collect()}
+    assert merged == {"markets": store.markets().count(), "tokens": store.tokens().count()}
