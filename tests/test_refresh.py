@@ -82,7 +82,8 @@ def test_refreshes_equal_a_walk_over_the_days(spark, sf001, scratch):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_only_changed_days_of_trades_are_rewritten(spark, data_root, scratch, folder):
     path, cutoff = f"{data_root}/{folder}", "2026-09-06 00:00:00"
-    states = [{(r.transaction_hash, r.log_index): r for r in lg.trades.collect()} for lg in (Ledger(spark, path, before=cutoff), Ledger(spark, path))]
+    then, now = Ledger(spark, path, before=cutoff).trades, Ledger(spark, path).trades
+    states = [{(r.transaction_hash, r.log_index): r for r in trades.collect()} for trades in (then, now)]
     day = lambda r: r.block_time and r.block_time.date()
     want = {}
     count = lambda r, what: want.setdefault(day(r), Counter()).update([what])
@@ -98,14 +99,14 @@ def test_only_changed_days_of_trades_are_rewritten(spark, data_root, scratch, fo
     changed = {d: (c["inserted"], c["updated"], c["deleted"], rows[d]) for d, c in want.items() if c.keys() - {"same"}}
 
     store = TradeDays(spark, scratch)
-    store.refresh(Ledger(spark, path, before=cutoff).trades)
+    store.refresh(then)
     before = set(store.folders())
-    got = {r.day: tuple(r)[1:] for r in store.refresh(Ledger(spark, path).trades).collect()}
+    got = {r.day: tuple(r)[1:] for r in store.refresh(now).collect()}
     assert got == changed and changed
     assert {(r.transaction_hash, r.log_index): r for r in store.trades().collect()} == states[1]
     replaced = {f.split("day=")[1] for f in before - set(store.folders())}
     assert replaced <= {str(d) if d else "__HIVE_DEFAULT_PARTITION__" for d in changed}
-    assert store.refresh(Ledger(spark, path).trades).count() == 0
+    assert store.refresh(now).count() == 0
 
 
 def test_loads_record_their_totals(spark, sf001, scratch):
