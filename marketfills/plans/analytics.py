@@ -238,6 +238,27 @@ def token_daily_summary(trades: DataFrame) -> DataFrame:
     )
 
 
+def tag_volume_daily(trades: DataFrame, markets: DataFrame) -> DataFrame:
+    """Fills, volume, markets and distinct traders per market tag and UTC day.
+
+    A trade counts for each distinct tag of its market, or for the NULL tag if it has
+    none. Trades are brought to one row per market, day and address before they meet
+    the tags, so a market with many tags multiplies sums, not trades."""
+    tags = markets.select("condition_id", F.array_distinct(F.array_compact("tags")).alias("tags"))
+    dated = trades.where(F.col("block_time").isNotNull()).withColumn("day", day_of(F.col("block_time")))
+
+    def tagged(rows: DataFrame) -> DataFrame:
+        return rows.join(tags, "condition_id", "left").select("*", F.explode_outer("tags").alias("tag")).drop("tags")
+
+    markets_daily = dated.groupBy("condition_id", "day").agg(F.count(F.lit(1)).alias("fills"), F.sum("usd_size").alias("volume_usd"))
+    volumes = tagged(markets_daily).groupBy("tag", "day").agg(
+        F.sum("fills").alias("fills"), F.sum("volume_usd").alias("volume_usd"), F.count("condition_id").alias("markets"))
+    active = dated.select("condition_id", "day", F.explode(F.array("maker", "taker")).alias("address")).distinct()
+    traders = tagged(active).select("tag", "day", "address").distinct().groupBy("tag", "day").agg(F.count("address").alias("traders"))
+    same = volumes["tag"].eqNullSafe(traders["tag"]) & (volumes["day"] == traders["day"])
+    return volumes.join(traders, same).select(volumes["*"], "traders")
+
+
 def daily_active_traders(legs: DataFrame) -> DataFrame:
     """Exact distinct addresses per UTC day: any leg, maker legs, taker legs.
 

@@ -24,7 +24,9 @@ from .operators import logs as L
 from .operators import metadata as M
 from .plans import analytics as A
 from .plans import health as H
+from .plans import periods as P
 from .plans.coverage import load_coverage as coverage
+from .plans.cycles import wash_trade_cycles as cycles
 from .plans.lots import fifo_realized_pnl as fifo
 from .plans import recipes as R
 from .plans import timelines as TL
@@ -405,6 +407,18 @@ def approx_daily_traders(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_daily_traders(_ledger(spark, data_dir).priced_legs("block_time"))
 
 
+def traders_by_period(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stores the summaries of all days below ``root`` and answers every period from them."""
+    path = f"{root or fresh_folder(spark, 'traders_by_period')}/daily_traders"
+    P.store_daily_traders(_ledger(spark, data_dir).priced_legs("block_time"), path)
+    return P.traders_by_period(spark, path)
+
+
+def tag_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    lg = _ledger(spark, data_dir)
+    return A.tag_volume_daily(lg.trades, lg.catalog_markets)
+
+
 def new_traders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.new_traders_daily(_ledger(spark, data_dir).priced_legs("block_time"))
 
@@ -437,6 +451,10 @@ def wash_trade_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.wash_trade_rings(_ledger(spark, data_dir).priced_fills)
 
 
+def wash_trade_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cycles(_ledger(spark, data_dir).priced_fills)
+
+
 def trade_markouts(spark: SparkSession, data_dir: str, horizon_minutes: int = 60) -> DataFrame:
     return TL.trade_markouts(_ledger(spark, data_dir).priced_fills, horizon_minutes)
 
