@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +25,13 @@ Counter = Callable[[pa.ChunkedArray], tuple[np.ndarray, np.ndarray]]
 CHUNK_BYTES, LEAST_CHUNKS, BUCKET_GRAMS = 8_000_000, 96, 2_000_000
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Byte planes, the high ones mostly zero, which the shuffle's codec shrinks."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+def _pack(values: np.ndarray) -> list[bytes]:
+    """Byte planes, each compressed alone: the low ones are random, the high ones mostly zero."""
+    return [zstandard.compress(plane.tobytes(), 1) for plane in values.view(np.uint8).reshape(len(values), values.itemsize).T]
 
 
-def _unpack(data: bytes, kind) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
+def _unpack(planes: list[bytes], kind) -> np.ndarray:
+    return np.stack([np.frombuffer(zstandard.decompress(p), np.uint8) for p in planes], axis=1).view(kind).reshape(-1)
 
 
 def _differences(values: np.ndarray) -> np.ndarray:
@@ -75,6 +75,6 @@ def join_counts(docs: DataFrame, id_col: str, text_col: str, count: Counter, fin
         totals = np.concatenate([_unpack(packed[k], np.uint64) for k in order]) if len(order) else np.zeros(0, np.uint64)
         return finish(table, grams, totals)
 
-    sent, answered = "bucket int, chunk int, grams binary, counts binary", "chunk int, bucket int, totals binary"
+    sent, answered = "bucket int, chunk int, grams array<binary>, counts array<binary>", "chunk int, bucket int, totals array<binary>"
     answers = held.groupBy("chunk").applyInArrow(send, sent).groupBy("bucket").applyInArrow(add_up, answered)
     return held.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(close, schema)

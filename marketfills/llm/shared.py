@@ -49,7 +49,8 @@ def text_bytes(docs: DataFrame, text_col: str = "text") -> int:
 def table_of(schema: str, **columns) -> pa.Table:
     """An Arrow table for a Spark schema given as ``"name type, ..."``."""
     kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary(), "string": pa.string(),
-             "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()), "array<double>": pa.list_(pa.float64())}
+             "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()), "array<double>": pa.list_(pa.float64()),
+             "array<binary>": pa.list_(pa.binary())}
     fields = [f.split() for f in schema.split(", ")]
     return pa.table([pa.array(columns[name], kinds[kind]) for name, kind in fields], names=[name for name, _ in fields])
 
