@@ -33,6 +33,7 @@ from .plans import timelines as TL
 from .session import apply_conf, file_listing, fresh_folder
 from .sources import landed
 from .streaming import pipelines as S
+from .streaming.trades import StreamedLedger, stream_trades as record_arrivals
 
 
 _LEDGERS: dict[tuple, tuple[tuple, Ledger]] = {}
@@ -622,6 +623,16 @@ def stream_fills_multi_trigger(spark: SparkSession, data_dir: str, mode: str = "
     return S.streamed_fills(spark, f"{root}/fills", "promoted_on")
 
 
+def stream_trades(spark: SparkSession, data_dir: str, buffer: int = 64) -> DataFrame:
+    """Stream all four landed tables, fills before what completes them; returns the
+    trades of confirmed blocks."""
+    apply_conf(spark)
+    root = fresh_folder(spark, "stream_trades")
+    tables = ("chain_logs", "block_headers", "gamma_responses", "clob_pages")
+    record_arrivals({name: S.file_stream(spark, _landed_path(data_dir, name), name) for name in tables}, root)
+    return StreamedLedger(spark, root, buffer).confirmed_trades()
+
+
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = _ledger(spark, data_dir)
     root = fresh_folder(spark, "stream_hourly_volume")
