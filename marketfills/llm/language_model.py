@@ -20,6 +20,8 @@ from .textgrams import ngram_hashes, word_hashes
 SCORES = "id long, n_words long, n_seen long, log_score double"
 #: Stands for every word at once, so the join also returns the collection's size.
 _ANY = np.uint64(2**64 - 1)
+#: 60 bits of a hash are sent. Among 10^13 n-grams, one in 100,000 then shares another's count.
+_SENT = np.uint64(2**64 - 16)
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 2, backoff: float = 0.4) -> DataFrame:
@@ -33,7 +35,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def grams(texts: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
         words, at = word_hashes(texts, lower=True)
-        return [ngram_hashes(words, at, n) for n in range(1, order + 1)]
+        return [(hashes & _SENT, starts) for hashes, starts in (ngram_hashes(words, at, n) for n in range(1, order + 1))]
 
     def count(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         by_order = grams(texts)
