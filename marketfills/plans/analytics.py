@@ -373,22 +373,28 @@ def approx_top_traders(legs: DataFrame, support: float = 0.01) -> DataFrame:
     return volumes.where((F.col("volume_usd_est") > 0) & (F.col("volume_usd_est") >= support * total))
 
 
-def sample_trades_per_market(trades: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def sample_trades_per_market(trades: DataFrame, fraction: float = 0.01, seed: int = 42, bins: int = 1024) -> DataFrame:
     """Reproducible stratified sample: the ``max(1, round(n * fraction))`` lowest
     draws of every market's ``n`` trades, where a draw is a seeded hash of the key.
 
-    Only draws near a market's share are ranked: beyond a bound that holds more
-    rows than wanted with near certainty, so a large market's window stays small.
+    Draws are counted per market and range of values first. Those counts tell how many
+    trades to take from each range, so only trades of one range are ever ranked together.
     """
     modulus = 2**31 - 1
     u = F.pmod(F.xxhash64(F.lit(seed), "transaction_hash", "log_index"), F.lit(modulus)) / F.lit(float(modulus))
-    drawn = trades.withColumn("__u", u)
-    sizes = trades.groupBy(F.col("condition_id").alias("__stratum")).agg(F.count(F.lit(1)).alias("__n"))
-    joined = drawn.join(sizes, F.col("condition_id").eqNullSafe(F.col("__stratum")))
-    bound = fraction + 8 * F.sqrt(F.lit(fraction) / F.col("__n")) + 60 / F.col("__n")
-    order = Window.partitionBy("condition_id").orderBy("__u", "transaction_hash", "log_index")
-    ranked = joined.where(F.col("__u") <= bound).withColumn("__rank", F.row_number().over(order))
-    return ranked.where(F.col("__rank") <= F.greatest(F.lit(1), F.round(F.col("__n") * fraction))).select(trades.columns)
+    drawn = trades.withColumn("__u", u).withColumn("__bin", F.floor(F.col("__u") * bins))
+    market = Window.partitionBy("__market")
+    size, reached = F.sum("__n").over(market), F.sum("__n").over(market.orderBy("__range"))
+    wanted = F.greatest(F.lit(1), F.round(size * fraction))
+    ranges = (
+        drawn.groupBy(F.col("condition_id").alias("__market"), F.col("__bin").alias("__range"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .withColumn("__take", wanted - reached + F.col("__n"))
+        .where("__take > 0")
+    )
+    found = drawn.join(ranges, F.col("condition_id").eqNullSafe(F.col("__market")) & (F.col("__bin") == F.col("__range")))
+    order = Window.partitionBy("condition_id", "__bin").orderBy("__u", "transaction_hash", "log_index")
+    return found.withColumn("__rank", F.row_number().over(order)).where("__rank <= __take").select(trades.columns)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -183,3 +183,14 @@ def test_sample_is_reproducible_and_covers_strata(ledger, tp):
     assert sorted(zip(a.transaction_hash, a.log_index)) == sorted(zip(b.transaction_hash, b.log_index))
     assert set(a.condition_id.fillna("<null>")) == set(tp.condition_id.fillna("<null>"))
     assert not a.duplicated(["transaction_hash", "log_index"]).any()
+
+
+def test_market_sample_takes_the_lowest_draws(spark):
+    sizes = {"small": 3, "middle": 140, "large": 3_000, None: 55}
+    rows = [(market, f"0x{k:04x}", k % 7) for market, n in sizes.items() for k in range(n)]
+    trades = spark.createDataFrame(rows, "condition_id string, transaction_hash string, log_index int")
+    ranked_whole = A.sample_trades_per_market(trades, 0.1, bins=1).toPandas()
+    got = A.sample_trades_per_market(trades, 0.1).toPandas()
+    key = ["condition_id", "transaction_hash"]
+    assert got.sort_values(key).values.tolist() == ranked_whole.sort_values(key).values.tolist()
+    assert got.fillna("none").groupby("condition_id").size().to_dict() == {"small": 1, "middle": 14, "large": 300, "none": 6}
