@@ -102,3 +102,22 @@ def test_token_files_read_back(spark):
         start += len(ids)
     empty = token_files.write_token_files(docs.limit(0), token_files.wordwise_encoder(path))
     assert token_files.read_token_files(empty).count() == 0
+
+
+def test_scattered_vectors_open_few_nodes(monkeypatch):
+    """In many dimensions hardly any node covers two vectors; the walk must not open them all."""
+    r = np.random.default_rng(11)
+    points = r.normal(size=(2_000, 24))
+    points[1_000:1_050] = points[:50] + r.normal(size=(50, 24)) * 0.05
+    a, b = (cover_tree.CoverTree(p / np.linalg.norm(p, axis=1, keepdims=True)) for p in (points[:1_000], points[1_000:]))
+    opened, pairs = [0], cover_tree._pairs
+
+    def counted(x, y, i, j):
+        i, j = pairs(x, y, i, j)
+        opened[0] += len(i)
+        return i, j
+
+    monkeypatch.setattr(cover_tree, "_pairs", counted)
+    a0, a1, b0, b1 = cover_tree.linked_nodes(a, b, 0.9)
+    assert ((a1 - a0) * (b1 - b0)).sum() == (a.points @ b.points.T >= 0.9).sum() >= 50
+    assert opened[0] < 2_000
