@@ -1,6 +1,7 @@
 """Fills encoded as logs and decoded again, every reject rule, and 256-bit words."""
 
 import random
+from datetime import datetime
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketfills.functions.hexmath import with_uint256_text, word_to_decimal38
 from marketfills.operators import logs as L
-from marketfills.sources.landed import scan_block_times
+from marketfills.sources.landed import CHAIN_LOGS, scan_block_times
 
 from .encode import CONTRACT, Fill, headers_frame, logs_frame, random_fills
 
@@ -105,3 +106,17 @@ def test_words_as_text_and_amounts(spark, values):
     rows = with_uint256_text(words, "w", "text").withColumn("amount", word_to_decimal38(F.col("w"))).orderBy("k").collect()
     assert [r["text"] for r in rows] == [str(v) for v in values]
     assert [None if r["amount"] is None else int(r["amount"]) for r in rows] == [v if v < 10**38 else None for v in values]
+
+
+def test_only_repeated_keys_are_ordered(spark):
+    """Logs that landed once need no ordering by key. The rows are made up."""
+    day = lambda d: datetime(2026, 9, d)
+    rows = [(f"0x{k:02x}", k % 3, 10 + k, None, None, None, None, day(1)) for k in range(40)]
+    rows += [("0x05", 2, 70, None, None, None, True, day(3)), ("0x05", 2, 60, None, None, None, None, day(2)), (None, 1, 5, None, None, None, None, day(1)), ("0x", 1, 6, None, None, None, None, day(1))]
+    logs = spark.createDataFrame(rows, CHAIN_LOGS)
+    once, again = L.split_repeated(logs.withColumn("transaction_hash", L.log_key_hash(F.col("transaction_hash"))))
+    assert sorted((r.transaction_hash, r.log_index) for r in again.collect()) == [("0x", 1)] * 2 + [("0x05", 2)] * 3
+    assert once.count() == 39
+    spans = {(r.transaction_hash, r.block_number): r.until for r in L.landing_spans(logs).collect()}
+    assert len(spans) == 43 and spans["0x05", 15] == day(2) and spans["0x05", 60] == day(3)
+    assert spans["0x05", 70] is None and spans["0x", 6] is None and ("0x", 5) not in spans
