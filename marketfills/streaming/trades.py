@@ -70,7 +70,7 @@ class StreamedLedger(Ledger):
     def fills(self, mode: str = "all") -> DataFrame:
         if mode not in self._fills:
             fills = streamed_fills(self.spark, f"{self.data_dir}/chain_logs").where(L.in_mode(mode)).drop("block_timestamp")
-            self._fills[mode] = self._cut(L.attach_block_time(fills, self.block_times), f"fills_{mode}")
+            self._fills[mode] = L.attach_block_time(self._cut(fills, f"fills_{mode}"), self.block_times)
         return self._fills[mode]
 
     def confirmed_trades(self) -> DataFrame:

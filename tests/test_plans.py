@@ -1,6 +1,8 @@
 """Plan shape: filters and columns reach the Parquet scan, decoding and the
 recipes stay in the JVM, and the latest-landing window is trimmed map-side."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from marketfills.ledger import Ledger
@@ -8,6 +10,8 @@ from marketfills.operators import logs as L
 from marketfills.plans import recipes as R
 from marketfills.sources import landed
 
+from .encode import headers_frame, logs_frame, series
+
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -38,3 +42,12 @@ def test_recipes_stay_in_jvm_and_top_k(spark, sf001):
         p = plan(df)
         assert "Python" not in p
     assert "TakeOrderedAndProject" in plan(R.top_markets(lg.trades).select("question", F.col("volume_usd")))
+
+
+def test_fills_are_a_view_of_the_decoded_logs(spark, scratch):
+    logs_frame(spark, [f.log() for f in series(5)]).write.parquet(f"{scratch}/chain_logs.parquet")
+    headers_frame(spark, [(1_002, "1700000000")]).write.parquet(f"{scratch}/block_headers.parquet")
+    lg = Ledger(spark, scratch)
+    assert sorted(lg.fills("all").select("block_number", "block_timestamp").collect())[2] == (1_002, 1_700_000_000)
+    assert os.listdir(lg._root) == ["landings"]
+    assert "Join" not in plan(lg.fills("all").select("token_id"))
