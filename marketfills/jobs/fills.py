@@ -267,7 +267,7 @@ def chain_sync(
     """Load the fills of ``[cursor, end)`` and advance the stream's cursor.
 
     Steps: resolve the range; take the latest landing, whatever its block, of
-    every key seen in the range; keep those whose latest block lies in it; select
+    every key; keep those whose latest block lies in the range; select
     the mode's contracts; quarantine rejects (failing first in strict mode); append
     unseen keys; record the next block and rows. Returns the range, counts and the
     load id, which a load that runs again after a stop shares with the first try.
@@ -280,7 +280,7 @@ def chain_sync(
         return out
     in_range = F.col("block_number").between(r.start_block, r.end_block - 1)
     # Decode once: the quarantine and the fills both read the checkpointed rows.
-    latest = L.dedupe_by_key(L.versions_of(logs, logs.where(in_range))).where(in_range)
+    latest = L.latest_landings(logs).where(in_range)
     classified = L.classify_logs(L.select_contracts(latest, mode)).checkpoint(eager=True)
     out["inserted"] = load_range(store, r, classified, block_times, strict)
     return out

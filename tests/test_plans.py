@@ -10,7 +10,7 @@ from marketfills.operators import logs as L
 from marketfills.plans import recipes as R
 from marketfills.sources import landed
 
-from .encode import headers_frame, logs_frame, series
+from .encode import Fill, headers_frame, logs_frame, series
 
 
 def plan(df) -> str:
@@ -51,3 +51,12 @@ def test_fills_are_a_view_of_the_decoded_logs(spark, scratch):
     assert sorted(lg.fills("all").select("block_number", "block_timestamp").collect())[2] == (1_002, 1_700_000_000)
     assert os.listdir(lg._root) == ["landings"]
     assert "Join" not in plan(lg.fills("all").select("token_id"))
+
+
+def test_loads_order_only_repeated_keys(spark):
+    logs = logs_frame(spark, [f.log() for f in series(9)] + [Fill(3, block=1_003).log(minutes=5, removed=True), Fill(4).log(minutes=5, block_number=7)])
+    times = landed.scan_block_times(headers_frame(spark, [(1_002, "1700000000")]))
+    fills = L.decode_fills(logs, times, "all")
+    assert "Union" in plan(fills)
+    assert sorted(r.block_number for r in fills.collect()) == [7, 1_000, 1_001, 1_002, 1_005, 1_006, 1_007, 1_008]
+    assert sorted(map(str, L.latest_landings(logs).collect())) == sorted(map(str, L.dedupe_by_key(logs).collect()))
