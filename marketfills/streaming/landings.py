@@ -97,9 +97,9 @@ class Landings:
         waiting = read(self.spark, f"{self.root}/waiting", WAITING).where(F.col("trigger") == (before.trigger if before else -1))
         touched = keyed.select(*KEY, "bucket").union(waiting.where(F.col("block_number") < end).select(*KEY, "bucket")).distinct()
         buckets = [r.bucket for r in touched.select("bucket").distinct().collect()] if before else []
-        prior = self.earlier("latest", CHAIN_LOGS, trigger, buckets).join(touched.select(*KEY), KEY, "left_semi").select(*columns)
+        prior = L.versions_of(self.earlier("latest", CHAIN_LOGS, trigger, buckets).select(*columns), touched)
         path = f"{self.root}/latest/trigger={trigger}"
-        replace(L.dedupe_by_key(keyed.select(*columns).union(prior) if before else raw).withColumn("bucket", self.bucket()), path, "bucket")
+        replace((L.dedupe_by_key(keyed.select(*columns).union(prior)) if before else L.latest_landings(raw)).withColumn("bucket", self.bucket()), path, "bucket")
         latest = self.spark.read.schema(T.StructType([*CHAIN_LOGS.fields, T.StructField("bucket", T.IntegerType())])).parquet(path)
         still = waiting.where(F.col("block_number") >= end).join(keyed.select(*KEY), KEY, "left_anti").drop("trigger")
         replace(still.unionByName(latest.where(F.col("block_number") >= end).select(*still.columns)), f"{self.root}/waiting/trigger={trigger}")

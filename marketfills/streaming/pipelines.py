@@ -48,9 +48,10 @@ def _outcomes(spark: SparkSession, root: str) -> DataFrame:
     landings = Landings(spark, root)
     last = landings.last_commit()
     rows = landings.earlier("outcomes", OUTCOMES, last.trigger + 1 if last else 0, list(range(landings.buckets)))
-    key = Window.partitionBy(*KEY)
-    rows = rows.withColumn("promoted_on", F.min(F.when(F.col("live"), F.col("settled_on"))).over(key))
-    return rows.withColumn("__rn", F.row_number().over(key.orderBy(F.desc("trigger")))).where("__rn = 1")
+    key, promoted = Window.partitionBy(*KEY), F.when(F.col("live"), F.col("settled_on"))
+    once, again = L.split_repeated(rows)
+    again = again.withColumn("promoted_on", F.min(promoted).over(key)).withColumn("__rn", F.row_number().over(key.orderBy(F.desc("trigger")))).where("__rn = 1")
+    return once.withColumn("promoted_on", promoted).unionByName(again.drop("__rn"))
 
 
 def streamed_fills(spark: SparkSession, root: str, *extra: str) -> DataFrame:

@@ -9,6 +9,7 @@ from marketfills.ledger import Ledger
 from marketfills.operators import logs as L
 from marketfills.plans import recipes as R
 from marketfills.sources import landed
+from marketfills.streaming import pipelines as S
 
 from .encode import Fill, headers_frame, logs_frame, series
 
@@ -60,3 +61,12 @@ def test_loads_order_only_repeated_keys(spark):
     assert "Union" in plan(fills)
     assert sorted(r.block_number for r in fills.collect()) == [7, 1_000, 1_001, 1_002, 1_005, 1_006, 1_007, 1_008]
     assert sorted(map(str, L.latest_landings(logs).collect())) == sorted(map(str, L.dedupe_by_key(logs).collect()))
+
+
+def test_streamed_fills_order_only_keys_settled_repeatedly(spark, scratch):
+    logs_frame(spark, [f.log() for f in series(5)]).write.parquet(f"{scratch}/landing")
+    times = landed.scan_block_times(headers_frame(spark, [(1_002, "1700000000")]))
+    S.stream_fills(S.file_stream(spark, f"{scratch}/landing", "chain_logs"), times, f"{scratch}/fills", buffer=0)
+    fills = S.streamed_fills(spark, f"{scratch}/fills", "promoted_on")
+    assert "Union" in plan(fills)
+    assert sorted((r.block_number, r.block_timestamp, str(r.promoted_on)) for r in fills.collect())[2:] == [(1_002, 1_700_000_000, "2026-09-01"), (1_003, None, "2026-09-01")]
