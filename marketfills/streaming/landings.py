@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from ..functions.hexmath import strip_hex
 from ..operators import logs as L
-from ..session import path_exists
+from ..session import checkpoint_root, path_exists
 from ..sources.landed import CHAIN_LOGS
 
 KEY = ["transaction_hash", "log_index"]
@@ -34,9 +34,9 @@ WAITING = "transaction_hash string, log_index int, block_number long, bucket int
 
 
 def replace(rows: DataFrame, path: str, *partitions: str) -> None:
-    """Write a trigger's table, replacing what an earlier attempt left there."""
-    if partitions:
-        rows = rows.hint("rebalance", *partitions)
+    """Write a trigger's table, replacing what an earlier attempt left there.
+
+    Every task writes its own rows of each partition, so none is shuffled for it."""
     rows.write.mode("overwrite").partitionBy(*partitions).parquet(path)
 
 
@@ -95,11 +95,14 @@ class Landings:
         end = head - buffer
         keyed = raw.withColumn("transaction_hash", L.log_key_hash(F.col("transaction_hash"))).withColumn("bucket", self.bucket())
         waiting = read(self.spark, f"{self.root}/waiting", WAITING).where(F.col("trigger") == (before.trigger if before else -1))
-        touched = keyed.select(*KEY, "bucket").union(waiting.where(F.col("block_number") < end).select(*KEY, "bucket")).distinct()
+        touched = keyed.select(*KEY, "bucket").union(waiting.where(F.col("block_number") < end).select(*KEY, "bucket"))
         buckets = [r.bucket for r in touched.select("bucket").distinct().collect()] if before else []
         prior = L.versions_of(self.earlier("latest", CHAIN_LOGS, trigger, buckets).select(*columns), touched)
+        if before:
+            checkpoint_root(self.spark)
+            prior = prior.checkpoint()
         path = f"{self.root}/latest/trigger={trigger}"
-        replace((L.dedupe_by_key(keyed.select(*columns).union(prior)) if before else L.latest_landings(raw)).withColumn("bucket", self.bucket()), path, "bucket")
+        replace(L.latest_landings(keyed.select(*columns).union(prior) if before else raw).withColumn("bucket", self.bucket()), path, "bucket")
         latest = self.spark.read.schema(T.StructType([*CHAIN_LOGS.fields, T.StructField("bucket", T.IntegerType())])).parquet(path)
         still = waiting.where(F.col("block_number") >= end).join(keyed.select(*KEY), KEY, "left_anti").drop("trigger")
         replace(still.unionByName(latest.where(F.col("block_number") >= end).select(*still.columns)), f"{self.root}/waiting/trigger={trigger}")

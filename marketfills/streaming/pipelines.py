@@ -112,7 +112,7 @@ def stream_fills(
         now = read(batch.sparkSession, path, OUTCOMES)
         newest = Window.partitionBy(*KEY).orderBy(F.desc("trigger"))
         before = landings.earlier("outcomes", OUTCOMES, trigger, landing.buckets).select(*KEY, "live", "trigger")
-        before = before.join(now.select(*KEY), KEY, "left_semi").withColumn("__rn", F.row_number().over(newest)).where("__rn = 1 AND live")
+        before = L.versions_of(before, now).withColumn("__rn", F.row_number().over(newest)).where("__rn = 1 AND live")
         landings.commit(trigger, stream_name(mode), landing, now.where("live").count() - before.count())
 
     return _run(logs.writeStream.foreachBatch(process), f"{root}/checkpoint", available_now)

@@ -156,3 +156,10 @@ def test_stopped_stream_leaves_the_tables_of_a_clean_one(spark, scratch, times,
     assert promoted == {k: 1 if k < 29 else 2 for k in range(40) if k != 3}
     for view in (S.streamed_rejects, lambda s, root: FJ.ingest_progress(S.stream_progress(s, root)).drop("updated_at")):
         assert rows_of(view(spark, f"{scratch}/clean")) == rows_of(view(spark, f"{scratch}/stopped")) != []
+
+
+def test_triggers_write_key_buckets_without_moving_rows(spark, scratch):
+    rows = spark.range(0, 1_000, 1, 4).withColumn("bucket", F.col("id") % 2)
+    LD.replace(rows, f"{scratch}/rows", "bucket")
+    written = spark.read.parquet(f"{scratch}/rows")
+    assert len(written.inputFiles()) == 8 and written.count() == 1_000
