@@ -39,7 +39,7 @@ def stream_trades(inputs: dict[str, DataFrame], root: str, available_now: bool =
     Every trigger replaces its own folder, so a stream may stop anywhere and run again."""
     def start(name: str, rows: DataFrame):
         if name == "chain_logs":
-            untimed = rows.sparkSession.createDataFrame([], "block_number long, block_timestamp long")
+            untimed = rows.sparkSession.range(0).select(F.col("id").alias("block_number"), F.col("id").alias("block_timestamp"))
             return stream_fills(rows, untimed, f"{root}/chain_logs", "all", RECORD_ALL, available_now)
 
         def record(batch: DataFrame, trigger: int) -> None:
