@@ -109,10 +109,12 @@ class FillStore:
         Fills no longer in it are deleted and changed ones updated, wherever their
         block now lies; missing ones are inserted if their block is below ``limit``.
         Repairs are written beside the stored fills, which stay as they are, and
-        returned with their ``action``; a second call finds none.
+        returned with their ``action``; a second call finds none. Whole fills are only
+        brought together where the two differ.
         """
         columns = FILL_SCHEMA.fieldNames()
-        old, new = (df.select(*KEY, F.struct(*columns).alias(name)) for df, name in ((self.fills(), "old"), (current, "new")))
+        sides = L.differing(self.fills(), current.select(*columns), F.col("block_number") < limit)
+        old, new = (df.select(*KEY, F.struct(*columns).alias(name)) for df, name in zip(sides, ("old", "new")))
         action = (
             F.when(F.col("new").isNull(), "delete")
             .when(F.col("old").isNull(), F.when(F.col("new.block_number") < limit, "insert"))

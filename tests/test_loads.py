@@ -163,3 +163,11 @@ def test_triggers_write_key_buckets_without_moving_rows(spark, scratch):
     LD.replace(rows, f"{scratch}/rows", "bucket")
     written = spark.read.parquet(f"{scratch}/rows")
     assert len(written.inputFiles()) == 8 and written.count() == 1_000
+
+
+def test_only_fills_that_differ_are_compared_whole(spark, times):
+    first = [f.log() for f in series(300)]
+    old = L.decode_fills(logs_frame(spark, first), times, "all")
+    new = L.decode_fills(logs_frame(spark, first + [Fill(1, fee=1).log(minutes=9), Fill(2).log(minutes=9, removed=True), Fill(900).log()]), times, "all")
+    keys = [{int(r.transaction_hash, 16) for r in side.collect()} for side in L.differing(old, new)]
+    assert keys == [{1, 2}, {1, 900}]
