@@ -171,3 +171,10 @@ def test_only_fills_that_differ_are_compared_whole(spark, times):
     new = L.decode_fills(logs_frame(spark, first + [Fill(1, fee=1).log(minutes=9), Fill(2).log(minutes=9, removed=True), Fill(900).log()]), times, "all")
     keys = [{int(r.transaction_hash, 16) for r in side.collect()} for side in L.differing(old, new)]
     assert keys == [{1, 2}, {1, 900}]
+
+
+@pytest.mark.parametrize("pieces, spread", [(1, True), (3, False)])
+def test_only_tables_of_few_pieces_are_spread(spark, pieces, spread):
+    """The session has four cores."""
+    once, _ = L.split_repeated(logs_frame(spark, [f.log() for f in series(40)]).coalesce(pieces))
+    assert ("REPARTITION_BY_COL" in once._jdf.queryExecution().toString()) == spread
