@@ -76,6 +76,11 @@ class CatalogStore:
         got = self.latest("tokens", "token_id")
         return got if got is not None else self.spark.createDataFrame([], M.TOKENS_DDL)
 
+    def token_ids(self) -> DataFrame:
+        """The ids of all known tokens, repeated if loaded repeatedly."""
+        versions = self._versions("tokens")
+        return self.tokens().select("token_id") if versions is None else versions.select("token_id")
+
     def load_seq(self, name: str) -> int:
         """Sequence of the newest load with rows in a table, or 0."""
         versions = self._versions(name)

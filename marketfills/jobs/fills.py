@@ -126,6 +126,15 @@ class FillStore:
         rows.write.mode("append").parquet(f"{self.root}/repairs")
         return self._read(f"{self.root}/repairs", REPAIR_SCHEMA).where(F.col("run") == run).select(*KEY, "action", *[c for c in columns if c not in KEY])
 
+    def last_repair(self) -> int:
+        """When fills were last repaired, in nanoseconds, or 0."""
+        path = f"{self.root}/repairs"
+        return self._read(path, REPAIR_SCHEMA).agg(F.max("run")).first()[0] or 0 if path_exists(self.spark, path) else 0
+
+    def load_ids(self) -> list[str]:
+        """The loads that stored fills, one id each."""
+        return sorted(r.load_id for r in self.stored_fills().select("load_id").distinct().collect())
+
     def quarantine(self) -> DataFrame:
         return self._read(self.quarantine_path, QUARANTINE_SCHEMA)
 
@@ -134,6 +143,15 @@ class FillStore:
         own = self._read(self.progress_path, LOAD_PROGRESS)
         return own if self.seed_progress is None else self.seed_progress.select(*LOAD_PROGRESS.fieldNames()).unionByName(own)
 
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """Fills of ``batch`` whose key is not stored yet, one per key, for a batch of mostly
+        new ones: of all others only key hashes are shuffled."""
+        stored, key = self.stored_fills().select(*KEY), F.xxhash64(*KEY).alias("key")
+        again = batch.select(key).union(stored.select(key)).groupBy("key").count().where("count > 1").select("key").checkpoint()
+        (placed, marked), (held, in_held) = L.mark(batch, again), L.mark(stored, again)
+        repeated = placed.where(marked).select(batch.columns).dropDuplicates(KEY)
+        return placed.where(~marked).select(batch.columns).unionByName(repeated.join(held.where(in_held).select(*KEY), KEY, "left_anti").select(batch.columns))
+
     def append_new(self, batch: DataFrame, load_id: str) -> int:
         """Append fills whose key is not stored yet and return how many.
 
@@ -145,6 +163,10 @@ class FillStore:
         one_per_key = keyed.dropDuplicates(["transaction_hash", "log_index"])
         stored = self.stored_fills()
         new = one_per_key.join(stored.select("transaction_hash", "log_index"), ["transaction_hash", "log_index"], "left_anti")
+        return self.append_unseen(new, load_id)
+
+    def append_unseen(self, new: DataFrame, load_id: str) -> int:
+        """Append fills that are known not to be stored yet and return how many."""
         obs = Observation(f"append_{load_id}")
         rows = new.select(
             *FILL_SCHEMA.fieldNames(),
@@ -288,10 +310,15 @@ def chain_sync(
     return out
 
 
-def load_range(store: FillStore, r: LoadRange, classified: DataFrame, block_times: DataFrame, strict: bool = False) -> int:
-    """Quarantine, append and record the classified logs of one range; returns the fills inserted."""
+def load_range(store: FillStore, r: LoadRange, classified: DataFrame, block_times: DataFrame, strict: bool = False, mostly_new: bool = False) -> int:
+    """Quarantine, append and record the classified logs of one range; returns the fills
+    inserted. With ``mostly_new``, whole fills are not brought together by key."""
     store.quarantine_rows(L.rejected_logs(classified, strict=strict), r.load_id)
-    store.append_new(L.attach_block_time(L.decoded_fills(classified), block_times), r.load_id)
+    decoded = L.decoded_fills(classified)
+    if mostly_new:
+        store.append_unseen(L.attach_block_time(store.unseen(decoded), block_times), r.load_id)
+    else:
+        store.append_new(L.attach_block_time(decoded, block_times), r.load_id)
     inserted = store.loaded(r.load_id).count()
     store.record_progress(r.stream, r.end_block, inserted)
     return inserted

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from marketfills import queries as Q
 from marketfills.jobs import refresh as RF
 from marketfills.jobs.catalog import CatalogStore
+from marketfills.jobs.fills import FillStore
+from marketfills.jobs.growing_trades import GrowingTrades
 from marketfills.jobs.trade_days import TradeDays
 from marketfills.ledger import Ledger
 from marketfills.operators import logs as L
+from marketfills.operators.trades import trades
 
 
 def test_refreshes_continue_where_the_last_one_ended(spark, sf001, scratch):
@@ -118,3 +121,24 @@ def test_loads_record_their_totals(spark, sf001, scratch):
     assert tuple(lookup) == tuple(Q.backfill_report(spark, sf001).first()) and lookup.resolved and found.count()
     merged = {r.table: r.n for r in store.recorded("merges").groupBy("table").agg(F.sum("inserted").alias("n")).collect()}
     assert merged == {"markets": store.markets().count(), "tokens": store.tokens().count()}
+
+
+def test_growing_trades_equal_all_fills_with_the_catalog(spark, sf001, scratch):
+    """After every refresh; files of earlier refreshes stay, and unchanged trades are not written again."""
+    lg = Ledger(spark, sf001)
+    days = RF.arrivals(lg)
+    written = 0
+    for day in (days[0], days[4], days[-6], days[-1]):
+        done = RF.refresh_day(lg, scratch, day)
+        catalog, store, table = CatalogStore(spark, f"{scratch}/catalog"), FillStore(spark, f"{scratch}/fills"), GrowingTrades(spark, f"{scratch}/trades")
+        got = table.trades()
+        want = trades(store.fills(), catalog.tokens(), catalog.markets())
+        assert sorted(map(repr, got.collect() if got else [])) == sorted(map(repr, want.collect()))
+        assert done[-2:] == (want.count(), want.where("unmatched_market").count())
+        written += done[3]
+    rows = spark.read.parquet(f"{scratch}/trades/rows")
+    assert written and rows.where("was_unmatched IS NULL").count() == written
+    catalog.write_versions("tokens", catalog.tokens().limit(1).withColumn("token_id", F.lit("never traded")), "token_id")
+    assert table.refresh(store, catalog)["rows"] == table.trades().count() == written
+    store.repair(store.fills().where("log_index % 2 = 0"), 0)
+    assert table.refresh(store, catalog)["rows"] == store.fills().count() == table.trades().count() < written
