@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.packing import packed, unpacked
 from ..operators.trades import participant_legs
 from .recipes import hour_of
 
@@ -65,28 +66,37 @@ def portfolio_value_daily(trades: DataFrame) -> DataFrame:
     address on every trading day from its first one on.
 
     Trades without time take no part. A token that never had a price adds nothing.
+    Positions meet the daily prices of their token as one row per change, and are only
+    then spread over the days on which they lasted.
     """
-    timed = trades.where(F.col("block_time").isNotNull()).withColumn("day", F.to_date("block_time"))
+    ids = {c: packed(F.col(c)) for c in ("token_id", "maker", "taker")}
+    timed = trades.where(F.col("block_time").isNotNull()).withColumn("day", F.to_date("block_time")).withColumns(ids)
     days = timed.agg(F.sort_array(F.collect_set("day"))).scalar()
 
-    def until_next(rows: DataFrame, *key: str) -> DataFrame:
-        """Each row on its own day and on all trading days before the key's next row."""
+    def lasting(rows: DataFrame, *key: str) -> DataFrame:
+        """Each row with the trading days, the place of its own day among them (``at``), and
+        for how many days it lasted until the key's next row (``n``)."""
         following = F.lead("day").over(Window.partitionBy(*key).orderBy("day"))
-        held = rows.withColumn("following", following).withColumn("days", days)
-        lasts = F.filter("days", lambda d: (d >= F.col("day")) & (F.col("following").isNull() | (d < F.col("following"))))
-        return held.withColumn("day", F.explode(lasts)).drop("days", "following")
+        placed = rows.withColumn("following", following).withColumn("days", days).withColumn("at", F.array_position("days", F.col("day")))
+        end = F.coalesce(F.array_position("days", F.col("following")), F.size("days") + 1)
+        return placed.withColumn("n", (end - F.col("at")).cast("int")).withColumn("at", F.col("at").cast("int")).drop("following", "day")
 
     def up_to_day(*key: str):
         return Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
 
     last = timed.where(F.col("price").isNotNull()).groupBy("token_id", "day").agg(F.max(F.struct(*TRADE_ORDER, "price")).alias("last"))
-    prices = until_next(last.select("token_id", "day", F.max("last").over(up_to_day("token_id"))["price"].alias("price")), "token_id")
+    quoted = lasting(last.select("token_id", "day", F.max("last").over(up_to_day("token_id"))["price"].alias("price")), "token_id")
+    stretches = F.sort_array(F.collect_list(F.struct("at", F.array_repeat("price", F.col("n")).alias("price"))))
+    unpriced = F.array_repeat(F.lit(0.0), F.min("at") - 1)
+    prices = quoted.groupBy("token_id").agg(F.concat(unpriced, F.flatten(stretches["price"])).alias("prices"))
     changes = participant_legs(timed, ("day",)).groupBy("address", "token_id", "day").agg(F.sum("signed_shares").alias("shares"), F.sum("signed_usd").alias("cash"))
     held = changes.select("address", "token_id", "day", *[F.sum(c).over(up_to_day("address", "token_id")).alias(c) for c in ("shares", "cash")])
-    valued = until_next(held, "address", "token_id").join(prices, ["token_id", "day"], "left")
-    return valued.groupBy("address", "day").agg(
-        F.sum("cash").alias("cash_usd"), F.sum(F.col("shares") * F.coalesce("price", F.lit(0.0))).alias("value_usd"),
-    ).withColumn("pnl_usd", F.col("cash_usd") + F.col("value_usd"))
+    changed = lasting(held, "address", "token_id").drop("days").join(prices, "token_id", "left").withColumn("days", days)
+    on_days = F.arrays_zip(*[F.slice(c, F.col("at"), F.col("n")).alias(name) for c, name in (
+        (F.col("days"), "day"), (F.coalesce("prices", F.array_repeat(F.lit(0.0), F.size("days"))), "price"))])
+    valued = changed.select("address", "shares", "cash", F.inline(on_days).alias("day", "price"))
+    sums = valued.groupBy("address", "day").agg(F.sum("cash").alias("cash_usd"), F.sum(F.col("shares") * F.col("price")).alias("value_usd"))
+    return sums.withColumn("address", unpacked(F.col("address"))).withColumn("pnl_usd", F.col("cash_usd") + F.col("value_usd"))
 
 
 def market_resolution_timeline(tokens: DataFrame, pages: DataFrame, trades: DataFrame) -> DataFrame:
