@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.packing import packed, unpacked
+from ..operators.logs import mark
+from ..session import checkpoint_root
+
 #: Blocks whose legs are summed before anything is ordered, about an hour.
 SPAN = 1_800
 
@@ -19,28 +23,34 @@ def fifo_realized_pnl(legs: DataFrame) -> DataFrame:
     Only the span of blocks in which a side's matched shares end is ordered leg by leg;
     a busy position is never sorted as a whole. Legs without shares take no part.
     """
-    side = [*POSITION, "bought"]
-    sized = legs.where(F.col("signed_shares") != 0).select(
+    side, ids = [*POSITION, "bought"], {c: packed(F.col(c)) for c in POSITION}
+    sized = legs.where(F.col("signed_shares") != 0).withColumns(ids).select(
         *POSITION, "block_number", "log_index", "transaction_hash", (F.col("signed_shares") > 0).alias("bought"),
         F.abs("signed_shares").alias("shares"), F.col("signed_usd").alias("cash"), F.floor(F.col("block_number") / SPAN).alias("span"))
     spans = sized.groupBy(*side, "span").agg(F.sum("shares").alias("shares"), F.sum("cash").alias("cash"))
+    position = Window.partitionBy(*POSITION)
+    total = lambda bought: F.sum(F.when(F.col("bought") == bought, F.col("shares")).otherwise(0.0)).over(position)
     upto = F.sum("shares").over(Window.partitionBy(*side).orderBy("span").rowsBetween(Window.unboundedPreceding, 0))
-    spans = spans.withColumn("before", upto - F.col("shares"))
-    total = lambda bought: F.sum(F.when(F.col("bought") == bought, F.col("shares")).otherwise(0.0))
-    totals = spans.groupBy(*POSITION).agg(total(True).alias("bought_shares"), total(False).alias("sold_shares"), F.sum("cash").alias("cash_total"))
-    totals = totals.withColumn("matched", F.least("bought_shares", "sold_shares"))
-
-    placed = spans.join(totals.select(*POSITION, "matched"), POSITION).where(F.col("before") < F.col("matched"))
+    placed = spans.withColumns({"bought_shares": total(True), "sold_shares": total(False)}).withColumns(
+        {"matched": F.least("bought_shares", "sold_shares"), "before": upto - F.col("shares")})
     ended = F.col("before") + F.col("shares") <= F.col("matched")
-    whole = placed.where(ended).select(*POSITION, "cash")
-    cut = sized.join(placed.where(~ended).select(*side, "span", "before", "matched"), [*side, "span"])
+    cut = F.when(~ended & (F.col("before") < F.col("matched")), F.struct("bought", "span", "before", "matched"))
+    positions = placed.groupBy(*POSITION).agg(
+        F.first("bought_shares").alias("bought_shares"), F.first("sold_shares").alias("sold_shares"), F.sum("cash").alias("cash_total"),
+        F.sum(F.when(ended & (F.col("before") < F.col("matched")), F.col("cash")).otherwise(0.0)).alias("realized"), F.collect_list(cut).alias("cuts"))
+    checkpoint_root(legs.sparkSession)
+    positions = positions.checkpoint()
+
+    cuts = positions.select(*POSITION, F.inline("cuts"))
+    place = [*side, "span"]
+    near, marked = mark(sized, cuts.select(F.xxhash64(*place).alias("key")), *place)
     within = F.sum("shares").over(Window.partitionBy(*side).orderBy("block_number", "log_index", "transaction_hash").rowsBetween(Window.unboundedPreceding, 0))
     room = F.col("matched") - F.col("before") - (F.col("upto") - F.col("shares"))
     part = F.greatest(F.lit(0.0), F.least(F.col("shares"), room)) / F.col("shares")
-    partly = cut.withColumn("upto", within).select(*POSITION, (F.col("cash") * part).alias("cash"))
+    partly = near.where(marked).select(sized.columns).join(cuts, place).withColumn("upto", within).select(*POSITION, (F.col("cash") * part).alias("realized"))
 
-    realized = whole.union(partly).groupBy(*POSITION).agg(F.sum("cash").alias("realized_usd"))
-    return totals.join(realized, POSITION, "left").select(
-        *POSITION, F.col("matched").alias("matched_shares"), F.coalesce("realized_usd", F.lit(0.0)).alias("realized_usd"),
-        (F.col("bought_shares") - F.col("sold_shares")).alias("open_shares"),
-        (F.col("cash_total") - F.coalesce("realized_usd", F.lit(0.0))).alias("open_usd"))
+    sums = positions.drop("cuts").unionByName(partly, allowMissingColumns=True).groupBy(*POSITION).agg(
+        *[F.sum(c).alias(c) for c in ("bought_shares", "sold_shares", "cash_total", "realized")])
+    return sums.select(
+        *[unpacked(F.col(c)).alias(c) for c in POSITION], F.least("bought_shares", "sold_shares").alias("matched_shares"), F.col("realized").alias("realized_usd"),
+        (F.col("bought_shares") - F.col("sold_shares")).alias("open_shares"), (F.col("cash_total") - F.col("realized")).alias("open_usd"))
