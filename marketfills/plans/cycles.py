@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.packing import packed, unpacked
 from ..session import checkpoint_root
 
 LINK = ["token_id", "seller", "buyer"]
@@ -50,7 +51,7 @@ def _least_reached(links: DataFrame) -> DataFrame:
     state = ends.select("*", F.col("address").alias("source"), F.col("address").alias("target"), F.lit(True).alias("moved"))
     while not state.where("moved").isEmpty():
         news = state.where("moved")
-        none = F.lit(None).cast("string")
+        none = F.lit(None).cast(links.schema["seller"].dataType)
         forward = links.join(news.withColumnRenamed("address", "seller"), ["token_id", "seller"]).select(
             "token_id", F.col("buyer").alias("address"), "source", none.alias("target"))
         backward = links.join(news.withColumnRenamed("address", "buyer"), ["token_id", "buyer"]).select(
@@ -70,9 +71,9 @@ def _least_reached(links: DataFrame) -> DataFrame:
 
 def ring_members(links: DataFrame) -> DataFrame:
     """(token_id, address, ring) of every address in a ring of two or more, where
-    ``ring`` is the ring's least address. ``links`` are distinct."""
+    ``ring`` is the ring's least address. ``links`` are distinct; ids are text or bytes."""
     checkpoint_root(links.sparkSession)
-    found = links.sparkSession.createDataFrame([], "token_id string, address string, ring string")
+    found = links.select("token_id", F.col("seller").alias("address"), F.col("seller").alias("ring")).limit(0)
     links = _passing(links).checkpoint()
     while not links.isEmpty():
         reach = _least_reached(links)
@@ -90,9 +91,11 @@ def wash_trade_cycles(trades: DataFrame, min_members: int = 3) -> DataFrame:
     """Every address in a ring of at least ``min_members``, with the shares it bought
     from and sold to other members."""
     checkpoint_root(trades.sparkSession)
-    flows = share_flows(trades).checkpoint()
+    # Steps on the way move ids as bytes, whose order may differ from that of the texts.
+    flows = share_flows(trades.withColumns({c: packed(F.col(c)) for c in ("token_id", "maker", "taker")})).checkpoint()
     members = ring_members(flows.select(*LINK))
-    sizes = members.groupBy("token_id", "ring").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") >= min_members)
+    least = F.min(unpacked(F.col("address"))).alias("least")
+    sizes = members.groupBy("token_id", "ring").agg(F.count(F.lit(1)).alias("members"), least).where(F.col("members") >= min_members)
     inside = (
         flows.join(members.withColumnRenamed("address", "seller"), ["token_id", "seller"])
         .join(members.withColumnRenamed("address", "buyer"), ["token_id", "buyer", "ring"])
@@ -107,5 +110,6 @@ def wash_trade_cycles(trades: DataFrame, min_members: int = 3) -> DataFrame:
         .groupBy("token_id", "ring", "address")
         .agg(F.sum("bought").alias("bought_shares"), F.sum("sold").alias("sold_shares"))
         .join(sizes, ["token_id", "ring"])
-        .select("token_id", "address", "ring", "members", "bought_shares", "sold_shares")
+        .select(unpacked(F.col("token_id")).alias("token_id"), unpacked(F.col("address")).alias("address"), F.col("least").alias("ring"),
+                "members", "bought_shares", "sold_shares")
     )
